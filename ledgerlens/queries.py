@@ -6,12 +6,13 @@ DataFrame.  Jobs with side outputs (files, state, rejects) write them below a
 folder under the session's checkpoint directory and return the main result.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens import schemas
-from ledgerlens.operators import features, labels, quality
-from ledgerlens.plans import training_sets
-from ledgerlens.sources import tables
+from ledgerlens.operators import activity, distributions, evaluation, features, labels, quality, scoring, training
+from ledgerlens.plans import scoring_jobs, training_sets
+from ledgerlens.session import job_folder
+from ledgerlens.sources import sinks, tables
 
 
 def _txns(spark, data_dir):
@@ -138,3 +139,124 @@ def transactions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def outcomes_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.outcomes_quality_report(_outs(spark, data_dir))
+
+
+# Activity over time ----------------------------------------------------------
+
+def customer_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.monthly_spend(_txns(spark, data_dir))
+
+
+def rolling_30d_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.rolling_30d(_txns(spark, data_dir))
+
+
+def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.late_arrivals(_txns(spark, data_dir))
+
+
+def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.source_file_audit(_txns(spark, data_dir))
+
+
+def approx_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_amount_quartiles(_txns(spark, data_dir))
+
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_distinct_customers(_txns(spark, data_dir))
+
+
+# Scoring -------------------------------------------------------------------
+
+def active_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.active_model_rows(tables.model_coefficients(spark, data_dir))
+
+
+def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = tables.score_requests(spark, data_dir)
+    return scoring_jobs.run_request_validation(spark, requests, job_folder(spark, "validate_score_requests"))
+
+
+def _score_variant(spark, data_dir, variant):
+    requests, coefficients = tables.read_tables(spark, data_dir, schemas.SCORE_REQUESTS, schemas.MODEL_COEFFICIENTS)
+    return scoring_jobs.run_request_scoring(spark, requests, coefficients, variant,
+                                            job_folder(spark, f"score_requests_{variant}"))
+
+
+def score_requests_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _score_variant(spark, data_dir, "keyed")
+
+
+def score_requests_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _score_variant(spark, data_dir, "plain")
+
+
+def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns, coefficients = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.MODEL_COEFFICIENTS)
+    return scoring_jobs.run_customer_scoring(spark, txns, coefficients, job_folder(spark, "score_all_customers"))
+
+
+def score_monitoring_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests, coefficients = tables.read_tables(spark, data_dir, schemas.SCORE_REQUESTS, schemas.MODEL_COEFFICIENTS)
+    return scoring_jobs.score_monitoring(requests, scoring.active_model(coefficients))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns, requests = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.SCORE_REQUESTS)
+    return scoring_jobs.feature_drift(txns, requests)
+
+
+# Model quality -----------------------------------------------------------------
+
+def _labelled_scores(spark, data_dir):
+    txns, outs, coefficients = tables.read_tables(
+        spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES, schemas.MODEL_COEFFICIENTS)
+    scored = scoring_jobs.unrounded_customer_scores(txns, scoring.active_model(coefficients))
+    first = labels.first_label(outs).filter(F.col(schemas.LABEL).isNotNull())
+    return scored.join(first, "customer_id").withColumnRenamed(schemas.LABEL, "label")
+
+
+def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.evaluate(_labelled_scores(spark, data_dir))
+
+
+def score_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.calibration_deciles(_labelled_scores(spark, data_dir))
+
+
+def train_default_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the classifier, writes it as a staged model version and returns its terms."""
+    examples = _labelled_scores(spark, data_dir)
+    terms = training.fit_logistic(examples)
+    coefficients = training.coefficients_frame(spark, terms)
+    folder = job_folder(spark, "train_default_classifier")
+    version = "trained_" + folder.rsplit("/", 1)[-1][:12]
+    sinks.write_parquet(training.as_model_version(coefficients, version), f"{folder}/model_coefficients")
+    return spark.read.parquet(f"{folder}/model_coefficients").select("term", "weight")
+
+
+# Training-set summaries ----------------------------------------------------
+
+def _training_set(spark, data_dir):
+    return extended_training_set(spark, data_dir)
+
+
+def hist_txn_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.histogram(spark, _training_set(spark, data_dir), "num_transactions")
+
+
+def hist_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.histogram(spark, _training_set(spark, data_dir), "avg_transaction_amount", n_bins=20)
+
+
+def kde_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.gaussian_kde(spark, _training_set(spark, data_dir), "avg_transaction_amount")
+
+
+def credit_debit_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.credit_debit_by_label(_training_set(spark, data_dir))
+
+
+def feature_means_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.feature_means_by_label(_training_set(spark, data_dir))
