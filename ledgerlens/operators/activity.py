@@ -95,3 +95,46 @@ def approx_amount_quartiles(txns: DataFrame, accuracy: int = 10000) -> DataFrame
 def approx_distinct_customers(txns: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Distinct customers from a HyperLogLog++ sketch with relative deviation ``rsd``."""
     return txns.agg(F.approx_count_distinct(KEY, rsd).cast("bigint").alias("distinct_customers"))
+
+
+# DuckDB statements of the results above, over a view ``bank_txns``.
+_SQL_ROWS = ("(SELECT *, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a, "
+             "CAST(round(CASE WHEN isnan(amount) THEN NULL ELSE amount END * 100) AS BIGINT) AS c FROM bank_txns)")
+
+CUSTOMER_MONTHLY_SPEND_SQL = f"""
+SELECT customer_id, CAST(date_trunc('month', txn_timestamp) AS DATE) AS month, count(*) AS txn_rows,
+       CAST(coalesce(sum(c) FILTER (WHERE c < 0), 0) AS DOUBLE) / 100.0 AS total_debit,
+       CAST(coalesce(sum(c) FILTER (WHERE c > 0), 0) AS DOUBLE) / 100.0 AS total_credit,
+       count(*) FILTER (WHERE a IS NULL) AS null_amounts
+FROM {_SQL_ROWS} WHERE customer_id IS NOT NULL GROUP BY 1, 2
+"""
+
+ROLLING_30D_CUSTOMER_FEATURES_SQL = f"""
+WITH d AS (SELECT DISTINCT customer_id, CAST(txn_timestamp AS DATE) AS day FROM bank_txns WHERE customer_id IS NOT NULL),
+     t AS (SELECT customer_id, CAST(txn_timestamp AS DATE) AS tday, a, c FROM {_SQL_ROWS} WHERE customer_id IS NOT NULL)
+SELECT d.customer_id, d.day, count(*) AS txn_rows_30d,
+       CAST(coalesce(sum(c) FILTER (WHERE c < 0), 0) AS DOUBLE) / 100.0 AS total_debit_30d,
+       CAST(coalesce(sum(c) FILTER (WHERE c > 0), 0) AS DOUBLE) / 100.0 AS total_credit_30d,
+       CAST(sum(c) AS DOUBLE) / 100.0 / count(a) AS avg_amount_30d
+FROM d JOIN t ON t.customer_id = d.customer_id AND t.tday BETWEEN d.day - INTERVAL 29 DAY AND d.day
+GROUP BY 1, 2
+"""
+
+_SQL_DELAY = "(epoch_us(received_at) - epoch_us(txn_timestamp))"
+
+LATE_ARRIVALS_REPORT_SQL = f"""
+SELECT CAST(txn_timestamp AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE {_SQL_DELAY} > 48 * 3600000000) AS late_48h,
+       count(*) FILTER (WHERE {_SQL_DELAY} > 72 * 3600000000) AS late_72h,
+       max({_SQL_DELAY}) / 3600000000.0 AS max_delay_hours
+FROM bank_txns GROUP BY 1
+"""
+
+SOURCE_FILE_AUDIT_SQL = f"""
+SELECT source_file, count(*) AS rows, count(DISTINCT line_no) AS distinct_lines,
+       count(*) - count(DISTINCT line_no) AS replayed_rows,
+       count(*) FILTER (WHERE amount IS NULL OR isnan(amount)) AS null_amounts,
+       count(*) FILTER (WHERE {_SQL_DELAY} > 48 * 3600000000) AS late_rows,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM bank_txns GROUP BY 1
+"""

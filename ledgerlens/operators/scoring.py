@@ -178,3 +178,90 @@ def validate_requests(requests: DataFrame, keep=()) -> DataFrame:
         *[F.when(ok, F.col(f"_{n}")).cast("double" if n in NUMERIC_INPUTS else "int").alias(n)
           for n in MODEL_INPUTS],
         *keep)
+
+
+# DuckDB statements of validation and scoring, over views ``score_requests``
+# and ``model_coefficients``.  DuckDB reads a bare NaN token as valid JSON, so
+# the statement rejects such bodies explicitly.
+def _sql_pull(f):
+    return (f"json_extract(jb, '$.{f}') AS j_{f}, json_extract_string(jb, '$.{f}') AS s_{f}, "
+            f"json_type(json_extract(jb, '$.{f}')) AS t_{f}")
+
+
+def _sql_number(f):
+    value = (f"CASE WHEN t_{f} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(s_{f} AS DOUBLE) "
+             f"WHEN t_{f} = 'VARCHAR' AND regexp_full_match(s_{f}, '{DECIMAL_TEXT[1:-1]}') THEN TRY_CAST(s_{f} AS DOUBLE) END")
+    fail = (f"CASE WHEN j_{f} IS NULL THEN 'missing:{f}' WHEN ({value}) IS NULL OR isnan({value}) "
+            f"OR isinf({value}) THEN 'invalid:{f}' END")
+    return value, fail
+
+
+def _sql_flag(f):
+    d = f"TRY_CAST(s_{f} AS DOUBLE)"
+    value = (f"CASE WHEN j_{f} IS NULL THEN 0 "
+             f"WHEN t_{f} = 'BOOLEAN' THEN CASE WHEN s_{f} = 'true' THEN 1 ELSE 0 END "
+             f"WHEN t_{f} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s_{f} AS INTEGER) "
+             f"WHEN t_{f} = 'DOUBLE' AND NOT isinf({d}) AND {d} = floor({d}) THEN TRY_CAST({d} AS INTEGER) "
+             f"WHEN t_{f} = 'VARCHAR' AND regexp_full_match(s_{f}, '{INTEGER_TEXT[1:-1]}') THEN TRY_CAST(s_{f} AS INTEGER) END")
+    fail = f"CASE WHEN ({value}) IS NULL THEN 'invalid:{f}' END"
+    return value, fail
+
+
+def _sql_validation():
+    fields = ("customer_id",) + MODEL_INPUTS
+    values, fails = {}, []
+    for f in NUMERIC_INPUTS:
+        values[f], fail = _sql_number(f)
+        fails.append(fail)
+    for f in FLAG_INPUTS:
+        values[f], fail = _sql_flag(f)
+        fails.append(fail)
+    cid_fail = ("CASE WHEN variant <> 'keyed' THEN NULL WHEN j_customer_id IS NULL THEN 'missing:customer_id' "
+                "WHEN t_customer_id <> 'VARCHAR' THEN 'invalid:customer_id' END")
+    reason = "coalesce(CASE WHEN NOT is_obj THEN 'bad_json' END, " + cid_fail + ", " + ", ".join(fails) + ")"
+    inputs = ", ".join(
+        f"CASE WHEN reason IS NULL THEN CAST({values[n]} AS {'DOUBLE' if n in NUMERIC_INPUTS else 'INTEGER'}) END AS {n}"
+        for n in MODEL_INPUTS)
+    return f"""
+WITH r AS (
+  SELECT request_id, variant, received_at,
+         CASE WHEN json_valid(body) AND NOT regexp_matches(body, '[:,\\[]\\s*-?NaN') THEN body END AS jb
+  FROM score_requests),
+o AS (SELECT *, coalesce(json_type(jb) = 'OBJECT', false) AS is_obj FROM r),
+f AS (SELECT request_id, variant, received_at, is_obj, {", ".join(_sql_pull(x) for x in fields)} FROM o),
+w AS (SELECT *, {reason} AS reason FROM f)
+SELECT request_id, variant, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL AND variant = 'keyed' THEN s_customer_id END AS customer_id,
+       {inputs}
+FROM w
+"""
+
+
+VALIDATE_SCORE_REQUESTS_SQL = _sql_validation()
+
+
+def _sql_weight(term):
+    return f"(SELECT weight FROM model_coefficients WHERE status = 'active' AND term = '{term}')"
+
+
+SQL_LINEAR_SCORE = _sql_weight("intercept") + "".join(
+    f" + {_sql_weight(n)} * CAST({n} AS DOUBLE)" for n in MODEL_INPUTS)
+
+SCORE_REQUESTS_KEYED_SQL = f"""
+WITH v AS ({VALIDATE_SCORE_REQUESTS_SQL}), z AS (SELECT request_id, customer_id, {SQL_LINEAR_SCORE} AS z FROM v
+  WHERE valid AND variant = 'keyed')
+SELECT request_id, customer_id, round_even((1.0 / (1.0 + exp(-z))) * 10000.0, 0) / 10000.0 AS probability,
+       CAST(z > 0 AS INTEGER) AS prediction
+FROM z
+"""
+
+SCORE_REQUESTS_PLAIN_SQL = f"""
+WITH v AS ({VALIDATE_SCORE_REQUESTS_SQL}), z AS (SELECT request_id, {SQL_LINEAR_SCORE} AS z FROM v
+  WHERE valid AND variant = 'plain')
+SELECT request_id, 1.0 / (1.0 + exp(-z)) AS probability, CAST(1.0 / (1.0 + exp(-z)) >= 0.5 AS INTEGER) AS prediction
+FROM z
+"""
+
+ACTIVE_MODEL_LOAD_SQL = """
+SELECT model_version, term, weight FROM model_coefficients WHERE status = 'active'
+"""

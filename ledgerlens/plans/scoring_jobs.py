@@ -121,3 +121,72 @@ def feature_drift(txns: DataFrame, requests: DataFrame) -> DataFrame:
         F.avg(v_req).alias("req_mean"), F.stddev_samp(v_req).alias("req_std"))
     return out.withColumn("shift", F.when(F.col("ref_std") != 0,
                                           (F.col("req_mean") - F.col("ref_mean")) / F.col("ref_std")))
+
+
+# DuckDB statements of the customer scoring, monitoring and drift results.
+SQL_CUSTOMER_INPUTS = f"""
+SELECT n.customer_id, num_transactions AS txn_count, total_debit, total_credit, avg_transaction_amount AS avg_amount,
+       kw_rent, kw_netflix, kw_tesco, kw_payroll, kw_bonus
+FROM ({features.CUSTOMER_NUMERIC_FEATURES_SQL}) n JOIN ({features.CUSTOMER_WORD_FLAGS_SQL}) w USING (customer_id)
+WHERE avg_transaction_amount IS NOT NULL
+"""
+
+SCORE_ALL_CUSTOMERS_SQL = f"""
+WITH z AS (SELECT customer_id, {scoring.SQL_LINEAR_SCORE} AS z FROM ({SQL_CUSTOMER_INPUTS}))
+SELECT customer_id, round_even((1.0 / (1.0 + exp(-z))) * 10000.0, 0) / 10000.0 AS probability,
+       CAST(z > 0 AS INTEGER) AS prediction
+FROM z
+"""
+
+SCORE_MONITORING_DAILY_SQL = f"""
+WITH v AS (SELECT *, {scoring.SQL_LINEAR_SCORE} AS z FROM (
+           SELECT v.*, r.received_at FROM ({scoring.VALIDATE_SCORE_REQUESTS_SQL}) v
+           JOIN score_requests r USING (request_id))),
+     s AS (SELECT CAST(received_at AS DATE) AS day, variant, valid, 1.0 / (1.0 + exp(-z)) AS p,
+                  CASE WHEN variant = 'keyed' THEN CAST(z > 0 AS INTEGER)
+                       ELSE CAST(1.0 / (1.0 + exp(-z)) >= 0.5 AS INTEGER) END AS prediction FROM v)
+SELECT day, variant, count(*) AS requests, count(*) FILTER (WHERE valid) AS valid,
+       count(*) FILTER (WHERE NOT valid) AS rejected,
+       avg(p) FILTER (WHERE valid) AS mean_probability,
+       avg(CAST(prediction AS DOUBLE)) FILTER (WHERE valid) AS positive_share
+FROM s GROUP BY 1, 2
+"""
+
+FEATURE_DRIFT_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{n}' AS feature, r.m AS ref_mean, r.s AS ref_std, q.m AS req_mean, q.s AS req_std,
+       CASE WHEN r.s <> 0 THEN (q.m - r.m) / r.s END AS shift
+FROM (SELECT avg(CAST({n} AS DOUBLE)) AS m, stddev_samp(CAST({n} AS DOUBLE)) AS s FROM ({SQL_CUSTOMER_INPUTS})) r,
+     (SELECT avg(CAST({n} AS DOUBLE)) AS m, stddev_samp(CAST({n} AS DOUBLE)) AS s
+      FROM ({scoring.VALIDATE_SCORE_REQUESTS_SQL}) WHERE valid) q"""
+    for n in MODEL_INPUTS)
+
+SQL_LABELLED_SCORES = f"""
+SELECT i.customer_id, 1.0 / (1.0 + exp(-({scoring.SQL_LINEAR_SCORE}))) AS p,
+       CAST(({scoring.SQL_LINEAR_SCORE}) > 0 AS INTEGER) AS prediction, l.defaulted_within_90d AS label
+FROM ({SQL_CUSTOMER_INPUTS}) i
+JOIN (SELECT customer_id, defaulted_within_90d FROM loan_outcomes WHERE customer_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY source_file, line_no) = 1) l
+  ON l.customer_id = i.customer_id
+WHERE l.defaulted_within_90d IS NOT NULL
+"""
+
+MODEL_EVALUATION_SQL = f"""
+WITH s AS ({SQL_LABELLED_SCORES}),
+     h AS (SELECT p, sum(label) AS pos, sum(1 - label) AS neg FROM s GROUP BY p),
+     c AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM h),
+     a AS (SELECT sum(pos * (below + 0.5 * neg)) AS num FROM c)
+SELECT count(*) AS customers, CAST(sum(label) AS BIGINT) AS positives,
+       CASE WHEN sum(label) > 0 AND count(*) > sum(label)
+            THEN (SELECT num FROM a) / (CAST(sum(label) AS DOUBLE) * CAST(count(*) - sum(label) AS DOUBLE)) END AS auc,
+       avg(-(label * ln(p) + (1 - label) * ln(1 - p))) AS log_loss,
+       avg(CAST(prediction = label AS DOUBLE)) AS accuracy
+FROM s
+"""
+
+SCORE_CALIBRATION_DECILES_SQL = f"""
+WITH s AS ({SQL_LABELLED_SCORES}),
+     r AS (SELECT *, row_number() OVER (ORDER BY p, customer_id) - 1 AS rk, count(*) OVER () AS n FROM s)
+SELECT CAST(floor(rk * 10 / n) + 1 AS INTEGER) AS decile, count(*) AS customers, avg(p) AS mean_probability,
+       avg(CAST(label AS DOUBLE)) AS default_rate, min(p) AS min_probability, max(p) AS max_probability
+FROM r GROUP BY 1
+"""

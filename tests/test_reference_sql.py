@@ -3,8 +3,8 @@
 import pytest
 
 from ledgerlens import queries as q
-from ledgerlens.operators import features, labels, quality
-from ledgerlens.plans import training_sets
+from ledgerlens.operators import activity, distributions, features, labels, quality, scoring
+from ledgerlens.plans import scoring_jobs, training_sets
 from tests.compare import assert_same
 
 CASES = [
@@ -32,6 +32,24 @@ CASES = [
     ("malformed_id_report", q.malformed_id_report, quality.MALFORMED_ID_REPORT_SQL, ["table_name", "column_name", "problem"]),
     ("transactions_quality_report", q.transactions_quality_report, quality.TRANSACTIONS_QUALITY_REPORT_SQL, ["check", "column_name"]),
     ("outcomes_quality_report", q.outcomes_quality_report, quality.OUTCOMES_QUALITY_REPORT_SQL, ["check", "column_name"]),
+    ("customer_monthly_spend", q.customer_monthly_spend, activity.CUSTOMER_MONTHLY_SPEND_SQL, ["customer_id", "month"]),
+    ("rolling_30d_customer_features", q.rolling_30d_customer_features, activity.ROLLING_30D_CUSTOMER_FEATURES_SQL, ["customer_id", "day"]),
+    ("late_arrivals_report", q.late_arrivals_report, activity.LATE_ARRIVALS_REPORT_SQL, ["day"]),
+    ("source_file_audit", q.source_file_audit, activity.SOURCE_FILE_AUDIT_SQL, ["source_file"]),
+    ("active_model_load", q.active_model_load, scoring.ACTIVE_MODEL_LOAD_SQL, ["term"]),
+    ("validate_score_requests", q.validate_score_requests, scoring.VALIDATE_SCORE_REQUESTS_SQL, ["request_id"]),
+    ("score_requests_keyed", q.score_requests_keyed, scoring.SCORE_REQUESTS_KEYED_SQL, ["request_id"]),
+    ("score_requests_plain", q.score_requests_plain, scoring.SCORE_REQUESTS_PLAIN_SQL, ["request_id"]),
+    ("score_all_customers", q.score_all_customers, scoring_jobs.SCORE_ALL_CUSTOMERS_SQL, ["customer_id"]),
+    ("score_monitoring_daily", q.score_monitoring_daily, scoring_jobs.SCORE_MONITORING_DAILY_SQL, ["day", "variant"]),
+    ("feature_drift_report", q.feature_drift_report, scoring_jobs.FEATURE_DRIFT_REPORT_SQL, ["feature"]),
+    ("model_evaluation", q.model_evaluation, scoring_jobs.MODEL_EVALUATION_SQL, None),
+    ("score_calibration_deciles", q.score_calibration_deciles, scoring_jobs.SCORE_CALIBRATION_DECILES_SQL, ["decile"]),
+    ("hist_txn_count", q.hist_txn_count, distributions.HIST_TXN_COUNT_SQL, ["bin"]),
+    ("hist_avg_amount", q.hist_avg_amount, distributions.HIST_AVG_AMOUNT_SQL, ["bin"]),
+    ("kde_avg_amount", q.kde_avg_amount, distributions.KDE_AVG_AMOUNT_SQL, ["point"]),
+    ("credit_debit_by_label", q.credit_debit_by_label, distributions.CREDIT_DEBIT_BY_LABEL_SQL, ["customer_id"]),
+    ("feature_means_by_label", q.feature_means_by_label, distributions.FEATURE_MEANS_BY_LABEL_SQL, ["defaulted_within_90d"]),
 ]
 
 
