@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators import activity, distributions, evaluation, features, labels, quality, scoring, training
-from ledgerlens.plans import scoring_jobs, training_sets
+from ledgerlens.plans import ingest, scoring_jobs, training_sets
 from ledgerlens.session import job_folder
 from ledgerlens.sources import sinks, tables
 
@@ -260,3 +260,15 @@ def credit_debit_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_means_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.feature_means_by_label(_training_set(spark, data_dir))
+
+
+# Uploads ---------------------------------------------------------------------
+
+def csv_transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.run_transaction_ingest(spark, tables.landing_lines(spark, data_dir),
+                                         job_folder(spark, "csv_transactions_ingest"))
+
+
+def csv_outcomes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.run_outcome_ingest(spark, tables.landing_lines(spark, data_dir),
+                                     job_folder(spark, "csv_outcomes_ingest"))
