@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators import activity, distributions, evaluation, features, labels, quality, scoring, training
-from ledgerlens.plans import ingest, scoring_jobs, training_sets
+from ledgerlens.plans import incremental, ingest, scoring_jobs, training_sets, upserts
 from ledgerlens.session import job_folder
 from ledgerlens.sources import sinks, tables
 
@@ -272,3 +272,34 @@ def csv_transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_outcomes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run_outcome_ingest(spark, tables.landing_lines(spark, data_dir),
                                      job_folder(spark, "csv_outcomes_ingest"))
+
+
+# Curated tables ----------------------------------------------------------------
+
+BACKFILL_FILES_PER_COMMIT = 32
+
+
+def curated_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the curated table from every export file in the folder.
+
+    Starting from an empty state is a backfill, so pending files are merged
+    ``BACKFILL_FILES_PER_COMMIT`` at a time; the daily job applies one file
+    per commit.  Both give the same table."""
+    return upserts.apply_export_files(spark, _txns(spark, data_dir), job_folder(spark, "curated_transactions_upsert"),
+                                      files_per_commit=BACKFILL_FILES_PER_COMMIT)
+
+
+def outcomes_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upserts.apply_outcomes(spark, _outs(spark, data_dir), job_folder(spark, "outcomes_upsert_latest"))
+
+
+BACKFILL_DAYS_PER_COMMIT = 7
+
+
+def incremental_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the per-customer state from every arrival day in the folder.
+
+    Starting from an empty state is a backfill, so arrival days are committed
+    a week at a time; the daily job commits each day."""
+    return incremental.apply_arrival_days(spark, _txns(spark, data_dir), job_folder(spark, "incremental_customer_features"),
+                                          days_per_commit=BACKFILL_DAYS_PER_COMMIT)
