@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators import activity, distributions, evaluation, features, labels, quality, scoring, training
-from ledgerlens.plans import incremental, ingest, scoring_jobs, training_sets, upserts
+from ledgerlens.plans import batch_run, incremental, ingest, scoring_jobs, training_sets, upserts
 from ledgerlens.session import job_folder
 from ledgerlens.sources import sinks, tables
 
@@ -303,3 +303,8 @@ def incremental_customer_features(spark: SparkSession, data_dir: str) -> DataFra
     a week at a time; the daily job commits each day."""
     return incremental.apply_arrival_days(spark, _txns(spark, data_dir), job_folder(spark, "incremental_customer_features"),
                                           days_per_commit=BACKFILL_DAYS_PER_COMMIT)
+
+
+def extended_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
+    return batch_run.run_extended_batch(spark, txns, outs, job_folder(spark, "extended_batch_run"))
