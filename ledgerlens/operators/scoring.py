@@ -128,6 +128,16 @@ def _flag_field(name: str):
     return value, failure
 
 
+def spread_for_parsing(requests: DataFrame) -> DataFrame:
+    """Requests spread over the cluster's cores when they arrive in fewer input
+    splits than cores; parsing JSON is CPU-bound, the shuffle of request rows
+    is cheap next to it.  Inputs already split finer are left as they are."""
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    if requests.rdd.getNumPartitions() < cores:
+        return requests.repartition(cores)
+    return requests
+
+
 def validate_requests(requests: DataFrame, keep=()) -> DataFrame:
     """Every request with its typed model inputs or the reason it was rejected.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators import features, scoring
-from ledgerlens.schemas import MODEL_INPUTS
+from ledgerlens.schemas import MODEL_INPUTS, NUMERIC_INPUTS
 from ledgerlens.sources import sinks
 
 KEYED_PREDICTION_SCHEMA = T.StructType([
@@ -23,16 +23,29 @@ CUSTOMER_PREDICTION_SCHEMA = T.StructType([
     T.StructField("probability", T.DoubleType()), T.StructField("prediction", T.IntegerType())])
 
 
-def score_requests(requests: DataFrame, weights: dict, variant: str) -> tuple:
-    """(predictions, rejects) for the requests of one variant."""
-    checked = scoring.validate_requests(requests.filter(F.col("variant") == variant))
-    valid = checked.filter(F.col("valid"))
-    rejects = checked.filter(~F.col("valid")).select("request_id", "reason")
+CHECKED_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("variant", T.StringType()),
+    T.StructField("reason", T.StringType()), T.StructField("customer_id", T.StringType()),
+    *[T.StructField(n, T.DoubleType() if n in NUMERIC_INPUTS else T.IntegerType()) for n in MODEL_INPUTS],
+    T.StructField("valid", T.BooleanType())])
+
+
+def _write_split_by_validity(df: DataFrame, path: str) -> None:
+    """One pass over the requests, stored by validity.
+
+    Splitting by writing a partition column rather than filtering keeps the
+    optimiser from copying the validation expressions into a filter."""
+    df.write.mode("overwrite").partitionBy("valid").parquet(path)
+
+
+def score_requests(requests: DataFrame, weights: dict, variant: str) -> DataFrame:
+    """Every request of one variant, validated and (when valid) scored, with ``valid`` last."""
+    checked = scoring.validate_requests(scoring.spread_for_parsing(requests.filter(F.col("variant") == variant)))
     if variant == "keyed":
-        preds = scoring.score_keyed(valid, weights, keep=("request_id", "customer_id"))
+        scored = scoring.score_keyed(checked, weights, keep=("request_id", "customer_id", "reason", "valid"))
     else:
-        preds = scoring.score_plain(valid, weights, keep=("request_id",))
-    return preds, rejects
+        scored = scoring.score_plain(checked, weights, keep=("request_id", "reason", "valid"))
+    return scored.select(*[c for c in scored.columns if c != "valid"], "valid")
 
 
 def run_request_scoring(spark: SparkSession, requests: DataFrame, coefficients: DataFrame,
@@ -41,19 +54,23 @@ def run_request_scoring(spark: SparkSession, requests: DataFrame, coefficients:
 
     Returns the predictions as written."""
     weights = scoring.active_model(coefficients)
-    preds, rejects = score_requests(requests, weights, variant)
-    sinks.write_jsonl(preds, f"{out_dir}/predictions")
-    sinks.write_parquet(rejects, f"{out_dir}/rejects")
+    scored = score_requests(requests, weights, variant)
+    _write_split_by_validity(scored, f"{out_dir}/checked")
     schema = KEYED_PREDICTION_SCHEMA if variant == "keyed" else PLAIN_PREDICTION_SCHEMA
+    staged_schema = T.StructType(list(schema.fields) + [T.StructField("reason", T.StringType()),
+                                                        T.StructField("valid", T.BooleanType())])
+    staged = spark.read.schema(staged_schema).parquet(f"{out_dir}/checked")
+    sinks.write_jsonl(staged.filter(F.col("valid")).select(*schema.fieldNames()), f"{out_dir}/predictions")
+    sinks.write_parquet(staged.filter(~F.col("valid")).select("request_id", "reason"), f"{out_dir}/rejects")
     return spark.read.schema(schema).json(f"{out_dir}/predictions")
 
 
 def run_request_validation(spark: SparkSession, requests: DataFrame, out_dir: str) -> DataFrame:
-    """Validates every request; writes valid rows and rejects apart and returns all rows."""
-    checked = scoring.validate_requests(requests)
-    sinks.write_parquet(checked.filter(F.col("valid")), f"{out_dir}/valid")
-    sinks.write_parquet(checked.filter(~F.col("valid")), f"{out_dir}/rejects")
-    return spark.read.parquet(f"{out_dir}/valid").unionByName(spark.read.parquet(f"{out_dir}/rejects"))
+    """Validates every request; valid rows and rejects are stored apart (``valid=true`` and
+    ``valid=false``) and every row is returned."""
+    checked = scoring.validate_requests(scoring.spread_for_parsing(requests))
+    _write_split_by_validity(checked.select(*[c for c in checked.columns if c != "valid"], "valid"), out_dir)
+    return spark.read.schema(CHECKED_SCHEMA).parquet(out_dir).select(*checked.columns)
 
 
 def customer_scores(txns: DataFrame, weights: dict) -> tuple:
@@ -88,7 +105,7 @@ def unrounded_customer_scores(txns: DataFrame, weights: dict) -> DataFrame:
 
 def score_monitoring(requests: DataFrame, weights: dict) -> DataFrame:
     """Per day of arrival and variant: requests, valid, rejected, mean probability, positive share."""
-    checked = scoring.validate_requests(requests, keep=("received_at",))
+    checked = scoring.validate_requests(scoring.spread_for_parsing(requests), keep=("received_at",))
     scored = scoring.score_both_rules(checked.withColumn("day", F.to_date("received_at")), weights,
                                       keep=("day", "valid"))
     return scored.groupBy("day", "variant").agg(
@@ -111,9 +128,10 @@ def feature_drift(txns: DataFrame, requests: DataFrame) -> DataFrame:
 
     Both inputs are unpivoted to (source, feature, value) and reduced in one
     grouping by feature with partial aggregation, so only nine groups shuffle."""
-    ref = features.model_inputs(txns).filter(F.col("avg_amount").isNotNull())
-    req = scoring.validate_requests(requests).filter(F.col("valid"))
+    ref = features.model_inputs(txns).filter(F.col("avg_amount").isNotNull()).withColumn("valid", F.lit(True))
+    req = scoring.validate_requests(scoring.spread_for_parsing(requests))
     long = _long_inputs(ref, "ref").unionByName(_long_inputs(req, "req"))
+    # Invalid requests have null inputs, which the aggregates skip.
     v_ref = F.when(F.col("source") == "ref", F.col("value"))
     v_req = F.when(F.col("source") == "req", F.col("value"))
     out = long.groupBy("feature").agg(

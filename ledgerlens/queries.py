@@ -209,25 +209,30 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Model quality -----------------------------------------------------------------
 
-def _labelled_scores(spark, data_dir):
+def _labelled_scores(spark, data_dir, job):
+    """Scored, labelled customers, written once to the job folder because the
+    evaluation reads them several times (one row per customer)."""
     txns, outs, coefficients = tables.read_tables(
         spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES, schemas.MODEL_COEFFICIENTS)
     scored = scoring_jobs.unrounded_customer_scores(txns, scoring.active_model(coefficients))
     first = labels.first_label(outs).filter(F.col(schemas.LABEL).isNotNull())
-    return scored.join(first, "customer_id").withColumnRenamed(schemas.LABEL, "label")
+    examples = scored.join(first, "customer_id").withColumnRenamed(schemas.LABEL, "label")
+    path = f"{job_folder(spark, job)}/labelled_scores"
+    sinks.write_parquet(examples, path)
+    return spark.read.parquet(path)
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.evaluate(_labelled_scores(spark, data_dir))
+    return evaluation.evaluate(_labelled_scores(spark, data_dir, "model_evaluation"))
 
 
 def score_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.calibration_deciles(_labelled_scores(spark, data_dir))
+    return evaluation.calibration_deciles(_labelled_scores(spark, data_dir, "score_calibration_deciles"))
 
 
 def train_default_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the classifier, writes it as a staged model version and returns its terms."""
-    examples = _labelled_scores(spark, data_dir)
+    examples = _labelled_scores(spark, data_dir, "train_default_classifier")
     terms = training.fit_logistic(examples)
     coefficients = training.coefficients_frame(spark, terms)
     folder = job_folder(spark, "train_default_classifier")

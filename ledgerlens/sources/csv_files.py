@@ -5,7 +5,7 @@ gets its 1-based number within its file without sorting the file: lines of one
 input split are consecutive in ``monotonically_increasing_id`` order, so a
 line's number is its position inside the split plus the line count of the
 file's earlier splits.  Only the per-split counts (one row per split) are
-windowed and broadcast.  The numbered lines then go through the same parser as
+windowed and joined back.  The numbered lines then go through the same parser as
 uploaded files, so quoting, missing-value tokens, junk values and malformed
 lines are handled the same way.
 """
@@ -26,7 +26,8 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file_name", "_block", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = raw.join(F.broadcast(offsets), ["file_name", "_block"])
+    # One row per input split; adaptive execution broadcasts it when it is small.
+    numbered = raw.join(offsets, ["file_name", "_block"])
     return numbered.select("file_name", (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
                            "line")
 
