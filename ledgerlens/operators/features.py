@@ -18,17 +18,28 @@ def _keyed(txns: DataFrame) -> DataFrame:
     return txns.filter(F.col(KEY).isNotNull())
 
 
+def prepared(txns: DataFrame) -> DataFrame:
+    """Transactions with a non-null key and the per-row values the aggregates use,
+    computed once per row: the amount without NaN, its cents, and the
+    letters-only description."""
+    return _keyed(txns).select(
+        KEY, "transaction_id",
+        amounts.clean_amount("amount").alias("_amount"),
+        amounts.to_cents("amount").alias("_cents"),
+        text.letters_and_space_only("description").alias("_deleted"))
+
+
 def numeric_feature_aggs():
-    """Aggregate expressions of the numeric features, before the final projection."""
-    cents = amounts.to_cents("amount")
+    """Aggregate expressions of the numeric features over ``prepared`` rows."""
+    cents = F.col("_cents")
     debit, credit = amounts.signed_totals(cents)
     return [
         F.count("transaction_id").alias("num_transactions"),
-        F.count(amounts.clean_amount("amount")).alias("_n_amounts"),
+        F.count("_amount").alias("_n_amounts"),
         F.sum(cents).alias("_sum_cents"),
         debit.alias("_debit_cents"),
         credit.alias("_credit_cents"),
-        F.stddev_samp(amounts.clean_amount("amount")).alias("_std"),
+        F.stddev_samp("_amount").alias("_std"),
     ]
 
 
@@ -48,8 +59,8 @@ def numeric_feature_columns():
 
 
 def extended_flag_aggs():
-    """Substring keyword flags over the letters-only (deletion) description."""
-    cleaned = text.letters_and_space_only("description")
+    """Substring keyword flags over the letters-only description of ``prepared`` rows."""
+    cleaned = F.col("_deleted")
     return [text.flag_max(text.contains_any(cleaned, pats)).alias(name)
             for name, pats in text.EXTENDED_KEYWORDS.items()]
 
@@ -67,18 +78,18 @@ def numeric_features(txns: DataFrame) -> DataFrame:
     num_transactions counts non-null transaction ids; averages and deviations
     skip null amounts; totals are 0 when a customer has none of that sign; the
     deviation is 0 with fewer than two amounts."""
-    agg = _keyed(txns).groupBy(KEY).agg(*numeric_feature_aggs())
+    agg = prepared(txns).groupBy(KEY).agg(*numeric_feature_aggs())
     return agg.select(KEY, *numeric_feature_columns())
 
 
 def text_flags(txns: DataFrame) -> DataFrame:
     """Five substring keyword flags per customer (extended rules)."""
-    return _keyed(txns).groupBy(KEY).agg(*extended_flag_aggs())
+    return prepared(txns).groupBy(KEY).agg(*extended_flag_aggs())
 
 
 def customer_features(txns: DataFrame) -> DataFrame:
     """Numeric features and substring flags of each customer in one aggregation."""
-    agg = _keyed(txns).groupBy(KEY).agg(*numeric_feature_aggs(), *extended_flag_aggs())
+    agg = prepared(txns).groupBy(KEY).agg(*numeric_feature_aggs(), *extended_flag_aggs())
     return agg.select(KEY, *numeric_feature_columns(), *EXTENDED_FLAGS)
 
 
@@ -91,13 +102,16 @@ def baseline_features(txns: DataFrame, with_text: bool = True) -> DataFrame:
     the files and no task sorts all rows of a large customer.  The keyword
     flags are taken row by row, so they never depend on the joined text; set
     ``with_text=False`` to skip the text where only flags are needed."""
-    keyed = _keyed(txns)
-    spaced = text.clean_text_space("description")
-    cents = amounts.to_cents("amount")
+    keyed = _keyed(txns).select(
+        KEY, "transaction_id", "source_file", "line_no",
+        amounts.clean_amount("amount").alias("_amount"), amounts.to_cents("amount").alias("_cents"),
+        text.clean_text_space("description").alias("_spaced"))
+    spaced = F.col("_spaced")
+    cents = F.col("_cents")
     debit, credit = amounts.signed_totals(cents)
     partial = [
         F.count("transaction_id").alias("_n_ids"),
-        F.count(amounts.clean_amount("amount")).alias("_n_amounts"),
+        F.count("_amount").alias("_n_amounts"),
         F.sum(cents).alias("_sum_cents"),
         debit.alias("_debit_cents"),
         credit.alias("_credit_cents"),
@@ -159,9 +173,9 @@ def keyword_disagreement(txns: DataFrame) -> DataFrame:
     """Customers and keywords where substring and whole-word rules differ.
 
     Both rule sets are evaluated in the same single aggregation."""
-    keyed = _keyed(txns)
-    spaced = text.clean_text_space("description")
-    agg = keyed.groupBy(KEY).agg(*extended_flag_aggs(), *baseline_flag_aggs(spaced))
+    rows = _keyed(txns).select(KEY, text.letters_and_space_only("description").alias("_deleted"),
+                               text.clean_text_space("description").alias("_spaced"))
+    agg = rows.groupBy(KEY).agg(*extended_flag_aggs(), *baseline_flag_aggs(F.col("_spaced")))
     pairs = [("rent", "has_rent", "kw_rent"), ("payroll", "has_payroll", "kw_payroll"),
              ("netflix", "has_netflix", "kw_netflix"), ("tesco", "has_tesco", "kw_tesco"),
              ("bonus", "has_bonus", "kw_bonus")]

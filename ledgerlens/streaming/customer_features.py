@@ -18,8 +18,7 @@ COLUMNS = ("customer_id", "num_transactions", "avg_transaction_amount", "total_d
 
 def customer_features(stream: DataFrame) -> DataFrame:
     """Streaming aggregate of the numeric features and substring flags per customer."""
-    keyed = stream.filter(F.col("customer_id").isNotNull())
-    agg = keyed.groupBy("customer_id").agg(*features.numeric_feature_aggs(), *features.extended_flag_aggs())
+    agg = features.prepared(stream).groupBy("customer_id").agg(*features.numeric_feature_aggs(), *features.extended_flag_aggs())
     return agg.select("customer_id", *features.numeric_feature_columns(), *EXTENDED_FLAGS)
 
 
