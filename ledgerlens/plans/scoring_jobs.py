@@ -208,3 +208,62 @@ SELECT CAST(floor(rk * 10 / n) + 1 AS INTEGER) AS decile, count(*) AS customers,
        avg(CAST(label AS DOUBLE)) AS default_rate, min(p) AS min_probability, max(p) AS max_probability
 FROM r GROUP BY 1
 """
+
+
+def request_feature_consistency(txns: DataFrame, checked: DataFrame, rel_tol: float = 0.01) -> DataFrame:
+    """Valid keyed requests next to the same customer's transaction-derived inputs.
+
+    ``checked`` holds validated requests as stored by ``run_request_validation``
+    (validation expressions are large, so they are evaluated once and stored
+    rather than repeated inside every comparison).
+
+    Clients send their own model inputs; this shows where they disagree with
+    the bank's view of the customer.  Per request: whether the customer has
+    transactions, the supplied and derived values of the four numbers, how
+    many of the five flags differ, and ``consistent`` when every number is
+    within ``rel_tol`` (relative, or absolute below 1) and no flag differs.
+    One row per customer on the derived side; adaptive execution splits a
+    customer with many requests across tasks."""
+    supplied = checked.filter(F.col("valid") & (F.col("variant") == "keyed")).select(
+        "request_id", "customer_id", *MODEL_INPUTS)
+    derived = features.model_inputs(txns).select(
+        "customer_id", F.lit(True).alias("_known"), *[F.col(n).alias(f"_{n}") for n in MODEL_INPUTS])
+    valid = supplied.join(derived, "customer_id", "left")
+
+    def near(n):
+        a, b = F.col(n), F.col(f"_{n}")
+        return F.coalesce(F.abs(a - b) <= F.greatest(F.lit(1.0), F.abs(b)) * F.lit(rel_tol), F.lit(False))
+
+    flag_diffs = sum((F.col(n) != F.col(f"_{n}")).cast("int") for n in MODEL_INPUTS[4:])
+    return valid.select(
+        "request_id", "customer_id", F.coalesce(F.col("_known"), F.lit(False)).alias("has_transactions"),
+        *[c for n in MODEL_INPUTS[:4]
+          for c in (F.col(n).alias(f"supplied_{n}"), F.col(f"_{n}").cast("double").alias(f"derived_{n}"))],
+        F.coalesce(flag_diffs, F.lit(5)).alias("flags_differ"),
+        (near("txn_count") & near("total_debit") & near("total_credit") & near("avg_amount")
+         & (F.coalesce(flag_diffs, F.lit(5)) == 0)).alias("consistent"))
+
+
+REQUEST_FEATURE_CONSISTENCY_SQL = f"""
+WITH s AS (SELECT * FROM ({scoring.VALIDATE_SCORE_REQUESTS_SQL}) WHERE variant = 'keyed' AND valid),
+     d AS (SELECT n.customer_id, num_transactions AS txn_count, total_debit, total_credit,
+                  avg_transaction_amount AS avg_amount, kw_rent, kw_netflix, kw_tesco, kw_payroll, kw_bonus
+           FROM ({features.CUSTOMER_NUMERIC_FEATURES_SQL}) n JOIN ({features.CUSTOMER_WORD_FLAGS_SQL}) w USING (customer_id)),
+     j AS (SELECT s.request_id, s.customer_id, d.customer_id IS NOT NULL AS has_transactions,
+                  s.txn_count AS st, d.txn_count AS dt, s.total_debit AS sd, d.total_debit AS dd,
+                  s.total_credit AS sc, d.total_credit AS dc, s.avg_amount AS sa, d.avg_amount AS da,
+                  coalesce(CAST(s.kw_rent <> d.kw_rent AS INTEGER) + CAST(s.kw_netflix <> d.kw_netflix AS INTEGER)
+                           + CAST(s.kw_tesco <> d.kw_tesco AS INTEGER) + CAST(s.kw_payroll <> d.kw_payroll AS INTEGER)
+                           + CAST(s.kw_bonus <> d.kw_bonus AS INTEGER), 5) AS flags_differ
+           FROM s LEFT JOIN d ON s.customer_id = d.customer_id)
+SELECT request_id, customer_id, has_transactions,
+       st AS supplied_txn_count, CAST(dt AS DOUBLE) AS derived_txn_count, sd AS supplied_total_debit,
+       dd AS derived_total_debit, sc AS supplied_total_credit, dc AS derived_total_credit,
+       sa AS supplied_avg_amount, da AS derived_avg_amount, flags_differ,
+       coalesce(abs(st - dt) <= greatest(1.0, abs(dt)) * 0.01, false)
+       AND coalesce(abs(sd - dd) <= greatest(1.0, abs(dd)) * 0.01, false)
+       AND coalesce(abs(sc - dc) <= greatest(1.0, abs(dc)) * 0.01, false)
+       AND coalesce(abs(sa - da) <= greatest(1.0, abs(da)) * 0.01, false)
+       AND flags_differ = 0 AS consistent
+FROM j
+"""

@@ -313,3 +313,11 @@ def incremental_customer_features(spark: SparkSession, data_dir: str) -> DataFra
 def extended_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
     return batch_run.run_extended_batch(spark, txns, outs, job_folder(spark, "extended_batch_run"))
+
+
+def request_feature_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed scoring requests compared with the customer's transaction-derived inputs."""
+    txns, requests = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.SCORE_REQUESTS)
+    keyed = requests.filter(F.col("variant") == "keyed")
+    checked = scoring_jobs.run_request_validation(spark, keyed, job_folder(spark, "request_feature_consistency"))
+    return scoring_jobs.request_feature_consistency(txns, checked)

@@ -51,6 +51,7 @@ CASES = [
     ("kde_avg_amount", q.kde_avg_amount, distributions.KDE_AVG_AMOUNT_SQL, ["point"]),
     ("credit_debit_by_label", q.credit_debit_by_label, distributions.CREDIT_DEBIT_BY_LABEL_SQL, ["customer_id"]),
     ("feature_means_by_label", q.feature_means_by_label, distributions.FEATURE_MEANS_BY_LABEL_SQL, ["defaulted_within_90d"]),
+    ("request_feature_consistency", q.request_feature_consistency, scoring_jobs.REQUEST_FEATURE_CONSISTENCY_SQL, ["request_id"]),
     ("csv_transactions_ingest", q.csv_transactions_ingest, csv_lines.CSV_TRANSACTIONS_INGEST_SQL, ["file_name", "line_no"]),
     ("csv_outcomes_ingest", q.csv_outcomes_ingest, csv_lines.CSV_OUTCOMES_INGEST_SQL, ["file_name", "line_no"]),
 ]
