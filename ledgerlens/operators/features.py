@@ -9,7 +9,7 @@ therefore reduced to one partial row per input partition before the shuffle.
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.functions import amounts, text
-from ledgerlens.schemas import EXTENDED_FLAGS, NUMERIC_FEATURES
+from ledgerlens.schemas import EXTENDED_FLAGS, MODEL_INPUTS, NUMERIC_FEATURES
 
 KEY = "customer_id"
 
@@ -270,3 +270,29 @@ FROM bank_txns
 DISTINCT_CUSTOMERS_SQL = """
 SELECT DISTINCT customer_id FROM bank_txns WHERE customer_id IS NOT NULL
 """
+
+
+# Extended training-set columns under the names the scoring model takes.
+EXTENDED_TO_MODEL_INPUTS = {
+    "num_transactions": "txn_count", "total_debit": "total_debit", "total_credit": "total_credit",
+    "avg_transaction_amount": "avg_amount", "has_rent": "kw_rent", "has_netflix": "kw_netflix",
+    "has_tesco": "kw_tesco", "has_payroll": "kw_payroll", "has_bonus": "kw_bonus",
+}
+
+
+def extended_as_model_inputs(training_set: DataFrame, keep=("customer_id",)) -> DataFrame:
+    """Extended features renamed to the nine model inputs, bound by name, in model order.
+
+    The substring flags stand in for the whole-word flags, so scores differ
+    from scoring the baseline features."""
+    by_input = {v: k for k, v in EXTENDED_TO_MODEL_INPUTS.items()}
+    return training_set.select(*keep, *[F.col(by_input[n]).alias(n) for n in MODEL_INPUTS])
+
+
+def drop_copies(txns: DataFrame) -> DataFrame:
+    """Transactions without repeated deliveries of a file line.
+
+    Copies share (source_file, line_no); one row per pair is kept.  Re-sent
+    ids with a different amount come from other lines and stay.  Features
+    count every row unless a job asks for this first."""
+    return txns.dropDuplicates(["source_file", "line_no"])

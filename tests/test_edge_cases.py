@@ -215,3 +215,19 @@ def test_histogram_corner_cases(spark):
     assert distributions.gaussian_kde(spark, spark.createDataFrame([(1.0,)], "v double"), "v").count() == 0
     kde = distributions.gaussian_kde(spark, spark.createDataFrame([(1.0,), (2.0,), (4.0,)], "v double"), "v")
     assert kde.count() == 200
+
+
+def test_extended_features_bind_to_model_inputs_by_name(spark):
+    ts = training_sets.extended_training_set(edge_txns(spark), edge_outcomes(spark))
+    inputs = features.extended_as_model_inputs(ts)
+    assert inputs.columns == ["customer_id", "txn_count", "total_debit", "total_credit", "avg_amount",
+                              "kw_rent", "kw_netflix", "kw_tesco", "kw_payroll", "kw_bonus"]
+    row = {r.customer_id: r for r in inputs.collect()}["CUST_01"]
+    assert (row.txn_count, row.avg_amount, row.kw_rent, row.kw_payroll) == (2, 30.0, 1, 1)
+
+
+def test_drop_copies_keeps_one_row_per_file_line(spark):
+    df = edge_txns(spark)
+    kept = features.drop_copies(df)
+    assert kept.count() == df.count() - 1
+    assert kept.filter(F.col("transaction_id") == "T006").count() == 1
