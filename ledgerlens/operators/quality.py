@@ -91,7 +91,7 @@ def id_stats(df: DataFrame, column: str, prefix: str) -> DataFrame:
 
 
 def id_contiguity(checks) -> DataFrame:
-    """For each (table name, DataFrame, column, prefix): id range and verdict."""
+    """For each (table name, DataFrame, column, prefix): id range and whether it is contiguous."""
     parts = [id_stats(df, col, prefix).select(
         F.lit(name).alias("table_name"), F.lit(col).alias("column_name"), F.lit(prefix).alias("prefix"), "*")
         for name, df, col, prefix in checks]

@@ -1,4 +1,4 @@
-"""The reference sample through the CSV reader and the extended and baseline builders."""
+"""A ten-row sample through the CSV reader and the extended and baseline builders."""
 
 import math
 import os
@@ -7,8 +7,8 @@ import tempfile
 from ledgerlens.plans import training_sets
 from ledgerlens.sources import csv_files
 
-# The ten sample transactions and five labels of the original take-home data,
-# with CRLF line ends and quoted descriptions as delivered.
+# Ten sample transactions and five labels, as first delivered with the
+# feature definitions: CRLF line ends and quoted descriptions.
 SAMPLE_TRANSACTIONS = [
     "transaction_id,customer_id,txn_timestamp,amount,txn_type,description",
     'T00001,CUST_0001,2025-02-01T10:05:00,2500.00,credit,"ACME LTD PAYROLL FEB"',
