@@ -4,12 +4,18 @@ Sources read a landing folder of Parquet files in arrival order (Spark's file
 source takes files oldest first).  Sinks write every micro-batch to a folder
 named after its batch id, replacing it if the batch is replayed after a
 restart; together with the checkpoint that gives each batch's output exactly
-once.  The current table is read back as the newest version of each key.
+once.  The current table is the newest version of each key: the latest
+compacted snapshot plus the batches logged after it, so reading it does not
+grow with the length of the stream once compaction runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+import re
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.sources import paths
+
 
 def landing_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """A stream of the Parquet files under ``landing`` (a folder or glob), oldest first."""
@@ -35,12 +41,47 @@ def run_to_end(writer, checkpoint: str, name: str) -> StreamingQuery:
     return query
 
 
+def _snapshots(spark: SparkSession, out_dir: str):
+    """Batch ids of committed snapshots of a changelog, newest first."""
+    listing = paths.read_parquet_or_none(spark, f"{out_dir}_snapshot")
+    if listing is None:
+        return []
+    ids = sorted({int(m.group(1)) for m in (re.search(r"/upto=(\d+)/", f) for f in listing.inputFiles()) if m},
+                 reverse=True)
+    return [i for i in ids if paths.committed(spark, f"{out_dir}_snapshot/upto={i}")]
+
+
 def latest_versions(spark: SparkSession, out_dir: str, keys, columns, schema) -> DataFrame:
-    """The newest row per key over all batches of a changelog folder."""
-    try:
-        log = spark.read.parquet(out_dir)
-    except Exception:
+    """The newest row per key: the newest committed snapshot plus the changes logged after it."""
+    snaps = _snapshots(spark, out_dir)
+    log = paths.read_parquet_or_none(spark, out_dir)
+    parts = []
+    if snaps:
+        parts.append(spark.read.parquet(f"{out_dir}_snapshot/upto={snaps[0]}")
+                     .select(*columns, F.lit(snaps[0]).cast("long").alias("batch_id")))
+    if log is not None:
+        later = log.filter(F.col("batch_id") > F.lit(snaps[0])) if snaps else log
+        parts.append(later.select(*columns, F.col("batch_id").cast("long")))
+    if not parts:
         return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     row = F.struct(*[c for c in columns if c not in keys])
-    newest = log.groupBy(*keys).agg(F.max_by(row, F.col("batch_id")).alias("r"))
+    newest = rows.groupBy(*keys).agg(F.max_by(row, F.col("batch_id")).alias("r"))
     return newest.select(*keys, "r.*").select(*columns)
+
+
+def compact(spark: SparkSession, out_dir: str, keys, columns, schema) -> None:
+    """Folds the changelog into a snapshot named after its newest batch.
+
+    Readers keep using the previous snapshot until the new one has committed,
+    and the changelog itself is left in place, so a stop at any point loses
+    nothing."""
+    log = paths.read_parquet_or_none(spark, out_dir)
+    if log is None:
+        return
+    upto = log.agg(F.max("batch_id")).first()[0]
+    snaps = _snapshots(spark, out_dir)
+    if snaps and snaps[0] >= upto:
+        return
+    current = latest_versions(spark, out_dir, keys, columns, schema)
+    current.write.mode("overwrite").parquet(f"{out_dir}_snapshot/upto={upto}")

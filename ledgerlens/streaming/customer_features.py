@@ -27,11 +27,14 @@ def run(spark: SparkSession, stream: DataFrame, state_dir: str) -> DataFrame:
     out = f"{state_dir}/changes"
     writer = customer_features(stream).writeStream.outputMode("update").foreachBatch(common.changelog_writer(out))
     common.run_to_end(writer, f"{state_dir}/checkpoint", "customer_features")
+    common.compact(spark, out, ["customer_id"], COLUMNS, SCHEMA)
     return current(spark, state_dir)
 
 
+SCHEMA = ("customer_id string, num_transactions bigint, avg_transaction_amount double, total_debit double, "
+          "total_credit double, balance_change double, debit_credit_amount_ratio double, std_dev_amount double, "
+          "has_rent int, has_payroll int, has_netflix int, has_tesco int, has_bonus int")
+
+
 def current(spark: SparkSession, state_dir: str) -> DataFrame:
-    schema = ("customer_id string, num_transactions bigint, avg_transaction_amount double, total_debit double, "
-              "total_credit double, balance_change double, debit_credit_amount_ratio double, std_dev_amount double, "
-              "has_rent int, has_payroll int, has_netflix int, has_tesco int, has_bonus int")
-    return common.latest_versions(spark, f"{state_dir}/changes", ["customer_id"], COLUMNS, schema)
+    return common.latest_versions(spark, f"{state_dir}/changes", ["customer_id"], COLUMNS, SCHEMA)

@@ -63,12 +63,15 @@ def run(spark: SparkSession, stream: DataFrame, state_dir: str, allowed_hours: i
     windows = (daily_windows(stream, allowed_hours).writeStream.outputMode("update")
                .foreachBatch(common.changelog_writer(f"{state_dir}/windows")))
     common.run_to_end(windows, f"{state_dir}/checkpoint_windows", "daily_spend_windows")
+    common.compact(spark, f"{state_dir}/windows", ["customer_id", "day"], COLUMNS, SCHEMA)
     late = (late_rows(stream, allowed_hours).writeStream.outputMode("append").format("parquet")
             .option("path", f"{state_dir}/late"))
     common.run_to_end(late, f"{state_dir}/checkpoint_late", "daily_spend_late")
     return current(spark, state_dir)
 
 
+SCHEMA = "customer_id string, day date, txn_rows bigint, total_debit double, total_credit double"
+
+
 def current(spark: SparkSession, state_dir: str) -> DataFrame:
-    schema = "customer_id string, day date, txn_rows bigint, total_debit double, total_credit double"
-    return common.latest_versions(spark, f"{state_dir}/windows", ["customer_id", "day"], COLUMNS, schema)
+    return common.latest_versions(spark, f"{state_dir}/windows", ["customer_id", "day"], COLUMNS, SCHEMA)
