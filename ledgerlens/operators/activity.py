@@ -92,8 +92,11 @@ def approx_amount_quartiles(txns: DataFrame, accuracy: int = 10000) -> DataFrame
     return q.select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
 
 
-def approx_distinct_customers(txns: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Distinct customers from a HyperLogLog++ sketch with relative deviation ``rsd``."""
+def approx_distinct_customers(txns: DataFrame, rsd: float = 0.008) -> DataFrame:
+    """Distinct customers from a HyperLogLog++ sketch with relative deviation ``rsd``.
+
+    0.008 gives 2^15 registers: a standard error near 0.6%, so a 2% error
+    bound sits about 3.5 standard errors out."""
     return txns.agg(F.approx_count_distinct(KEY, rsd).cast("bigint").alias("distinct_customers"))
 
 

@@ -21,21 +21,25 @@ class ModelError(RuntimeError):
 def active_model_rows(coefficients: DataFrame) -> DataFrame:
     """Rows of the single active version; raises ``ModelError`` when there is none.
 
-    The check runs before any scoring job starts."""
-    active = coefficients.filter(F.col("status") == "active")
-    versions = [r[0] for r in active.select("model_version").distinct().limit(2).collect()]
+    The check runs before any scoring job starts.  A model is a handful of
+    rows, so the active rows are read once (at most ``MAX_MODEL_ROWS``)."""
+    active = coefficients.filter(F.col("status") == "active").select("model_version", "term", "weight")
+    rows = active.limit(MAX_MODEL_ROWS + 1).collect()
+    if len(rows) > MAX_MODEL_ROWS:
+        raise ModelError(f"more than {MAX_MODEL_ROWS} active coefficient rows")
+    versions = sorted({r["model_version"] for r in rows})
     if len(versions) != 1:
-        raise ModelError(f"expected exactly one active model version, found {len(versions) if versions else 0}"
+        raise ModelError(f"expected exactly one active model version, found {len(versions)}"
                          + (f": {versions}" if versions else ""))
-    version = versions[0]
-    rows = active.filter(F.col("model_version") == version)
-    counts = {r["term"]: r["n"] for r in rows.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-              .limit(MAX_MODEL_ROWS).collect()}
+    counts = {}
+    for r in rows:
+        counts[r["term"]] = counts.get(r["term"], 0) + 1
     missing = [t for t in MODEL_TERMS if counts.get(t, 0) == 0]
     repeated = [t for t in MODEL_TERMS if counts.get(t, 0) > 1]
     if missing or repeated:
-        raise ModelError(f"active model {version} is incomplete: missing terms {missing}, repeated terms {repeated}")
-    return rows.select("model_version", "term", "weight")
+        raise ModelError(f"active model {versions[0]} is incomplete: missing terms {missing}, "
+                         f"repeated terms {repeated}")
+    return active.filter(F.col("model_version") == versions[0])
 
 
 def active_model(coefficients: DataFrame) -> dict:
