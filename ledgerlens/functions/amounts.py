@@ -29,11 +29,6 @@ def cents_to_amount(col) -> Column:
     return c.cast("double") / F.lit(float(CENTS_PER_UNIT))
 
 
-def sum_cents(cents: Column) -> Column:
-    """Exact sum of a cents column (null when no non-null value)."""
-    return F.sum(cents)
-
-
 def signed_totals(cents: Column):
     """Sums of negative and of positive cents, 0 when there are none."""
     debit = F.coalesce(F.sum(F.when(cents < 0, cents)), F.lit(0).cast("bigint"))

@@ -87,7 +87,6 @@ def flag_max(cond: Column) -> Column:
 
 
 # DuckDB fragments stating the two cleaning rules over a column ``description``.
-SQL_WHITESPACE_CLASS = WHITESPACE_CLASS
 SQL_TEXT_DELETED = (
     "regexp_replace(regexp_replace(lower(description), '[^a-z" + WHITESPACE_CLASS + "]', '', 'g'), "
     "'^[" + WHITESPACE_CLASS + "]+|[" + WHITESPACE_CLASS + "]+$', '', 'g')")

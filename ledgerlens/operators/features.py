@@ -9,7 +9,7 @@ therefore reduced to one partial row per input partition before the shuffle.
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.functions import amounts, text
-from ledgerlens.schemas import EXTENDED_FLAGS, MODEL_INPUTS, NUMERIC_FEATURES
+from ledgerlens.schemas import EXTENDED_FLAGS, MODEL_INPUTS
 
 KEY = "customer_id"
 

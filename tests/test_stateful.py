@@ -4,7 +4,6 @@ import datetime
 import math
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features
