@@ -26,11 +26,13 @@ def _outs(spark, data_dir):
 # Training sets -------------------------------------------------------------
 
 def extended_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """14-column training set: numeric features, substring flags and first outcome per customer in both tables."""
     txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
     return training_sets.extended_training_set(txns, outs)
 
 
 def baseline_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """12-column training set: totals, mean, joined text and whole-word flags, with every outcome row attached."""
     txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
     return training_sets.baseline_training_set(txns, outs)
 
@@ -38,41 +40,50 @@ def baseline_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 # Features ------------------------------------------------------------------
 
 def customer_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven numeric spending features per customer over all transactions."""
     return features.numeric_features(_txns(spark, data_dir))
 
 
 def customer_text_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five substring keyword flags per customer (letters-only text with deletion)."""
     return features.text_flags(_txns(spark, data_dir))
 
 
 def customer_word_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined spaced descriptions and five whole-word keyword flags per customer."""
     return features.word_flags(_txns(spark, data_dir))
 
 
 def keyword_flag_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and keywords where the substring and whole-word rules disagree."""
     return features.keyword_disagreement(_txns(spark, data_dir))
 
 
 def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with both cleaned forms of its description."""
     return features.cleaned_descriptions(_txns(spark, data_dir))
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-null customer keys of the transactions."""
     return features.distinct_customers(_txns(spark, data_dir))
 
 
 # Outcomes ------------------------------------------------------------------
 
 def label_dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One outcome row per customer: the first in file order."""
     return labels.first_outcome(_outs(spark, data_dir))
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with both tables, only transactions or only outcomes."""
     txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
     return labels.label_coverage(txns, outs)
 
 
 def outcome_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with both a default and a non-default recorded."""
     return labels.outcome_conflicts(_outs(spark, data_dir))
 
 
@@ -84,49 +95,60 @@ def _both(spark, data_dir):
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, row count and non-null count of every column of both landing tables."""
     return quality.table_profile(_both(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of both landing tables that hold nulls, with their counts."""
     return quality.null_counts(_both(spark, data_dir))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surplus copies of whole rows per landing table."""
     return quality.duplicate_rows(_both(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surplus rows per business key: transaction id and outcome customer id."""
     (tn, txns), (on, outs) = _both(spark, data_dir)
     return quality.duplicate_keys([(tn, txns, "transaction_id"), (on, outs, "customer_id")])
 
 
 def id_contiguity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range, distinct count and missing count of the numbers inside ids."""
     (tn, txns), (on, outs) = _both(spark, data_dir)
     return quality.id_contiguity([
         (tn, txns, "transaction_id", "T"), (tn, txns, "customer_id", "CUST_"), (on, outs, "customer_id", "CUST_")])
 
 
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of missing transaction numbers between the smallest and largest."""
     return quality.id_gaps(_txns(spark, data_dir), "transaction_id", "T")
 
 
 def amount_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of amounts."""
     return quality.amount_describe(_txns(spark, data_dir))
 
 
 def credit_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits above the credit mean plus three sample deviations."""
     return quality.credit_outliers(_txns(spark, data_dir))
 
 
 def debit_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debits below the debit mean minus three sample deviations."""
     return quality.debit_outliers(_txns(spark, data_dir))
 
 
 def outlier_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five credit and debit outliers in file order."""
     return quality.outlier_preview(_txns(spark, data_dir))
 
 
 def malformed_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null or non-standard ids per table and column."""
     (tn, txns), (on, outs) = _both(spark, data_dir)
     return quality.malformed_ids([
         (tn, txns, "transaction_id", "T", 10), (tn, txns, "customer_id", "CUST_", 8),
@@ -134,46 +156,56 @@ def malformed_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All quality findings on the transactions as rows with a status."""
     return quality.transactions_quality_report(_txns(spark, data_dir))
 
 
 def outcomes_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All quality findings on the outcomes as rows with a status."""
     return quality.outcomes_quality_report(_outs(spark, data_dir))
 
 
 # Activity over time ----------------------------------------------------------
 
 def customer_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, debit and credit totals and null amounts per customer and month."""
     return activity.monthly_spend(_txns(spark, data_dir))
 
 
 def rolling_30d_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 30-day features per customer for each day with activity."""
     return activity.rolling_30d(_txns(spark, data_dir))
 
 
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and arrival delays per transaction day, to size lateness allowances."""
     return activity.late_arrivals(_txns(spark, data_dir))
 
 
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, replayed lines, null amounts, late rows and arrival range per export file."""
     return activity.source_file_audit(_txns(spark, data_dir))
 
 
 def approx_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of amounts from a sketch, rank error at most 0.1%."""
     return activity.approx_amount_quartiles(_txns(spark, data_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers from a HyperLogLog++ sketch."""
     return activity.approx_distinct_customers(_txns(spark, data_dir))
 
 
 # Scoring -------------------------------------------------------------------
 
 def active_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the single complete active model; fails otherwise."""
     return scoring.active_model_rows(tables.model_coefficients(spark, data_dir))
 
 
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with typed model inputs or a reject reason; valid rows and rejects stored apart."""
     requests = tables.score_requests(spark, data_dir)
     return scoring_jobs.run_request_validation(spark, requests, job_folder(spark, "validate_score_requests"))
 
@@ -185,24 +217,29 @@ def _score_variant(spark, data_dir, variant):
 
 
 def score_requests_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed requests scored with the active model; predictions and rejects written."""
     return _score_variant(spark, data_dir, "keyed")
 
 
 def score_requests_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain requests scored with the active model; predictions and rejects written."""
     return _score_variant(spark, data_dir, "plain")
 
 
 def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's baseline inputs scored with the active model; rejects written."""
     txns, coefficients = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.MODEL_COEFFICIENTS)
     return scoring_jobs.run_customer_scoring(spark, txns, coefficients, job_folder(spark, "score_all_customers"))
 
 
 def score_monitoring_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, rejects, mean probability and positive share per day and variant."""
     requests, coefficients = tables.read_tables(spark, data_dir, schemas.SCORE_REQUESTS, schemas.MODEL_COEFFICIENTS)
     return scoring_jobs.score_monitoring(requests, scoring.active_model(coefficients))
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model input's mean and deviation in requests against customers' features."""
     txns, requests = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.SCORE_REQUESTS)
     return scoring_jobs.feature_drift(txns, requests)
 
@@ -223,10 +260,12 @@ def _labelled_scores(spark, data_dir, job):
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC, log-loss and accuracy of the active model on labelled customers."""
     return evaluation.evaluate(_labelled_scores(spark, data_dir, "model_evaluation"))
 
 
 def score_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted probability against observed default rate in ten equal-count bands."""
     return evaluation.calibration_deciles(_labelled_scores(spark, data_dir, "score_calibration_deciles"))
 
 
@@ -248,33 +287,40 @@ def _training_set(spark, data_dir):
 
 
 def hist_txn_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of transactions per training-set customer, one bin per unit of the largest count."""
     return distributions.histogram(spark, _training_set(spark, data_dir), "num_transactions")
 
 
 def hist_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-bin histogram of training-set customers' mean amount."""
     return distributions.histogram(spark, _training_set(spark, data_dir), "avg_transaction_amount", n_bins=20)
 
 
 def kde_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian density of training-set customers' mean amount on 200 points."""
     return distributions.gaussian_kde(spark, _training_set(spark, data_dir), "avg_transaction_amount")
 
 
 def credit_debit_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debit and credit totals of each training-set customer with the outcome."""
     return distributions.credit_debit_by_label(_training_set(spark, data_dir))
 
 
 def feature_means_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, mean features and flag rates per outcome."""
     return distributions.feature_means_by_label(_training_set(spark, data_dir))
 
 
 # Uploads ---------------------------------------------------------------------
 
 def csv_transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded transaction CSV lines parsed into a typed table; malformed lines quarantined."""
     return ingest.run_transaction_ingest(spark, tables.landing_lines(spark, data_dir),
                                          job_folder(spark, "csv_transactions_ingest"))
 
 
 def csv_outcomes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded outcome CSV lines parsed into a typed table; malformed lines quarantined."""
     return ingest.run_outcome_ingest(spark, tables.landing_lines(spark, data_dir),
                                      job_folder(spark, "csv_outcomes_ingest"))
 
@@ -295,6 +341,7 @@ def curated_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def outcomes_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current outcome per customer: latest recorded non-null label; null labels quarantined."""
     return upserts.apply_outcomes(spark, _outs(spark, data_dir), job_folder(spark, "outcomes_upsert_latest"))
 
 
@@ -311,6 +358,7 @@ def incremental_customer_features(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def extended_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks, training set CSV and distribution summaries as one job; rows per artifact."""
     txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
     return batch_run.run_extended_batch(spark, txns, outs, job_folder(spark, "extended_batch_run"))
 
