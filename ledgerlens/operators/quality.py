@@ -250,10 +250,14 @@ def quality_report(df: DataFrame, table_name: str, key: str, id_checks, with_amo
     findings = findings.filter((F.col("check") != "nulls") | (F.col("value") > 0))
 
     dup_rows = surplus_rows(df).select(_finding(table_name, "duplicate_rows", None, F.col("surplus_rows")).alias("r"))
-    dup_keys = surplus_rows(df, [key]).select(_finding(table_name, "duplicate_keys", key, F.col("surplus_rows")).alias("r"))
+    # One grouping by the key serves both its duplicate count and, when the
+    # key is also an id column, its id range (parsed from the distinct keys).
+    key_groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    dup_keys = key_groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("surplus_rows")).select(
+        _finding(table_name, "duplicate_keys", key, F.col("surplus_rows")).alias("r"))
     extra = [dup_rows.select("r.*"), dup_keys.select("r.*")]
     for col, prefix in id_checks:
-        st = id_stats(df, col, prefix)
+        st = id_stats(key_groups if col == key else df, col, prefix)
         extra.append(st.select(_stack([
             _finding(table_name, "id_min", col, F.col("min_id")),
             _finding(table_name, "id_max", col, F.col("max_id")),
