@@ -10,6 +10,7 @@ grow with the length of the stream once compaction runs.
 """
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,8 +33,10 @@ def changelog_writer(out_dir: str):
 
 
 def run_to_end(writer, checkpoint: str, name: str) -> StreamingQuery:
-    """Starts a stream that processes everything available now, then stops."""
-    query = (writer.option("checkpointLocation", checkpoint).queryName(name)
+    """Starts a stream that processes everything available now, then stops.
+
+    The query name gets a unique suffix so runs in one session never clash."""
+    query = (writer.option("checkpointLocation", checkpoint).queryName(f"{name}_{uuid.uuid4().hex[:8]}")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:

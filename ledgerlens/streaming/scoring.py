@@ -11,6 +11,7 @@ probability and class p >= 0.5.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.operators import scoring
+from ledgerlens.sources import paths
 from ledgerlens.streaming import common
 
 COLUMNS = ("request_id", "variant", "customer_id", "probability", "prediction")
@@ -51,7 +52,5 @@ def run(spark: SparkSession, stream: DataFrame, coefficients: DataFrame, state_d
 
 def predictions(spark: SparkSession, state_dir: str) -> DataFrame:
     schema = "request_id bigint, variant string, customer_id string, probability double, prediction int"
-    try:
-        return spark.read.parquet(f"{state_dir}/predictions").select(*COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    written = paths.read_parquet_or_none(spark, f"{state_dir}/predictions")
+    return written.select(*COLUMNS) if written is not None else spark.createDataFrame([], schema)
