@@ -48,3 +48,18 @@ def run_extended_batch(spark: SparkSession, txns: DataFrame, outcomes: DataFrame
                   else spark.read.parquet(f"{out_dir}/{name}"))
         counts.append((name, reader.count()))
     return spark.createDataFrame(counts, "artifact string, rows bigint")
+
+
+BASELINE_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType()), T.StructField("txn_count", T.LongType()),
+    T.StructField("total_debit", T.DoubleType()), T.StructField("total_credit", T.DoubleType()),
+    T.StructField("avg_amount", T.DoubleType()), T.StructField("all_desc", T.StringType()),
+    T.StructField("kw_rent", T.IntegerType()), T.StructField("kw_netflix", T.IntegerType()),
+    T.StructField("kw_tesco", T.IntegerType()), T.StructField("kw_payroll", T.IntegerType()),
+    T.StructField("kw_bonus", T.IntegerType()), T.StructField("defaulted_within_90d", T.IntegerType())])
+
+
+def run_baseline_batch(spark: SparkSession, txns: DataFrame, outcomes: DataFrame, out_dir: str) -> DataFrame:
+    """Writes the baseline training set as headered CSV and returns it as written."""
+    sinks.write_csv(training_sets.baseline_training_set(txns, outcomes), f"{out_dir}/training_set")
+    return sinks.read_csv(spark, f"{out_dir}/training_set", BASELINE_SCHEMA)

@@ -32,9 +32,10 @@ def extended_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """12-column training set: totals, mean, joined text and whole-word flags, with every outcome row attached."""
+    """12-column training set: totals, mean, joined text and whole-word flags, with every outcome row
+    attached; written as headered CSV and returned as written."""
     txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
-    return training_sets.baseline_training_set(txns, outs)
+    return batch_run.run_baseline_batch(spark, txns, outs, job_folder(spark, "baseline_training_set"))
 
 
 # Features ------------------------------------------------------------------

@@ -18,11 +18,17 @@ def write_csv(df: DataFrame, path: str, sort_by=None) -> None:
      .csv(path))
 
 
+# Null marker for reading: never present in data, so only an unquoted empty
+# field (how ``write_csv`` writes null) reads as null, while a quoted empty
+# field reads as the empty string.
+_READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark, path: str, schema) -> DataFrame:
     """Reads back a CSV written by ``write_csv`` with a known schema."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "").option("emptyValue", "")
+            .option("nullValue", _READ_NULL_MARKER).option("emptyValue", "")
             .csv(path))
 
 
