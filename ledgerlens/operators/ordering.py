@@ -7,20 +7,30 @@ at most ``n_buckets`` rows whose running sums give each bucket's offset; inside
 a bucket a window partitioned by the bucket adds the local running sum.
 """
 
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 DEFAULT_BUCKETS = 256
 
 
+def bucket_of(value, splits) -> "F.Column":
+    """Number of ``splits`` (sorted) strictly below ``value``, as a binary search of CASEs."""
+    def search(lo, hi):
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value > F.lit(splits[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
+    return search(0, len(splits))
+
+
 def with_prefix_totals(df: DataFrame, order_cols, sum_cols, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Adds ``<c>_before`` for each ``c`` in ``sum_cols``: the sum of ``c`` over rows
     strictly before the row in ascending ``order_cols`` (which must be unique)."""
     lead = order_cols[0]
     fractions = [i / n_buckets for i in range(1, n_buckets)]
     # At most n_buckets - 1 split points come back to the driver.
-    splits = df.agg(F.percentile_approx(lead, fractions, 10000).alias("s")).first()["s"] or []
-    edges = F.array(*[F.lit(v) for v in sorted(set(splits))]) if splits else F.array().cast(f"array<{dict(df.dtypes)[lead]}>")
-    bucketed = df.withColumn("_b", F.size(F.filter(edges, lambda s: s < F.col(lead))))
+    splits = sorted(set(df.agg(F.percentile_approx(lead, fractions, 10000).alias("s")).first()["s"] or []))
+    bucketed = df.withColumn("_b", bucket_of(F.col(lead), splits))
     totals = bucketed.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before_bucket = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(before_bucket), F.lit(0)).alias(f"_o_{c}")
@@ -32,3 +42,43 @@ def with_prefix_totals(df: DataFrame, order_cols, sum_cols, n_buckets: int = DEF
     joined = local.join(F.broadcast(offsets), "_b")
     return joined.select(*df.columns, *[(F.col(f"_o_{c}") + F.col(f"_l_{c}")).alias(f"{c}_before")
                                         for c in sum_cols])
+
+
+SMALL_HISTOGRAM = 1_000_000
+
+
+def exact_quantiles(values: DataFrame, col: str, probabilities, n_buckets: int = 32,
+                    small_histogram: int = SMALL_HISTOGRAM) -> DataFrame:
+    """One row with an array of exact quantiles of ``col`` (nulls skipped).
+
+    The p-quantile of n sorted values v0..v(n-1) sits at position p(n-1) and
+    interpolates linearly between its two neighbours.  The values are first
+    reduced to (value, count) pairs by a grouping with partial aggregation;
+    running counts over the distinct values come from ``with_prefix_totals``;
+    each order statistic is then the value whose count range covers its rank.
+    No step holds all distinct values in one task; ``n_buckets`` sets how many
+    tasks share the running counts over the distinct values.
+
+    When the histogram is measured to have at most ``small_histogram`` rows, a
+    weighted ``percentile`` over it is exact and cheaper: its final merge holds
+    at most that many (value, count) entries."""
+    hist = (values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
+            .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+    if hist.count() <= small_histogram:
+        return hist.agg(F.percentile("v", [float(p) for p in probabilities], F.col("c")).alias("q"))
+    n = hist.agg(F.sum("c").alias("n")).scalar()
+    ranked = with_prefix_totals(hist, ["v"], ["c"], n_buckets=n_buckets)
+
+    def at_rank(k):
+        covers = (F.col("c_before") <= k) & (k < F.col("c_before") + F.col("c"))
+        return F.max(F.when(covers, F.col("v")))
+
+    cols, parts = [], []
+    for i, p in enumerate(probabilities):
+        pos = F.lit(float(p)) * (n - 1).cast("double")
+        lo, hi = F.floor(pos), F.ceil(pos)
+        cols += [at_rank(lo).alias(f"_lo{i}"), at_rank(hi).alias(f"_hi{i}"),
+                 F.first(pos - lo).alias(f"_f{i}"), F.first(hi - pos).alias(f"_g{i}")]
+        lo_v, hi_v = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double")
+        parts.append(F.when(F.col(f"_f{i}") == 0, lo_v).otherwise(F.col(f"_g{i}") * lo_v + F.col(f"_f{i}") * hi_v))
+    return ranked.agg(*cols).select(F.array(*parts).alias("q"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import Window
 
 from ledgerlens.functions import amounts, ids
+from ledgerlens.operators.ordering import exact_quantiles
 
 AMOUNT = "amount"
 
@@ -124,11 +125,17 @@ def id_gaps(df: DataFrame, column: str, prefix: str, bucket: int = GAP_BUCKET) -
     return gaps.select("gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("gap_size"))
 
 
+def _amount_quartiles(txns: DataFrame) -> Column:
+    """Scalar subquery: exact quartiles of the amounts (NaN and null skipped), as an array."""
+    values = txns.select(amounts.clean_amount(AMOUNT).alias("_a"))
+    return exact_quantiles(values, "_a", [0.25, 0.5, 0.75]).scalar()
+
+
 def amount_describe(txns: DataFrame) -> DataFrame:
     """count, mean, sample deviation, extremes and exact quartiles of amounts.
 
-    ``percentile`` keeps one counter per distinct value, so its memory follows
-    the number of distinct cent amounts, not the number of rows."""
+    Quartiles come from a distributed histogram of the amounts with running
+    counts, so no task holds every distinct amount."""
     a = amounts.clean_amount(AMOUNT)
     cents = amounts.to_cents(AMOUNT)
     agg = txns.agg(
@@ -136,7 +143,7 @@ def amount_describe(txns: DataFrame) -> DataFrame:
         F.sum(cents).alias("_sum_cents"),
         F.stddev_samp(a).alias("std"),
         F.min(a).alias("min"),
-        F.percentile(a, [0.25, 0.5, 0.75]).alias("_q"),
+        _amount_quartiles(txns).alias("_q"),
         F.max(a).alias("max"),
     )
     return agg.select(
@@ -222,7 +229,7 @@ def quality_report(df: DataFrame, table_name: str, key: str, id_checks, with_amo
         cents = amounts.to_cents(AMOUNT)
         base += [
             F.count(a).alias("_a_n"), F.sum(cents).alias("_a_sum"), F.stddev_samp(a).alias("_a_std"),
-            F.min(a).alias("_a_min"), F.percentile(a, [0.25, 0.5, 0.75]).alias("_a_q"), F.max(a).alias("_a_max"),
+            F.min(a).alias("_a_min"), _amount_quartiles(df).alias("_a_q"), F.max(a).alias("_a_max"),
             F.count_if((a > 0) & (a > _side_bound(df, "credit"))).alias("_out_c"),
             F.count_if((a < 0) & (a < _side_bound(df, "debit"))).alias("_out_d"),
         ]

@@ -231,3 +231,17 @@ def test_drop_copies_keeps_one_row_per_file_line(spark):
     kept = features.drop_copies(df)
     assert kept.count() == df.count() - 1
     assert kept.filter(F.col("transaction_id") == "T006").count() == 1
+
+
+def test_exact_quantiles_both_paths_match_percentile(spark):
+    from ledgerlens.operators.ordering import exact_quantiles
+
+    rnd = random.Random(5)
+    for n in (1, 2, 7, 500):
+        vals = [round(rnd.uniform(-100, 100), 2) if rnd.random() > 0.3 else float(rnd.randint(0, 3))
+                for _ in range(n)]
+        df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "a double")
+        want = df.agg(F.percentile("a", [0.25, 0.5, 0.75])).first()[0]
+        for limit in (0, 10 ** 6):
+            got = exact_quantiles(df, "a", [0.25, 0.5, 0.75], n_buckets=4, small_histogram=limit).first()[0]
+            assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(got, want)), (n, limit)
