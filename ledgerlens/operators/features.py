@@ -93,61 +93,57 @@ def customer_features(txns: DataFrame) -> DataFrame:
     return agg.select(KEY, *numeric_feature_columns(), *EXTENDED_FLAGS)
 
 
+LINE_BLOCK = 4096
+
+
+def _ordered_join(order_col: str, text_col: str) -> Column:
+    """Aggregate: the group's texts joined with one space in ascending ``order_col``."""
+    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(F.col(order_col), F.col(text_col).alias("t")))),
+                                    lambda x: x["t"]), " ")
+
+
 def baseline_features(txns: DataFrame, with_text: bool = True) -> DataFrame:
     """Baseline features per customer: counts, totals, mean, joined text, word flags.
 
     ``all_desc`` joins the customer's spaced descriptions in (source_file,
-    line_no) order.  It is built in two steps: first per customer and export
-    file, then per customer across files, so the string assembly is spread over
-    the files and no task sorts all rows of a large customer.  The keyword
-    flags are taken row by row, so they never depend on the joined text; set
-    ``with_text=False`` to skip the text where only flags are needed."""
+    line_no) order.  It is assembled in three steps: per customer, export file
+    and block of ``LINE_BLOCK`` lines; then per customer and file; then per
+    customer across files.  Each step joins a bounded number of pieces, so no
+    task sorts all rows of a large customer, though the final text is as long
+    as the customer's descriptions.  The keyword flags are taken row by row, so
+    they never depend on the joined text; ``with_text=False`` skips the text
+    where only the model inputs are needed."""
     keyed = _keyed(txns).select(
         KEY, "transaction_id", "source_file", "line_no",
         amounts.clean_amount("amount").alias("_amount"), amounts.to_cents("amount").alias("_cents"),
         text.clean_text_space("description").alias("_spaced"))
-    spaced = F.col("_spaced")
     cents = F.col("_cents")
     debit, credit = amounts.signed_totals(cents)
+    flag_names = list(text.BASELINE_KEYWORDS)
     partial = [
         F.count("transaction_id").alias("_n_ids"),
         F.count("_amount").alias("_n_amounts"),
         F.sum(cents).alias("_sum_cents"),
         debit.alias("_debit_cents"),
         credit.alias("_credit_cents"),
-        *baseline_flag_aggs(spaced),
-    ]
-    flag_names = list(text.BASELINE_KEYWORDS)
-    if with_text:
-        partial.append(
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct(F.col("line_no"), spaced.alias("t")))),
-                            lambda x: x["t"]),
-                " ").alias("_file_text"))
-        per_file = keyed.groupBy(KEY, "source_file").agg(*partial)
-    else:
-        per_file = keyed.groupBy(KEY).agg(*partial)
-    final = [
-        F.sum("_n_ids").alias("txn_count"),
-        F.sum("_n_amounts").alias("_n_amounts"),
-        F.sum("_sum_cents").alias("_sum_cents"),
-        F.sum("_debit_cents").alias("_debit_cents"),
-        F.sum("_credit_cents").alias("_credit_cents"),
-        *[F.max(f).alias(f) for f in flag_names],
+        *baseline_flag_aggs(F.col("_spaced")),
     ]
+
+    def merge(*extra):
+        return [F.sum("_n_ids").alias("_n_ids"), F.sum("_n_amounts").alias("_n_amounts"),
+                F.sum("_sum_cents").alias("_sum_cents"), F.sum("_debit_cents").alias("_debit_cents"),
+                F.sum("_credit_cents").alias("_credit_cents"), *[F.max(f).alias(f) for f in flag_names], *extra]
+
     if with_text:
-        final.append(
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct(F.col("source_file"), F.col("_file_text").alias("t")))),
-                            lambda x: x["t"]),
-                " ").alias("all_desc"))
-        per_customer = per_file.groupBy(KEY).agg(*final)
+        blocks = (keyed.withColumn("_block", F.floor(F.col("line_no") / LINE_BLOCK))
+                  .groupBy(KEY, "source_file", "_block").agg(*partial, _ordered_join("line_no", "_spaced").alias("_text")))
+        files = blocks.groupBy(KEY, "source_file").agg(*merge(_ordered_join("_block", "_text").alias("_text")))
+        per_customer = files.groupBy(KEY).agg(*merge(_ordered_join("source_file", "_text").alias("all_desc")))
     else:
-        per_customer = per_file
-        per_customer = per_customer.withColumnRenamed("_n_ids", "txn_count")
+        per_customer = keyed.groupBy(KEY).agg(*partial)
     cols = [
         F.col(KEY),
-        F.col("txn_count").cast("bigint").alias("txn_count"),
+        F.col("_n_ids").cast("bigint").alias("txn_count"),
         amounts.cents_to_amount("_debit_cents").alias("total_debit"),
         amounts.cents_to_amount("_credit_cents").alias("total_credit"),
         amounts.mean_from_cents(F.col("_sum_cents"), F.col("_n_amounts")).alias("avg_amount"),

@@ -65,3 +65,8 @@ def test_job_matches_sql(spark, sf_medium, name, job, sql, key):
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql, key):
     assert_same(job(spark, odd_dir), odd_dir, sql, key=key, rel=1e-9, abs_tol=1e-9)
+
+
+def test_text_assembly_across_line_blocks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(features, "LINE_BLOCK", 2)
+    assert_same(q.customer_word_flags(spark, odd_dir), odd_dir, features.CUSTOMER_WORD_FLAGS_SQL, key=["customer_id"])
