@@ -154,14 +154,21 @@ def amount_describe(txns: DataFrame) -> DataFrame:
         "max")
 
 
-def _side_bound(txns: DataFrame, side: str) -> Column:
-    """Scalar subquery: the outlier bound of one sign over the whole table."""
+def _bounds(txns: DataFrame) -> Column:
+    """Scalar subquery: the credit and debit outlier bounds over the whole table.
+
+    Both come from one aggregation conditional on the sign, so a plan that
+    needs both scans the amounts once for them."""
     a = amounts.clean_amount(AMOUNT)
-    if side == "credit":
-        stats = txns.filter(a > 0).agg((F.avg(a) + 3 * F.stddev_samp(a)).alias("bound"))
-    else:
-        stats = txns.filter(a < 0).agg((F.avg(a) - 3 * F.stddev_samp(a)).alias("bound"))
-    return stats.scalar()
+    credit, debit = F.when(a > 0, a), F.when(a < 0, a)
+    bounds = txns.agg(F.struct(
+        (F.avg(credit) + 3 * F.stddev_samp(credit)).alias("credit"),
+        (F.avg(debit) - 3 * F.stddev_samp(debit)).alias("debit")).alias("b"))
+    return bounds.scalar()
+
+
+def _side_bound(txns: DataFrame, side: str) -> Column:
+    return _bounds(txns)[side]
 
 
 def credit_outliers(txns: DataFrame) -> DataFrame:
@@ -179,9 +186,10 @@ def debit_outliers(txns: DataFrame) -> DataFrame:
 def outlier_counts(txns: DataFrame) -> DataFrame:
     """One row with the numbers of credit and debit outliers, from one scan."""
     a = amounts.clean_amount(AMOUNT)
+    bounds = _bounds(txns)
     return txns.agg(
-        F.count_if((a > 0) & (a > _side_bound(txns, "credit"))).alias("credit_outliers"),
-        F.count_if((a < 0) & (a < _side_bound(txns, "debit"))).alias("debit_outliers"))
+        F.count_if((a > 0) & (a > bounds["credit"])).alias("credit_outliers"),
+        F.count_if((a < 0) & (a < bounds["debit"])).alias("debit_outliers"))
 
 
 def outlier_preview(txns: DataFrame, per_side: int = 5) -> DataFrame:
@@ -227,11 +235,12 @@ def quality_report(df: DataFrame, table_name: str, key: str, id_checks, with_amo
             *[F.count(_null_aware(df, c)).alias(f"_nn_{i}") for i, c in enumerate(df.columns)]]
     if with_amounts:
         cents = amounts.to_cents(AMOUNT)
+        bounds = _bounds(df)
         base += [
             F.count(a).alias("_a_n"), F.sum(cents).alias("_a_sum"), F.stddev_samp(a).alias("_a_std"),
             F.min(a).alias("_a_min"), _amount_quartiles(df).alias("_a_q"), F.max(a).alias("_a_max"),
-            F.count_if((a > 0) & (a > _side_bound(df, "credit"))).alias("_out_c"),
-            F.count_if((a < 0) & (a < _side_bound(df, "debit"))).alias("_out_d"),
+            F.count_if((a > 0) & (a > bounds["credit"])).alias("_out_c"),
+            F.count_if((a < 0) & (a < bounds["debit"])).alias("_out_d"),
         ]
     counts = df.agg(*base)
     rows = [_finding(table_name, "rows", None, F.col("_rows")),
