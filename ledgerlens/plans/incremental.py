@@ -15,7 +15,7 @@ applied again, so no batch is skipped or repeated.
 import datetime
 import re
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerlens.functions import amounts
 from ledgerlens.sources import paths, sinks
@@ -45,8 +45,8 @@ def merge_states(*states: DataFrame) -> DataFrame:
         F.sum("s2").cast(SQUARES).alias("s2"), F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
 
 
-def features_from_state(state: DataFrame) -> DataFrame:
-    """The seven numeric features from the stored sums."""
+def features_from_state(state: DataFrame, keep=()) -> DataFrame:
+    """The seven numeric features from the stored sums (``keep`` columns follow the key)."""
     n = F.col("n_amounts")
     total_debit = amounts.cents_to_amount("debit")
     total_credit = amounts.cents_to_amount("credit")
@@ -54,7 +54,7 @@ def features_from_state(state: DataFrame) -> DataFrame:
     numerator = n.cast(SQUARES) * F.col("s2") - s1 * s1
     variance = numerator.cast("double") / (n.cast("double") * (n - 1).cast("double")) / F.lit(10000.0)
     return state.select(
-        KEY, F.col("n_ids").cast("bigint").alias("num_transactions"),
+        KEY, *keep, F.col("n_ids").cast("bigint").alias("num_transactions"),
         amounts.mean_from_cents(F.col("s1"), n).alias("avg_transaction_amount"),
         total_debit.alias("total_debit"), total_credit.alias("total_credit"),
         (total_credit + total_debit).alias("balance_change"),
@@ -116,3 +116,42 @@ def apply_arrival_days(spark: SparkSession, txns: DataFrame, state_dir: str, unt
     if last is None:
         return features_from_state(partial_state(txns.limit(0)))
     return features_from_state(spark.read.parquet(_version(state_dir, last)))
+
+
+def feature_history(txns: DataFrame) -> DataFrame:
+    """Numeric features per customer as of the end of each arrival month with new rows.
+
+    A row (customer, as_of_month) holds the features over every transaction
+    of the customer received by the end of that month, and stays current
+    until the customer's next row: a history for point-in-time training sets.
+    Monthly partial sums (one grouping with partial aggregation) are turned
+    into running sums by a window per customer over at most one row per month."""
+    month = F.trunc(F.to_date("received_at"), "month")
+    monthly = partial_state(txns.withColumn("as_of_month", month), by=("as_of_month",))
+    w = Window.partitionBy(KEY).orderBy("as_of_month").rowsBetween(Window.unboundedPreceding, 0)
+    running = monthly.select(
+        KEY, "as_of_month",
+        *[F.sum(c).over(w).alias(c) for c in ("n_ids", "n_amounts", "s1", "debit", "credit")],
+        F.sum("s2").over(w).cast(SQUARES).alias("s2"))
+    return features_from_state(running, keep=("as_of_month",))
+
+
+# DuckDB statement of the feature history, over a view ``bank_txns``.
+CUSTOMER_FEATURE_HISTORY_SQL = """
+WITH t AS (SELECT customer_id, transaction_id, CAST(date_trunc('month', received_at) AS DATE) AS m,
+                  CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a,
+                  CAST(round(CASE WHEN isnan(amount) THEN NULL ELSE amount END * 100) AS BIGINT) AS c
+           FROM bank_txns WHERE customer_id IS NOT NULL),
+     k AS (SELECT DISTINCT customer_id, m AS as_of_month FROM t),
+     g AS (SELECT k.customer_id, k.as_of_month, count(t.transaction_id) AS num_transactions,
+                  CAST(sum(c) AS DOUBLE) / 100.0 / count(a) AS avg_transaction_amount,
+                  CAST(coalesce(sum(c) FILTER (WHERE c < 0), 0) AS DOUBLE) / 100.0 AS total_debit,
+                  CAST(coalesce(sum(c) FILTER (WHERE c > 0), 0) AS DOUBLE) / 100.0 AS total_credit,
+                  coalesce(stddev_samp(a), 0.0) AS std_dev_amount
+           FROM k JOIN t ON t.customer_id = k.customer_id AND t.m <= k.as_of_month
+           GROUP BY 1, 2)
+SELECT customer_id, as_of_month, num_transactions, avg_transaction_amount, total_debit, total_credit,
+       total_credit + total_debit AS balance_change, abs(total_debit) / (total_credit + 1.0) AS debit_credit_amount_ratio,
+       std_dev_amount
+FROM g
+"""

@@ -370,3 +370,8 @@ def request_feature_consistency(spark: SparkSession, data_dir: str) -> DataFrame
     keyed = requests.filter(F.col("variant") == "keyed")
     checked = scoring_jobs.run_request_validation(spark, keyed, job_folder(spark, "request_feature_consistency"))
     return scoring_jobs.request_feature_consistency(txns, checked)
+
+
+def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric features per customer as of the end of each arrival month with new rows."""
+    return incremental.feature_history(_txns(spark, data_dir))

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerlens import queries as q
 from ledgerlens.operators import activity, distributions, features, labels, quality, scoring
-from ledgerlens.plans import scoring_jobs, training_sets
+from ledgerlens.plans import incremental, scoring_jobs, training_sets
 from ledgerlens.sources import csv_lines
 from tests.compare import assert_same
 
@@ -52,6 +52,7 @@ CASES = [
     ("credit_debit_by_label", q.credit_debit_by_label, distributions.CREDIT_DEBIT_BY_LABEL_SQL, ["customer_id"]),
     ("feature_means_by_label", q.feature_means_by_label, distributions.FEATURE_MEANS_BY_LABEL_SQL, ["defaulted_within_90d"]),
     ("request_feature_consistency", q.request_feature_consistency, scoring_jobs.REQUEST_FEATURE_CONSISTENCY_SQL, ["request_id"]),
+    ("customer_feature_history", q.customer_feature_history, incremental.CUSTOMER_FEATURE_HISTORY_SQL, ["customer_id", "as_of_month"]),
     ("csv_transactions_ingest", q.csv_transactions_ingest, csv_lines.CSV_TRANSACTIONS_INGEST_SQL, ["file_name", "line_no"]),
     ("csv_outcomes_ingest", q.csv_outcomes_ingest, csv_lines.CSV_OUTCOMES_INGEST_SQL, ["file_name", "line_no"]),
 ]
