@@ -375,3 +375,9 @@ def request_feature_consistency(spark: SparkSession, data_dir: str) -> DataFrame
 def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features per customer as of the end of each arrival month with new rows."""
     return incremental.feature_history(_txns(spark, data_dir))
+
+
+def curated_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """14-column training set over the latest row per transaction id and each customer's current outcome."""
+    txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
+    return training_sets.curated_training_set(txns, outs)

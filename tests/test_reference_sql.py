@@ -53,6 +53,7 @@ CASES = [
     ("feature_means_by_label", q.feature_means_by_label, distributions.FEATURE_MEANS_BY_LABEL_SQL, ["defaulted_within_90d"]),
     ("request_feature_consistency", q.request_feature_consistency, scoring_jobs.REQUEST_FEATURE_CONSISTENCY_SQL, ["request_id"]),
     ("customer_feature_history", q.customer_feature_history, incremental.CUSTOMER_FEATURE_HISTORY_SQL, ["customer_id", "as_of_month"]),
+    ("curated_training_set", q.curated_training_set, training_sets.CURATED_TRAINING_SET_SQL, ["customer_id"]),
     ("csv_transactions_ingest", q.csv_transactions_ingest, csv_lines.CSV_TRANSACTIONS_INGEST_SQL, ["file_name", "line_no"]),
     ("csv_outcomes_ingest", q.csv_outcomes_ingest, csv_lines.CSV_OUTCOMES_INGEST_SQL, ["file_name", "line_no"]),
 ]
