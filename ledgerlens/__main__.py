@@ -1,6 +1,6 @@
 """Command line: run one job over a data folder and write its result.
 
-    spark-submit --py-files ledgerlens.zip -m ledgerlens JOB DATA_FOLDER OUTPUT [--format parquet|csv|json]
+    spark-submit --py-files ledgerlens.zip ledgerlens/__main__.py JOB DATA_FOLDER OUTPUT [--format parquet|csv|json]
     python -m ledgerlens --list
 
 The session comes from spark-submit (or a local session when run directly);
