@@ -134,34 +134,37 @@ class EliasFano:
     """A sorted sequence of different integers: low bits packed, high bits in unary."""
 
     def __init__(self, values: np.ndarray, bound: int, file):
-        n = max(len(values), 1)
-        self.low_bits = max(0, (bound // n).bit_length() - 1)
+        self.low_bits = max(0, (bound // max(len(values), 1)).bit_length() - 1)
         high = (values >> self.low_bits).astype(np.int64)
         unary = np.zeros((bound >> self.low_bits) + len(values) + 1, np.uint8)
         unary[high + np.arange(len(values))] = 1
-        low = (values[:, None] >> np.arange(self.low_bits) & 1).astype(np.uint8) if self.low_bits else np.zeros((0, 1), np.uint8)
-        self.high, self.low = _mapped(np.packbits(unary), file), _mapped(np.packbits(low), file)
+        low = np.zeros((len(values), self.low_bits), np.uint8)
+        for bit in range(self.low_bits):
+            low[:, bit] = values >> bit & 1
+        self.high = _mapped(np.packbits(unary), file)
+        # Eight more bytes let every value be read as part of a 64-bit number.
+        self.low = _mapped(np.append(np.packbits(low, bitorder="little"), np.zeros(8, np.uint8)), file)
 
     def search(self, wanted: np.ndarray) -> np.ndarray:
         """The place of each wanted value, which must be in the sequence."""
         zeros = np.flatnonzero(np.unpackbits(self.high) == 0)
-        begins = zeros - np.arange(len(zeros))       # values before the end of each bucket of equal high bits
+        upto = zeros - np.arange(len(zeros))         # values up to each bucket of equal high bits
         high = wanted >> self.low_bits
-        first = np.where(high > 0, begins[np.maximum(high - 1, 0)], 0)
-        last, low = begins[high], wanted & (1 << self.low_bits) - 1
-        while (open_ := first < last - 1).any():
-            middle = (first + last) // 2
-            left = open_ & (self._low(np.where(open_, middle, 0)) > low)
-            last = np.where(left, middle, last)
-            first = np.where(open_ & ~left, middle, first)
+        first, last = np.where(high > 0, upto[np.maximum(high - 1, 0)], 0), upto[high]
+        low = wanted & (1 << self.low_bits) - 1
+        open_ = np.flatnonzero(first < last - 1)
+        while len(open_):
+            middle = (first[open_] + last[open_]) // 2
+            left = self._low(middle) > low[open_]
+            last[open_[left]] = middle[left]
+            first[open_[~left]] = middle[~left]
+            open_ = open_[first[open_] < last[open_] - 1]
         return first
 
     def _low(self, places: np.ndarray) -> np.ndarray:
-        value = np.zeros(len(places), np.int64)
-        for bit in range(self.low_bits):
-            at = places * self.low_bits + bit
-            value |= (self.low[at >> 3] >> (7 - (at & 7)) & 1).astype(np.int64) << bit
-        return value
+        at = places * self.low_bits
+        eights = np.ndarray((len(self.low) - 7,), "<i8", self.low.data, strides=(1,))
+        return eights[at >> 3] >> (at & 7) & (1 << self.low_bits) - 1
 
 
 def _mapped(values: np.ndarray, file) -> np.ndarray:
@@ -208,7 +211,8 @@ def _score_block(block: dict, shards: int, n_all: int, n_different: int) -> pa.R
     with tempfile.TemporaryFile() as file:
         level = EliasFano(successors[order], n_words * n_words, file)
         codes = _mapped(np.minimum(np.rint(-np.log10(smoothed[order]) / QUANTUM), 65535).astype(np.uint16), file)
-        logs = -codes[level.search(before * n_words + word)].astype(np.float64) * QUANTUM
+        found = level.search(successors)                      # every pair once, then every token
+        logs = codes[found][pair] * -QUANTUM
     starts = np.cumsum(counts) - counts
     return pa.RecordBatch.from_arrays(
         [block["doc_ids"].values, block["held_out"].values, pa.array(counts, pa.int64()),
