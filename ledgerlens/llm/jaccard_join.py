@@ -181,7 +181,8 @@ def join_similar(docs: DataFrame) -> DataFrame:
     members = staged(together.join(reps.select(F.col("rep").alias("node"), "copies"), "node")
                      .select(F.col("node").alias("rep"), F.col("root").alias("label"), "copies"), "similar_groups")
     sizes = members.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(members.join(sizes, "label"), "rep")
+    # Both sides grow with the corpus; sorting them keeps one plan at every size.
+    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(members.join(sizes, "label").hint("merge"), "rep")
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     bundles = members.count() // BUNDLE_TEXTS + 1
     bundle = F.when(F.col("blocks") > 1, F.xxhash64("label", "i", "j")).otherwise(
