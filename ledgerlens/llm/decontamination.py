@@ -41,14 +41,15 @@ def _folded(words: Column) -> Column:
 
 
 def item_windows(items: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
-    """item_id, at and words of every window; an item shorter than ``k`` words is one window.
+    """Per item text: item (a key), item_id, its words, and ``at`` and ``words`` of every window.
 
-    Items without an id or without words have none."""
-    words = (items.filter("item_id is not null").select("item_id", F.filter(_folded(_words(F.col("text"))), lambda w: w != "").alias("w"))
-             .filter("size(w) > 0").distinct())
-    starts = F.sequence(F.lit(0), F.greatest(F.size("w") - k, F.lit(0)))
-    return (words.select("item_id", "w", F.explode(starts).alias("at"))
-            .select("item_id", "at", F.slice("w", F.col("at") + 1, F.lit(k)).alias("words")))
+    An item shorter than ``k`` words is one window.  Items without an id or without words have none."""
+    whole = (items.filter("item_id is not null")
+             .select("item_id", F.filter(_folded(_words(F.col("text"))), lambda w: w != "").alias("item_words"))
+             .filter("size(item_words) > 0").distinct().withColumn("item", F.xxhash64("item_id", "item_words")))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("item_words") - k, F.lit(0)))
+    return (whole.withColumn("at", F.explode(starts))
+            .withColumn("words", F.slice("item_words", F.col("at") + 1, F.lit(k))))
 
 
 def positional_index(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -60,33 +61,44 @@ def positional_index(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def rare_terms(index: DataFrame, windows: DataFrame) -> DataFrame:
-    """The rarest words of each window: item_id, at, place in the window, term and how many of them there are.
+    """The rarest words of each window: item, at, place in the item and term.
 
     A window with a word that the corpus lacks cannot occur and has no rows."""
-    terms = windows.select("item_id", "at", F.posexplode("words").alias("place", "term")).withColumn("term", F.lower("term"))
+    terms = (windows.select("item", "at", F.posexplode("words").alias("place", "term"))
+             .withColumns({"term": F.lower("term"), "place": F.col("place") + F.col("at")}))
     counts = index.groupBy("term").count()
-    window = Window.partitionBy("item_id", "at")
+    window = Window.partitionBy("item", "at")
     return (terms.join(counts, "term", "left")
             .withColumn("known", F.count("count").over(window) == F.count(F.lit(1)).over(window)).filter("known")
             .withColumn("rank", F.row_number().over(window.orderBy("count", "place")))
-            .filter(F.col("rank") <= RARE_WORDS)
-            .select("item_id", "at", "place", "term", F.max("rank").over(window).alias("wanted")))
+            .filter(F.col("rank") <= RARE_WORDS).select("item", "at", "place", "term"))
 
 
 def candidates(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Phrase candidates (doc_id, item_id, at, start) and proximity matches (doc_id, item_id)."""
+    """Phrase candidates (doc_id, item, start, ats), where ``start`` is that of the whole item, and proximity matches (doc_id, item)."""
     index = staged(positional_index(docs, windows), "benchmark_postings")
     rare = staged(rare_terms(index, windows), "benchmark_rare_terms")
-    shifted = (index.join(rare, "term")
-               .select("doc_id", "item_id", "at", "place", "wanted", (F.col("pos") - F.col("place")).alias("start")))
-    together = F.count_distinct("place") == F.max("wanted")
-    phrases = (shifted.groupBy("doc_id", "item_id", "at", "start").agg(together.alias("all")).filter("all").drop("all"))
+    needs = (rare.groupBy("item", "at").agg(F.collect_set("place").alias("places"))
+             .groupBy("item").agg(F.collect_list(F.struct("at", "places")).alias("windows"),
+                                  F.min(F.size("places")).alias("least")))
+    # Windows of an item share their rare words, so each occurrence is shifted once per item.
+    shifted = (index.join(rare.select("item", "place", "term").distinct(), "term")
+               .groupBy("doc_id", "item")
+               .agg(F.collect_list(F.struct((F.col("pos") - F.col("place")).alias("start"), "place")).alias("hits"))
+               .join(needs, "item").filter(F.size(F.array_distinct("hits.place")) >= F.col("least")))
+    shifted = staged(shifted.select("doc_id", "item", "windows", F.inline("hits")), "benchmark_alignments")
+    complete = F.transform(F.filter("windows", lambda w: F.size(F.array_except(w["places"], F.col("seen"))) == 0), lambda w: w["at"])
+
+    def intersected(*by: str) -> DataFrame:
+        return (shifted.groupBy("doc_id", "item", *by).agg(F.first("windows").alias("windows"), F.collect_set("place").alias("seen"))
+                .withColumn("ats", complete).filter("size(ats) > 0").drop("windows", "seen"))
+
+    phrases = intersected("start")
     # Every span of NEAR_WORDS lies whole in one of two overlapping rows of blocks.
     block = F.explode(F.array(F.floor(F.col("start") / (2 * NEAR_WORDS)) * 2,
                               F.floor((F.col("start") + NEAR_WORDS) / (2 * NEAR_WORDS)) * 2 + 1))
-    near = (shifted.withColumn("block", block).groupBy("doc_id", "item_id", "at", "block").agg(together.alias("all"))
-            .filter("all").select("doc_id", "item_id").distinct())
-    return phrases, near
+    shifted = shifted.withColumn("block", block)
+    return phrases, intersected("block").select("doc_id", "item").distinct()
 
 
 def find_items(docs: DataFrame, items: DataFrame, into: str = "found") -> DataFrame:
@@ -94,10 +106,14 @@ def find_items(docs: DataFrame, items: DataFrame, into: str = "found") -> DataFr
 
     A null text has no words.  A row is judged by its own text, so repeated ids do no harm."""
     windows = staged(item_windows(items), "benchmark_windows")
+    texts = windows.select("item", "item_id", "item_words").distinct()
     phrases, near = candidates(docs, windows)
-    spots = (phrases.join(windows, ["item_id", "at"])
-             .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "start", "words")).alias("spots")))
-    close = near.groupBy("doc_id").agg(F.collect_set(F.col("item_id").cast("string")).alias("near"))
+    spots = (phrases.join(texts, "item").select("doc_id", "item_id", "item_words", "start", F.explode("ats").alias("at"))
+             .select("doc_id", F.struct("item_id", (F.col("start") + F.col("at")).alias("start"), F.slice(
+                 "item_words", F.col("at") + 1, F.lit(WINDOW_WORDS)).alias("words")).alias("spot"))
+             .groupBy("doc_id").agg(F.collect_list("spot").alias("spots")))
+    close = (near.join(texts, "item").groupBy("doc_id")
+             .agg(F.collect_set(F.col("item_id").cast("string")).alias("near")))
     leads = staged(close.join(spots, "doc_id", "left").select(F.struct("*").alias("__lead")), "benchmark_candidates")
     words = F.when(F.col("__lead.spots").isNotNull(), _folded(_words(docs["text"])))
     joined = docs.join(leads, docs["doc_id"] == F.col("__lead.doc_id"), "left").withColumn("__words", words)
