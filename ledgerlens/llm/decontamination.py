@@ -85,13 +85,15 @@ def candidates(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFram
     shifted = (index.join(rare.select("item", "place", "term").distinct(), "term")
                .groupBy("doc_id", "item")
                .agg(F.collect_list(F.struct((F.col("pos") - F.col("place")).alias("start"), "place")).alias("hits"))
-               .join(needs, "item").filter(F.size(F.array_distinct("hits.place")) >= F.col("least")))
-    shifted = staged(shifted.select("doc_id", "item", "windows", F.inline("hits")), "benchmark_alignments")
+               .join(needs.select("item", "least"), "item")
+               .filter(F.size(F.array_distinct("hits.place")) >= F.col("least")))
+    shifted = staged(shifted.select("doc_id", "item", F.inline("hits")), "benchmark_alignments")
     complete = F.transform(F.filter("windows", lambda w: F.size(F.array_except(w["places"], F.col("seen"))) == 0), lambda w: w["at"])
 
     def intersected(*by: str) -> DataFrame:
-        return (shifted.groupBy("doc_id", "item", *by).agg(F.first("windows").alias("windows"), F.collect_set("place").alias("seen"))
-                .withColumn("ats", complete).filter("size(ats) > 0").drop("windows", "seen"))
+        return (shifted.groupBy("doc_id", "item", *by).agg(F.collect_set("place").alias("seen"))
+                .join(needs, "item").filter(F.size("seen") >= F.col("least"))
+                .withColumn("ats", complete).filter("size(ats) > 0").drop("windows", "least", "seen"))
 
     phrases = intersected("start")
     # Every span of NEAR_WORDS lies whole in one of two overlapping rows of blocks.
