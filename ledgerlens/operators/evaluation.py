@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerlens.operators.ordering import with_prefix_totals
 
 
-def evaluate(scored: DataFrame, p_col: str = "p", label_col: str = "label", pred_col: str = "prediction") -> DataFrame:
+def evaluate(scored: DataFrame, p_col: str = "p", label_col: str = "label", pred_col: str = "prediction",
+             z_col: str = "z") -> DataFrame:
     """One row: customers, positives, AUC (ties count one half), log-loss, accuracy.
 
     AUC is computed from the distinct probabilities: each distinct value's
     positives are credited with the negatives ranked below it plus half of the
     negatives tied with it.  The running count of negatives is a distributed
-    prefix sum, so no step sorts all customers in one task."""
+    prefix sum, so no step sorts all customers in one task.  The log-loss comes
+    from the linear score, because a probability may round to 0 or 1."""
     y = F.col(label_col)
-    p = F.col(p_col)
+    z = F.col(z_col)
     per_value = scored.groupBy(p_col).agg(
         F.sum(y).cast("bigint").alias("pos"), F.sum(F.lit(1) - y).cast("bigint").alias("neg"))
     ranked = with_prefix_totals(per_value, [p_col], ["neg"])
@@ -21,7 +23,7 @@ def evaluate(scored: DataFrame, p_col: str = "p", label_col: str = "label", pred
     metrics = scored.agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum(y).cast("bigint").alias("positives"),
-        F.avg(-(y * F.log(p) + (F.lit(1) - y) * F.log(F.lit(1.0) - p))).alias("log_loss"),
+        F.avg(F.greatest(z, F.lit(0.0)) - y * z + F.log1p(F.exp(-F.abs(z)))).alias("log_loss"),
         F.avg((F.col(pred_col) == y).cast("double")).alias("accuracy"))
     neg = F.col("customers") - F.col("positives")
     return metrics.select(

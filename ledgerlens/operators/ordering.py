@@ -44,11 +44,7 @@ def with_prefix_totals(df: DataFrame, order_cols, sum_cols, n_buckets: int = DEF
                                         for c in sum_cols])
 
 
-SMALL_HISTOGRAM = 1_000_000
-
-
-def exact_quantiles(values: DataFrame, col: str, probabilities, n_buckets: int = 32,
-                    small_histogram: int = SMALL_HISTOGRAM) -> DataFrame:
+def exact_quantiles(values: DataFrame, col: str, probabilities, n_buckets: int = 32) -> DataFrame:
     """One row with an array of exact quantiles of ``col`` (nulls skipped).
 
     The p-quantile of n sorted values v0..v(n-1) sits at position p(n-1) and
@@ -57,15 +53,9 @@ def exact_quantiles(values: DataFrame, col: str, probabilities, n_buckets: int =
     running counts over the distinct values come from ``with_prefix_totals``;
     each order statistic is then the value whose count range covers its rank.
     No step holds all distinct values in one task; ``n_buckets`` sets how many
-    tasks share the running counts over the distinct values.
-
-    When the histogram is measured to have at most ``small_histogram`` rows, a
-    weighted ``percentile`` over it is exact and cheaper: its final merge holds
-    at most that many (value, count) entries."""
+    tasks share the running counts over the distinct values."""
     hist = (values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
             .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    if hist.count() <= small_histogram:
-        return hist.agg(F.percentile("v", [float(p) for p in probabilities], F.col("c")).alias("q"))
     n = hist.agg(F.sum("c").alias("n")).scalar()
     ranked = with_prefix_totals(hist, ["v"], ["c"], n_buckets=n_buckets)
 

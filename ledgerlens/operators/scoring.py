@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.schemas import FLAG_INPUTS, MODEL_INPUTS, MODEL_TERMS, NUMERIC_INPUTS
 
-MAX_MODEL_ROWS = 1000
-
 
 class ModelError(RuntimeError):
     """No complete, unambiguous active model exists."""
@@ -21,21 +19,17 @@ class ModelError(RuntimeError):
 def active_model_rows(coefficients: DataFrame) -> DataFrame:
     """Rows of the single active version; raises ``ModelError`` when there is none.
 
-    The check runs before any scoring job starts.  A model is a handful of
-    rows, so the active rows are read once (at most ``MAX_MODEL_ROWS``)."""
+    The check runs before any scoring job starts and reads one row of term
+    counts per active version, however many rows are active."""
     active = coefficients.filter(F.col("status") == "active").select("model_version", "term", "weight")
-    rows = active.limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ModelError(f"more than {MAX_MODEL_ROWS} active coefficient rows")
-    versions = sorted({r["model_version"] for r in rows})
+    rows = active.groupBy("model_version").agg(
+        *[F.count_if(F.col("term") == t).alias(t) for t in MODEL_TERMS]).collect()
+    versions = sorted(r["model_version"] for r in rows)
     if len(versions) != 1:
         raise ModelError(f"expected exactly one active model version, found {len(versions)}"
                          + (f": {versions}" if versions else ""))
-    counts = {}
-    for r in rows:
-        counts[r["term"]] = counts.get(r["term"], 0) + 1
-    missing = [t for t in MODEL_TERMS if counts.get(t, 0) == 0]
-    repeated = [t for t in MODEL_TERMS if counts.get(t, 0) > 1]
+    missing = [t for t in MODEL_TERMS if rows[0][t] == 0]
+    repeated = [t for t in MODEL_TERMS if rows[0][t] > 1]
     if missing or repeated:
         raise ModelError(f"active model {versions[0]} is incomplete: missing terms {missing}, "
                          f"repeated terms {repeated}")
@@ -133,13 +127,9 @@ def _flag_field(name: str):
 
 
 def spread_for_parsing(requests: DataFrame) -> DataFrame:
-    """Requests spread over the cluster's cores when they arrive in fewer input
-    splits than cores; parsing JSON is CPU-bound, the shuffle of request rows
-    is cheap next to it.  Inputs already split finer are left as they are."""
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    if requests.rdd.getNumPartitions() < cores:
-        return requests.repartition(cores)
-    return requests
+    """Requests dealt evenly over the cluster; parsing JSON is CPU-bound, the
+    shuffle of request rows is cheap next to it."""
+    return requests.repartition("request_id")
 
 
 def validate_requests(requests: DataFrame, keep=()) -> DataFrame:
@@ -156,7 +146,12 @@ def validate_requests(requests: DataFrame, keep=()) -> DataFrame:
     text once, then decide.  Each step stays small enough for generated code."""
     keep = list(keep)
     fields = ("customer_id",) + MODEL_INPUTS
-    parsed = requests.select("request_id", "variant", *keep, F.try_parse_json("body").alias("_v"))
+    # The parser stops after the first value; a 0 behind the body shows that the body ended there.
+    listed = requests.select("request_id", "variant", *keep,
+                             F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))).alias("_l"))
+    alone = (F.try_variant_get("_l", "$[1]", "string") == "0") & F.try_variant_get("_l", "$[2]", "variant").isNull()
+    parsed = listed.select("request_id", "variant", *keep,
+                           F.when(alone, F.try_variant_get("_l", "$[0]", "variant")).alias("_v"))
     pulled = parsed.select(
         "request_id", "variant", *keep,
         F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_obj"),

@@ -94,13 +94,12 @@ def run_customer_scoring(spark: SparkSession, txns: DataFrame, coefficients: Dat
 
 
 def unrounded_customer_scores(txns: DataFrame, weights: dict) -> DataFrame:
-    """Accepted customers with their inputs, unrounded probability and class (z > 0)."""
+    """Accepted customers with their inputs, linear score z, unrounded probability and class (z > 0)."""
     inputs = features.model_inputs(txns).filter(F.col("avg_amount").isNotNull())
     z = scoring.linear_score(weights)
-    return (inputs.withColumn("_z", z)
-            .withColumn("p", scoring.probability(F.col("_z")))
-            .withColumn("prediction", (F.col("_z") > 0).cast("int"))
-            .drop("_z"))
+    return (inputs.withColumn("z", z)
+            .withColumn("p", scoring.probability(F.col("z")))
+            .withColumn("prediction", (F.col("z") > 0).cast("int")))
 
 
 def score_monitoring(requests: DataFrame, weights: dict) -> DataFrame:
@@ -179,7 +178,7 @@ FROM (SELECT avg(CAST({n} AS DOUBLE)) AS m, stddev_samp(CAST({n} AS DOUBLE)) AS
     for n in MODEL_INPUTS)
 
 SQL_LABELLED_SCORES = f"""
-SELECT i.customer_id, 1.0 / (1.0 + exp(-({scoring.SQL_LINEAR_SCORE}))) AS p,
+SELECT i.customer_id, {scoring.SQL_LINEAR_SCORE} AS z, 1.0 / (1.0 + exp(-({scoring.SQL_LINEAR_SCORE}))) AS p,
        CAST(({scoring.SQL_LINEAR_SCORE}) > 0 AS INTEGER) AS prediction, l.defaulted_within_90d AS label
 FROM ({SQL_CUSTOMER_INPUTS}) i
 JOIN (SELECT customer_id, defaulted_within_90d FROM loan_outcomes WHERE customer_id IS NOT NULL
@@ -196,7 +195,7 @@ WITH s AS ({SQL_LABELLED_SCORES}),
 SELECT count(*) AS customers, CAST(sum(label) AS BIGINT) AS positives,
        CASE WHEN sum(label) > 0 AND count(*) > sum(label)
             THEN (SELECT num FROM a) / (CAST(sum(label) AS DOUBLE) * CAST(count(*) - sum(label) AS DOUBLE)) END AS auc,
-       avg(-(label * ln(p) + (1 - label) * ln(1 - p))) AS log_loss,
+       avg(greatest(z, 0) - label * z + ln(1 + exp(-abs(z)))) AS log_loss,
        avg(CAST(prediction = label AS DOUBLE)) AS accuracy
 FROM s
 """

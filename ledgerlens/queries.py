@@ -272,10 +272,13 @@ def score_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_default_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the classifier, writes it as a staged model version and returns its terms."""
-    examples = _labelled_scores(spark, data_dir, "train_default_classifier")
-    terms = training.fit_logistic(examples)
-    coefficients = training.coefficients_frame(spark, terms)
+    txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
     folder = job_folder(spark, "train_default_classifier")
+    first = labels.first_label(outs).filter(F.col(schemas.LABEL).isNotNull())
+    inputs = features.model_inputs(txns).filter(F.col("avg_amount").isNotNull())
+    sinks.write_parquet(inputs.join(first, "customer_id").withColumnRenamed(schemas.LABEL, "label"), f"{folder}/examples")
+    terms = training.fit_logistic(spark.read.parquet(f"{folder}/examples"))
+    coefficients = training.coefficients_frame(spark, terms)
     version = "trained_" + folder.rsplit("/", 1)[-1][:12]
     sinks.write_parquet(training.as_model_version(coefficients, version), f"{folder}/model_coefficients")
     return spark.read.parquet(f"{folder}/model_coefficients").select("term", "weight")

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 # Tokens that mean a missing value in the uploads.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and the field after it; the possessive runs keep long fields off the regex stack.
+FIELD_PATTERN = r',((?:"[^"]*+(?:""[^"]*+)*+"|[^,"]++|")*+)'
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -24,13 +25,13 @@ OUTCOME_FIELDS = ("customer_id", "defaulted_within_90d")
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """The line without a final carriage return, and without a leading BOM on line 1."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, "\r\\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^﻿", "")).otherwise(no_cr)
 
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line as an array of raw (still quoted) strings."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -123,7 +124,7 @@ WITH l AS (
          CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', '')
               ELSE regexp_replace(line, '\\r$', '') END AS t
   FROM landing_csv_lines WHERE starts_with(file_name, '{prefix}')),
-d AS (SELECT *, regexp_extract_all(t, '{FIELD_PATTERN}', 1) AS f FROM l WHERE line_no > 1 AND t <> ''),
+d AS (SELECT *, regexp_extract_all(',' || t, ',((?:"(?:[^"]|"")*"|[^,"]|")*)', 1) AS f FROM l WHERE line_no > 1 AND t <> ''),
 g AS (SELECT file_name, line_no,
              list_transform(f, lambda x: CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS u
       FROM d WHERE len(f) = {n}),

@@ -56,3 +56,13 @@ def test_outcome_lines(spark):
 def test_other_files_are_ignored(spark):
     typed, _, _ = csv_lines.outcomes_from_lines(_lines(spark, LINES))
     assert typed.count() == 0
+
+
+def test_fields_split_at_commas_outside_quotes(spark):
+    from pyspark.sql import functions as F
+    from ledgerlens.sources import csv_lines
+
+    long = '"' + "x" * 100_000 + '"'
+    lines = {",a": ["", "a"], 'a "q,r" b,c': ['a "q,r" b', "c"], f"{long},e": [long, "e"], ",": ["", ""], '"a""b",': ['"a""b"', ""]}
+    rows = spark.createDataFrame([(k,) for k in lines], "l string").select("l", csv_lines.split_fields(F.col("l")).alias("f"))
+    assert {r.l: r.f for r in rows.collect()} == lines

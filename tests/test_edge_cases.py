@@ -156,7 +156,7 @@ def test_auc_matches_pair_counting(spark):
     pos = [p for _, p, y, _ in rows if y == 1]
     neg = [p for _, p, y, _ in rows if y == 0]
     pairs = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a, b in itertools.product(pos, neg))
-    got = evaluation.evaluate(df.withColumn("p", F.greatest(F.col("p"), F.lit(0.01)))).first()
+    got = evaluation.evaluate(df.withColumn("z", F.lit(0.0))).first()
     pos2 = [max(p, 0.01) for _, p, y, _ in rows if y == 1]
     neg2 = [max(p, 0.01) for _, p, y, _ in rows if y == 0]
     pairs = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a, b in itertools.product(pos2, neg2))
@@ -233,7 +233,7 @@ def test_drop_copies_keeps_one_row_per_file_line(spark):
     assert kept.filter(F.col("transaction_id") == "T006").count() == 1
 
 
-def test_exact_quantiles_both_paths_match_percentile(spark):
+def test_exact_quantiles_match_percentile(spark):
     from ledgerlens.operators.ordering import exact_quantiles
 
     rnd = random.Random(5)
@@ -242,6 +242,23 @@ def test_exact_quantiles_both_paths_match_percentile(spark):
                 for _ in range(n)]
         df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "a double")
         want = df.agg(F.percentile("a", [0.25, 0.5, 0.75])).first()[0]
-        for limit in (0, 10 ** 6):
-            got = exact_quantiles(df, "a", [0.25, 0.5, 0.75], n_buckets=4, small_histogram=limit).first()[0]
-            assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(got, want)), (n, limit)
+        got = exact_quantiles(df, "a", [0.25, 0.5, 0.75], n_buckets=4).first()[0]
+        assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(got, want)), n
+
+
+def test_text_after_a_request_body_is_rejected(spark):
+    from ledgerlens.operators import scoring
+
+    body = '{"txn_count":1,"total_debit":1,"total_credit":1,"avg_amount":1}'
+    bodies = [body, f" {body} ", f"{body} garbage", body + body, f"{body},0", f"{body}] x"]
+    rows = spark.createDataFrame([(i, "plain", b) for i, b in enumerate(bodies)], "request_id long, variant string, body string")
+    got = {r.request_id: r.reason for r in scoring.validate_requests(rows).collect()}
+    assert got == {0: None, 1: None, 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "bad_json"}
+
+
+def test_log_loss_counts_customers_with_certain_predictions(spark):
+    from ledgerlens.operators import evaluation
+
+    rows = [(1.0, 1, 1, 800.0), (0.0, 1, 0, -800.0), (1.0, 0, 1, 800.0), (0.0, 0, 0, -800.0)]
+    df = spark.createDataFrame(rows, "p double, label int, prediction int, z double")
+    assert evaluation.evaluate(df).first().log_loss == 400.0
