@@ -1,15 +1,12 @@
 """Amount handling.
 
-Amounts are signed doubles with two decimals: credits are positive, debits
-negative.  NaN is treated as missing everywhere.  Sums are taken over whole
-cents held as 64-bit integers, so a total is exact and does not depend on how
-the rows were partitioned or in which order partial sums were merged.
+Amounts are signed doubles: credits are positive, debits negative.  NaN is
+treated as missing everywhere.  Every other amount counts in every total and
+mean, whatever its size and number of decimals.
 """
 
 from pyspark.sql import Column, functions as F
 
-CENTS_PER_UNIT = 100
-
 
 def clean_amount(col="amount") -> Column:
     """The amount with NaN turned into null."""
@@ -17,25 +14,13 @@ def clean_amount(col="amount") -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def to_cents(col="amount") -> Column:
-    """The amount as a whole number of cents (null for null, NaN or infinite)."""
-    c = clean_amount(col)
-    return F.when(F.abs(c) < F.lit(9.0e15), F.rint(c * CENTS_PER_UNIT).cast("bigint"))
-
-
-def cents_to_amount(col) -> Column:
-    """A cent total back as a double amount."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("double") / F.lit(float(CENTS_PER_UNIT))
-
-
-def signed_totals(cents: Column):
-    """Sums of negative and of positive cents, 0 when there are none."""
-    debit = F.coalesce(F.sum(F.when(cents < 0, cents)), F.lit(0).cast("bigint"))
-    credit = F.coalesce(F.sum(F.when(cents > 0, cents)), F.lit(0).cast("bigint"))
+def signed_totals(amount: Column):
+    """Sums of negative and of positive amounts, 0 when there are none."""
+    debit = F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0.0))
+    credit = F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0.0))
     return debit, credit
 
 
-def mean_from_cents(total_cents: Column, count: Column) -> Column:
-    """Mean amount from an exact cent total and a count; null when the count is 0."""
-    return F.when(count > 0, cents_to_amount(total_cents) / count.cast("double"))
+def mean_amount(total: Column, count: Column) -> Column:
+    """Mean from a total and a count; null when the count is 0."""
+    return F.when(count > 0, total / count.cast("double"))

@@ -13,22 +13,16 @@ KEY = "customer_id"
 HOUR_MICROS = 3600 * 1_000_000
 
 
-def _signed_sums():
-    cents = amounts.to_cents("amount")
-    debit, credit = amounts.signed_totals(cents)
-    return cents, debit, credit
-
-
 def monthly_spend(txns: DataFrame) -> DataFrame:
     """Rows, debit and credit totals and null amounts per customer and calendar month."""
-    _, debit, credit = _signed_sums()
+    debit, credit = amounts.signed_totals(amounts.clean_amount("amount"))
     month = F.trunc(F.to_date("txn_timestamp"), "month")
     agg = txns.filter(F.col(KEY).isNotNull()).groupBy(KEY, month.alias("month")).agg(
         F.count(F.lit(1)).alias("txn_rows"),
         debit.alias("_d"), credit.alias("_c"),
         F.count_if(amounts.clean_amount("amount").isNull()).alias("null_amounts"))
-    return agg.select(KEY, "month", "txn_rows", amounts.cents_to_amount("_d").alias("total_debit"),
-                      amounts.cents_to_amount("_c").alias("total_credit"), "null_amounts")
+    return agg.select(KEY, "month", "txn_rows", F.col("_d").alias("total_debit"),
+                      F.col("_c").alias("total_credit"), "null_amounts")
 
 
 def rolling_30d(txns: DataFrame, days: int = 30) -> DataFrame:
@@ -36,10 +30,11 @@ def rolling_30d(txns: DataFrame, days: int = 30) -> DataFrame:
 
     The window of a day holds the customer's rows dated from day - (days - 1)
     to the day itself."""
-    cents, debit, credit = _signed_sums()
+    amount = amounts.clean_amount("amount")
+    debit, credit = amounts.signed_totals(amount)
     daily = txns.filter(F.col(KEY).isNotNull()).groupBy(KEY, F.to_date("txn_timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("_rows"), F.count(amounts.clean_amount("amount")).alias("_n"),
-        F.sum(cents).alias("_sum"), debit.alias("_d"), credit.alias("_c"))
+        F.count(F.lit(1)).alias("_rows"), F.count(amount).alias("_n"),
+        F.sum(amount).alias("_sum"), debit.alias("_d"), credit.alias("_c"))
     w = Window.partitionBy(KEY).orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
     rolled = daily.select(
         KEY, "day",
@@ -50,9 +45,9 @@ def rolling_30d(txns: DataFrame, days: int = 30) -> DataFrame:
         F.sum("_c").over(w).alias("_c30"))
     return rolled.select(
         KEY, "day", F.col("txn_rows_30d").cast("bigint").alias("txn_rows_30d"),
-        amounts.cents_to_amount("_d30").alias("total_debit_30d"),
-        amounts.cents_to_amount("_c30").alias("total_credit_30d"),
-        amounts.mean_from_cents(F.col("_sum30"), F.col("_n30")).alias("avg_amount_30d"))
+        F.col("_d30").alias("total_debit_30d"),
+        F.col("_c30").alias("total_credit_30d"),
+        amounts.mean_amount(F.col("_sum30"), F.col("_n30")).alias("avg_amount_30d"))
 
 
 def delay_micros(later: str, earlier: str):

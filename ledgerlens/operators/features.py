@@ -20,36 +20,34 @@ def _keyed(txns: DataFrame) -> DataFrame:
 
 def prepared(txns: DataFrame) -> DataFrame:
     """Transactions with a non-null key and the per-row values the aggregates use,
-    computed once per row: the amount without NaN, its cents, and the
-    letters-only description."""
+    computed once per row: the amount without NaN and the letters-only
+    description."""
     return _keyed(txns).select(
         KEY, "transaction_id",
         amounts.clean_amount("amount").alias("_amount"),
-        amounts.to_cents("amount").alias("_cents"),
         text.letters_and_space_only("description").alias("_deleted"))
 
 
 def numeric_feature_aggs():
     """Aggregate expressions of the numeric features over ``prepared`` rows."""
-    cents = F.col("_cents")
-    debit, credit = amounts.signed_totals(cents)
+    debit, credit = amounts.signed_totals(F.col("_amount"))
     return [
         F.count("transaction_id").alias("num_transactions"),
         F.count("_amount").alias("_n_amounts"),
-        F.sum(cents).alias("_sum_cents"),
-        debit.alias("_debit_cents"),
-        credit.alias("_credit_cents"),
+        F.sum("_amount").alias("_sum"),
+        debit.alias("_debit"),
+        credit.alias("_credit"),
         F.stddev_samp("_amount").alias("_std"),
     ]
 
 
 def numeric_feature_columns():
     """Final projection of the seven numeric features from ``numeric_feature_aggs``."""
-    total_debit = amounts.cents_to_amount("_debit_cents")
-    total_credit = amounts.cents_to_amount("_credit_cents")
+    total_debit = F.col("_debit")
+    total_credit = F.col("_credit")
     return [
         F.col("num_transactions"),
-        amounts.mean_from_cents(F.col("_sum_cents"), F.col("_n_amounts")).alias("avg_transaction_amount"),
+        amounts.mean_amount(F.col("_sum"), F.col("_n_amounts")).alias("avg_transaction_amount"),
         total_debit.alias("total_debit"),
         total_credit.alias("total_credit"),
         (total_credit + total_debit).alias("balance_change"),
@@ -115,24 +113,23 @@ def baseline_features(txns: DataFrame, with_text: bool = True) -> DataFrame:
     where only the model inputs are needed."""
     keyed = _keyed(txns).select(
         KEY, "transaction_id", "source_file", "line_no",
-        amounts.clean_amount("amount").alias("_amount"), amounts.to_cents("amount").alias("_cents"),
+        amounts.clean_amount("amount").alias("_amount"),
         text.clean_text_space("description").alias("_spaced"))
-    cents = F.col("_cents")
-    debit, credit = amounts.signed_totals(cents)
+    debit, credit = amounts.signed_totals(F.col("_amount"))
     flag_names = list(text.BASELINE_KEYWORDS)
     partial = [
         F.count("transaction_id").alias("_n_ids"),
         F.count("_amount").alias("_n_amounts"),
-        F.sum(cents).alias("_sum_cents"),
-        debit.alias("_debit_cents"),
-        credit.alias("_credit_cents"),
+        F.sum("_amount").alias("_sum"),
+        debit.alias("_debit"),
+        credit.alias("_credit"),
         *baseline_flag_aggs(F.col("_spaced")),
     ]
 
     def merge(*extra):
         return [F.sum("_n_ids").alias("_n_ids"), F.sum("_n_amounts").alias("_n_amounts"),
-                F.sum("_sum_cents").alias("_sum_cents"), F.sum("_debit_cents").alias("_debit_cents"),
-                F.sum("_credit_cents").alias("_credit_cents"), *[F.max(f).alias(f) for f in flag_names], *extra]
+                F.sum("_sum").alias("_sum"), F.sum("_debit").alias("_debit"),
+                F.sum("_credit").alias("_credit"), *[F.max(f).alias(f) for f in flag_names], *extra]
 
     if with_text:
         blocks = (keyed.withColumn("_block", F.floor(F.col("line_no") / LINE_BLOCK))
@@ -144,9 +141,9 @@ def baseline_features(txns: DataFrame, with_text: bool = True) -> DataFrame:
     cols = [
         F.col(KEY),
         F.col("_n_ids").cast("bigint").alias("txn_count"),
-        amounts.cents_to_amount("_debit_cents").alias("total_debit"),
-        amounts.cents_to_amount("_credit_cents").alias("total_credit"),
-        amounts.mean_from_cents(F.col("_sum_cents"), F.col("_n_amounts")).alias("avg_amount"),
+        F.col("_debit").alias("total_debit"),
+        F.col("_credit").alias("total_credit"),
+        amounts.mean_amount(F.col("_sum"), F.col("_n_amounts")).alias("avg_amount"),
     ]
     if with_text:
         cols.append(F.col("all_desc"))

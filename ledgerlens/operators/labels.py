@@ -79,6 +79,21 @@ def label_coverage(txns: DataFrame, outcomes: DataFrame) -> DataFrame:
           for c in ("both", "transactions_only", "outcomes_only")])).alias("r")).select("r.*")
 
 
+def label_window_check(txns: DataFrame, outcomes: DataFrame, window_days: int = 90) -> DataFrame:
+    """Days from each labelled customer's last known transaction to the recording of the outcome.
+
+    Only transactions received before the recording were known then.  The join
+    sorts both sides, so a customer with many transactions is split at run time,
+    and the latest time is taken per task before the rows meet."""
+    first = first_outcome(outcomes).filter(F.col(LABEL).isNotNull()).select(KEY, "recorded_at")
+    known = (txns.select(KEY, "txn_timestamp", "received_at").join(first.hint("merge"), KEY)
+             .filter(F.col("received_at") < F.col("recorded_at"))
+             .groupBy(KEY).agg(F.max("txn_timestamp").alias("last_txn_at")))
+    days = F.expr("timestampdiff(MICROSECOND, last_txn_at, recorded_at)") / F.lit(86400e6)
+    return first.join(known, KEY, "left").select(
+        KEY, "recorded_at", "last_txn_at", days.alias("gap_days"), (days >= window_days).alias("full_window"))
+
+
 # DuckDB statements of the results above, over views ``bank_txns`` and ``loan_outcomes``.
 LABEL_DEDUPE_FIRST_SQL = """
 SELECT customer_id, defaulted_within_90d, recorded_at, source_file, line_no
@@ -115,3 +130,12 @@ SELECT 'both' AS category, count(*) FILTER (WHERE tc IS NOT NULL AND oc IS NOT N
 UNION ALL SELECT 'transactions_only', count(*) FILTER (WHERE tc IS NOT NULL AND oc IS NULL) FROM j
 UNION ALL SELECT 'outcomes_only', count(*) FILTER (WHERE tc IS NULL AND oc IS NOT NULL) FROM j
 """
+
+LABEL_WINDOW_CHECK_SQL = """
+WITH l AS (SELECT customer_id, recorded_at FROM (""" + LABEL_DEDUPE_FIRST_SQL + """) WHERE defaulted_within_90d IS NOT NULL),
+     t AS (SELECT l.customer_id, max(txn_timestamp) AS last_txn_at
+           FROM l JOIN bank_txns b ON b.customer_id = l.customer_id AND b.received_at < l.recorded_at GROUP BY 1)
+SELECT l.customer_id, recorded_at, last_txn_at, date_diff('microsecond', last_txn_at, recorded_at) / 86400e6 AS gap_days,
+       last_txn_at + INTERVAL 90 DAY <= recorded_at AS full_window
+FROM l LEFT JOIN t ON t.customer_id = l.customer_id
+"""

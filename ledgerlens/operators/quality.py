@@ -137,10 +137,9 @@ def amount_describe(txns: DataFrame) -> DataFrame:
     Quartiles come from a distributed histogram of the amounts with running
     counts, so no task holds every distinct amount."""
     a = amounts.clean_amount(AMOUNT)
-    cents = amounts.to_cents(AMOUNT)
     agg = txns.agg(
         F.count(a).alias("count"),
-        F.sum(cents).alias("_sum_cents"),
+        F.sum(a).alias("_sum"),
         F.stddev_samp(a).alias("std"),
         F.min(a).alias("min"),
         _amount_quartiles(txns).alias("_q"),
@@ -148,7 +147,7 @@ def amount_describe(txns: DataFrame) -> DataFrame:
     )
     return agg.select(
         "count",
-        amounts.mean_from_cents(F.col("_sum_cents"), F.col("count")).alias("mean"),
+        amounts.mean_amount(F.col("_sum"), F.col("count")).alias("mean"),
         "std", "min",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
         "max")
@@ -234,10 +233,9 @@ def quality_report(df: DataFrame, table_name: str, key: str, id_checks, with_amo
     base = [F.count(F.lit(1)).alias("_rows"),
             *[F.count(_null_aware(df, c)).alias(f"_nn_{i}") for i, c in enumerate(df.columns)]]
     if with_amounts:
-        cents = amounts.to_cents(AMOUNT)
         bounds = _bounds(df)
         base += [
-            F.count(a).alias("_a_n"), F.sum(cents).alias("_a_sum"), F.stddev_samp(a).alias("_a_std"),
+            F.count(a).alias("_a_n"), F.sum(a).alias("_a_sum"), F.stddev_samp(a).alias("_a_std"),
             F.min(a).alias("_a_min"), _amount_quartiles(df).alias("_a_q"), F.max(a).alias("_a_max"),
             F.count_if((a > 0) & (a > bounds["credit"])).alias("_out_c"),
             F.count_if((a < 0) & (a < bounds["debit"])).alias("_out_d"),
@@ -251,7 +249,7 @@ def quality_report(df: DataFrame, table_name: str, key: str, id_checks, with_amo
     if with_amounts:
         rows += [
             _finding(table_name, "amount_count", AMOUNT, F.col("_a_n")),
-            _finding(table_name, "amount_mean", AMOUNT, amounts.mean_from_cents(F.col("_a_sum"), F.col("_a_n"))),
+            _finding(table_name, "amount_mean", AMOUNT, amounts.mean_amount(F.col("_a_sum"), F.col("_a_n"))),
             _finding(table_name, "amount_std", AMOUNT, F.col("_a_std")),
             _finding(table_name, "amount_min", AMOUNT, F.col("_a_min")),
             _finding(table_name, "amount_q1", AMOUNT, F.col("_a_q")[0]),

@@ -23,8 +23,11 @@ TRAINING_SET_SCHEMA = T.StructType([
     T.StructField("has_bonus", T.IntegerType()), T.StructField("defaulted_within_90d", T.IntegerType())])
 
 
-def run_extended_batch(spark: SparkSession, txns: DataFrame, outcomes: DataFrame, out_dir: str) -> DataFrame:
-    """Runs the batch into ``out_dir`` and returns one row per written artifact with its row count."""
+SUMMARIES = ("hist_txn_count", "hist_avg_amount", "kde_avg_amount", "credit_debit_by_label")
+
+
+def write_extended_training_set(spark: SparkSession, txns: DataFrame, outcomes: DataFrame, out_dir: str) -> DataFrame:
+    """Writes the reports, the training set and its summaries; returns the training set as written."""
     reports = quality.transactions_quality_report(txns).unionByName(quality.outcomes_quality_report(outcomes))
     sinks.write_parquet(reports, f"{out_dir}/quality_report")
 
@@ -32,21 +35,23 @@ def run_extended_batch(spark: SparkSession, txns: DataFrame, outcomes: DataFrame
     sinks.write_csv(training, f"{out_dir}/training_set", sort_by=["customer_id"])
     written = sinks.read_csv(spark, f"{out_dir}/training_set", TRAINING_SET_SCHEMA)
 
-    summaries = {
-        "hist_txn_count": distributions.histogram(spark, written, "num_transactions"),
-        "hist_avg_amount": distributions.histogram(spark, written, "avg_transaction_amount", n_bins=20),
-        "kde_avg_amount": distributions.gaussian_kde(spark, written, "avg_transaction_amount"),
-        "credit_debit_by_label": distributions.credit_debit_by_label(written),
-    }
-    for name, df in summaries.items():
+    summaries = (
+        distributions.histogram(spark, written, "num_transactions"),
+        distributions.histogram(spark, written, "avg_transaction_amount", n_bins=20),
+        distributions.gaussian_kde(spark, written, "avg_transaction_amount"),
+        distributions.credit_debit_by_label(written),
+    )
+    for name, df in zip(SUMMARIES, summaries):
         sinks.write_parquet(df, f"{out_dir}/{name}")
+    return written
 
-    artifacts = ["quality_report", "training_set", *summaries]
-    counts = []
-    for name in artifacts:
-        reader = (sinks.read_csv(spark, f"{out_dir}/{name}", TRAINING_SET_SCHEMA) if name == "training_set"
-                  else spark.read.parquet(f"{out_dir}/{name}"))
-        counts.append((name, reader.count()))
+
+def run_extended_batch(spark: SparkSession, txns: DataFrame, outcomes: DataFrame, out_dir: str) -> DataFrame:
+    """Runs the batch into ``out_dir`` and returns one row per written artifact with its row count."""
+    written = write_extended_training_set(spark, txns, outcomes, out_dir)
+    counts = [("training_set", written.count())]
+    # Parquet keeps its row counts in the file footers, so these read no rows.
+    counts += [(name, spark.read.parquet(f"{out_dir}/{name}").count()) for name in ("quality_report",) + SUMMARIES]
     return spark.createDataFrame(counts, "artifact string, rows bigint")
 
 

@@ -1,10 +1,9 @@
 """Per-customer numeric features kept up to date one arrival day at a time.
 
-The stored state per customer is a set of exact, mergeable sums: transaction
-id count, amount count, sum of cents, sum of squared cents (DECIMAL(38,0)),
-debit cents and credit cents.  Merging a day's partial sums into the state is
-therefore exact and independent of batching, and the sample deviation is
-derived from the exact sums at the end.
+The stored state per customer is mergeable: transaction id count, amount
+count, total, sum of squared differences from the mean, debit and credit
+totals.  Squared differences are merged through the means of both parts, so
+the deviation stays accurate however many days are merged.
 
 Each batch writes a new state version named after its arrival day; a version
 counts only once its write committed.  A restart resumes after the newest
@@ -14,6 +13,7 @@ applied again, so no batch is skipped or repeated.
 
 import datetime
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -21,45 +21,45 @@ from ledgerlens.functions import amounts
 from ledgerlens.sources import paths, sinks
 
 KEY = "customer_id"
-SQUARES = "decimal(38,0)"
 
 
 def partial_state(txns: DataFrame, by=()) -> DataFrame:
-    """Mergeable sums per customer (and per ``by`` columns) over some transactions."""
-    cents = amounts.to_cents("amount")
-    debit, credit = amounts.signed_totals(cents)
+    """Mergeable state per customer (and per ``by`` columns) over some transactions."""
+    amount = amounts.clean_amount("amount")
+    debit, credit = amounts.signed_totals(amount)
     return txns.filter(F.col(KEY).isNotNull()).groupBy(*by, KEY).agg(
         F.count("transaction_id").alias("n_ids"),
-        F.count(cents).alias("n_amounts"),
-        F.coalesce(F.sum(cents), F.lit(0).cast("bigint")).alias("s1"),
-        F.coalesce(F.sum(cents.cast(SQUARES) * cents.cast(SQUARES)), F.lit(0).cast(SQUARES)).alias("s2"),
+        F.count(amount).alias("n_amounts"),
+        F.coalesce(F.sum(amount), F.lit(0.0)).alias("total"),
+        F.coalesce(F.var_pop(amount) * F.count(amount), F.lit(0.0)).alias("spread"),
         debit.alias("debit"), credit.alias("credit"))
 
 
-def merge_states(*states: DataFrame) -> DataFrame:
-    rows = states[0]
-    for s in states[1:]:
-        rows = rows.unionByName(s)
+def merge_states(state: DataFrame, part: DataFrame) -> DataFrame:
+    """The state over the transactions of both, each with at most one row per customer."""
+    rows = state.withColumn("_new", F.lit(0)).unionByName(part.withColumn("_new", F.lit(1)))
+
+    def of(side, c):
+        return F.coalesce(F.sum(F.when(F.col("_new") == side, F.col(c))), F.lit(0))
+
+    n0, n1 = of(0, "n_amounts"), of(1, "n_amounts")
+    between = F.when((n0 > 0) & (n1 > 0), F.pow(of(0, "total") / n0 - of(1, "total") / n1, F.lit(2.0)) * n0 * n1 / (n0 + n1))
     return rows.groupBy(KEY).agg(
-        F.sum("n_ids").alias("n_ids"), F.sum("n_amounts").alias("n_amounts"), F.sum("s1").alias("s1"),
-        F.sum("s2").cast(SQUARES).alias("s2"), F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
+        F.sum("n_ids").alias("n_ids"), F.sum("n_amounts").alias("n_amounts"), F.sum("total").alias("total"),
+        (F.sum("spread") + F.coalesce(between, F.lit(0.0))).alias("spread"),
+        F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
 
 
 def features_from_state(state: DataFrame, keep=()) -> DataFrame:
-    """The seven numeric features from the stored sums (``keep`` columns follow the key)."""
-    n = F.col("n_amounts")
-    total_debit = amounts.cents_to_amount("debit")
-    total_credit = amounts.cents_to_amount("credit")
-    s1 = F.col("s1").cast(SQUARES)
-    numerator = n.cast(SQUARES) * F.col("s2") - s1 * s1
-    variance = numerator.cast("double") / (n.cast("double") * (n - 1).cast("double")) / F.lit(10000.0)
+    """The seven numeric features from the stored state (``keep`` columns follow the key)."""
+    n, debit, credit = F.col("n_amounts"), F.col("debit"), F.col("credit")
     return state.select(
         KEY, *keep, F.col("n_ids").cast("bigint").alias("num_transactions"),
-        amounts.mean_from_cents(F.col("s1"), n).alias("avg_transaction_amount"),
-        total_debit.alias("total_debit"), total_credit.alias("total_credit"),
-        (total_credit + total_debit).alias("balance_change"),
-        (F.abs(total_debit) / (total_credit + F.lit(1.0))).alias("debit_credit_amount_ratio"),
-        F.when(n >= 2, F.sqrt(F.greatest(variance, F.lit(0.0)))).otherwise(F.lit(0.0)).alias("std_dev_amount"))
+        amounts.mean_amount(F.col("total"), n).alias("avg_transaction_amount"),
+        debit.alias("total_debit"), credit.alias("total_credit"), (credit + debit).alias("balance_change"),
+        (F.abs(debit) / (credit + F.lit(1.0))).alias("debit_credit_amount_ratio"),
+        F.when(n >= 2, F.sqrt(F.greatest(F.col("spread"), F.lit(0.0)) / (n - 1))).otherwise(F.lit(0.0))
+        .alias("std_dev_amount"))
 
 
 def _version(state_dir: str, day) -> str:
@@ -79,40 +79,32 @@ def newest_committed_day(spark: SparkSession, state_dir: str):
     return None
 
 
-def apply_arrival_days(spark: SparkSession, txns: DataFrame, state_dir: str, until=None,
-                       days_per_commit: int = 1) -> DataFrame:
-    """Applies each arrival day's transactions in ascending order, resuming after the
-    newest committed day.  ``until`` stops after that day.  A catch-up over many
-    pending days may commit ``days_per_commit`` consecutive days at a time; the
-    stored sums are exact, so the final state is the same.
+def apply_arrival_days(spark: SparkSession, txns: DataFrame, state_dir: str, until=None) -> DataFrame:
+    """Applies each arrival day's transactions in ascending order, one commit per day,
+    resuming after the newest committed day.  ``until`` stops after that day.
 
-    The partial sums of all pending days come from one grouped pass over the
-    transactions; each day's commit then merges one day's partial sums into
-    the previous state.  Returns the features of the newest committed state."""
+    The partial states of all pending days come from one grouped pass over the
+    transactions, stored by day; each commit merges one day into the previous
+    state.  Returns the features of the newest committed state."""
     arrival = F.to_date("received_at")
     # One date per arrival day: a short list however large the table.
     days = [r[0] for r in txns.select(arrival.alias("d")).distinct().orderBy("d").collect()]
-    if until is not None:
-        days = [d for d in days if d <= until]
     last = newest_committed_day(spark, state_dir)
-    # A committed version covers every day up to its own, including days
-    # merged into it by a grouped commit.
-    pending = [d for d in days if last is None or d > last]
+    pending = [d for d in days if (last is None or d > last) and (until is None or d <= until)]
     if pending:
         start = F.lit(pending[0]).cast("timestamp_ntz")
         stop = F.date_add(F.lit(pending[-1]), 1).cast("timestamp_ntz")
         window = txns.filter((F.col("received_at") >= start) & (F.col("received_at") < stop))
-        partials = partial_state(window.withColumn("_day", arrival), by=("_day",)).cache()
-        try:
-            for i in range(0, len(pending), days_per_commit):
-                group = pending[i:i + days_per_commit]
-                part = partials.filter(F.col("_day").isin(*group)).drop("_day")
-                state = merge_states(part) if last is None else merge_states(
-                    spark.read.parquet(_version(state_dir, last)), part)
-                sinks.write_parquet(state, _version(state_dir, group[-1]))
-                last = group[-1]
-        finally:
-            partials.unpersist()
+        by_day = f"{state_dir}/partials/{uuid.uuid4().hex}"
+        sinks.write_parquet(partial_state(window.withColumn("arrival_day", arrival), by=("arrival_day",)), by_day,
+                            partition_by=["arrival_day"])
+        partials = spark.read.parquet(by_day)
+        for day in pending:
+            state = partials.filter(F.col("arrival_day") == F.lit(day)).drop("arrival_day")
+            if last is not None:
+                state = merge_states(spark.read.parquet(_version(state_dir, last)), state)
+            sinks.write_parquet(state, _version(state_dir, day))
+            last = day
     if last is None:
         return features_from_state(partial_state(txns.limit(0)))
     return features_from_state(spark.read.parquet(_version(state_dir, last)))
@@ -124,16 +116,23 @@ def feature_history(txns: DataFrame) -> DataFrame:
     A row (customer, as_of_month) holds the features over every transaction
     of the customer received by the end of that month, and stays current
     until the customer's next row: a history for point-in-time training sets.
-    Monthly partial sums (one grouping with partial aggregation) are turned
-    into running sums by a window per customer over at most one row per month."""
+    Monthly partial states (one grouping with partial aggregation) are turned
+    into running ones by a window per customer over at most one row per month.
+    Squared differences are taken from the mean of the customer's first month
+    until the running mean is known."""
     month = F.trunc(F.to_date("received_at"), "month")
     monthly = partial_state(txns.withColumn("as_of_month", month), by=("as_of_month",))
-    w = Window.partitionBy(KEY).orderBy("as_of_month").rowsBetween(Window.unboundedPreceding, 0)
-    running = monthly.select(
-        KEY, "as_of_month",
-        *[F.sum(c).over(w).alias(c) for c in ("n_ids", "n_amounts", "s1", "debit", "credit")],
-        F.sum("s2").over(w).cast(SQUARES).alias("s2"))
-    return features_from_state(running, keep=("as_of_month",))
+    months = Window.partitionBy(KEY).orderBy("as_of_month")
+    so_far = months.rowsBetween(Window.unboundedPreceding, 0)
+    n, mean = F.col("n_amounts"), amounts.mean_amount(F.col("total"), F.col("n_amounts"))
+    first_mean = F.first(mean, ignorenulls=True).over(so_far)
+    shifted = monthly.withColumn("_off", F.coalesce(mean - first_mean, F.lit(0.0)))
+    running = shifted.select(
+        KEY, "as_of_month", *[F.sum(c).over(so_far).alias(c) for c in ("n_ids", "n_amounts", "total", "debit", "credit")],
+        F.sum(F.col("spread") + n * F.col("_off") * F.col("_off")).over(so_far).alias("_squares"),
+        F.sum(n * F.col("_off")).over(so_far).alias("_offsets"))
+    spread = F.col("_squares") - F.when(n > 0, F.col("_offsets") * F.col("_offsets") / n).otherwise(F.lit(0.0))
+    return features_from_state(running.withColumn("spread", spread), keep=("as_of_month",))
 
 
 # DuckDB statement of the feature history, over a view ``bank_txns``.

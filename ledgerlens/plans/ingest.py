@@ -8,7 +8,8 @@ the same uploads gives the same tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.sources import csv_lines, sinks
+from ledgerlens.plans import batch_run, training_sets
+from ledgerlens.sources import csv_files, csv_lines, sinks
 
 
 def run_transaction_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -19,6 +20,18 @@ def run_transaction_ingest(spark: SparkSession, lines: DataFrame, out_dir: str)
     return spark.read.parquet(f"{out_dir}/transactions")
 
 
+def run_uploaded_training_set(spark: SparkSession, transaction_files: str, outcome_files: str, out_dir: str) -> DataFrame:
+    """The extended training set from headered CSV files, written as sorted CSV and returned as written.
+
+    Both arguments are paths or globs; a missing kind of file fails the job
+    before any output.  Malformed lines go to the quarantine with file and line."""
+    txns, bad_txns, _ = csv_files.read_transactions(spark, transaction_files)
+    outs, bad_outs, _ = csv_files.read_outcomes(spark, outcome_files)
+    sinks.write_parquet(bad_txns.unionByName(bad_outs), f"{out_dir}/quarantine")
+    sinks.write_csv(training_sets.extended_training_set(txns, outs), f"{out_dir}/training_set", sort_by=["customer_id"])
+    return sinks.read_csv(spark, f"{out_dir}/training_set", batch_run.TRAINING_SET_SCHEMA)
+
+
 def run_outcome_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     typed, quarantine, failures = csv_lines.outcomes_from_lines(lines)
     sinks.write_parquet(typed, f"{out_dir}/outcomes")

@@ -26,9 +26,11 @@ def _outs(spark, data_dir):
 # Training sets -------------------------------------------------------------
 
 def extended_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """14-column training set: numeric features, substring flags and first outcome per customer in both tables."""
+    """14-column training set: numeric features, substring flags and first outcome per customer in both tables.
+
+    Checks both inputs first, writes the set as sorted CSV with its summaries, and returns it as written."""
     txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
-    return training_sets.extended_training_set(txns, outs)
+    return batch_run.write_extended_training_set(spark, txns, outs, job_folder(spark, "extended_training_set"))
 
 
 def baseline_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +90,12 @@ def outcome_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.outcome_conflicts(_outs(spark, data_dir))
 
 
+def label_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per labelled customer, the time from the last known transaction to the outcome's recording."""
+    txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
+    return labels.label_window_check(txns, outs)
+
+
 # Quality -------------------------------------------------------------------
 
 def _both(spark, data_dir):
@@ -287,7 +295,11 @@ def train_default_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 # Training-set summaries ----------------------------------------------------
 
 def _training_set(spark, data_dir):
-    return extended_training_set(spark, data_dir)
+    """The training set, stored once because its summaries read it several times."""
+    txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
+    path = f"{job_folder(spark, 'training_set_summaries')}/training_set"
+    sinks.write_parquet(training_sets.extended_training_set(txns, outs), path)
+    return spark.read.parquet(path)
 
 
 def hist_txn_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,6 +327,11 @@ def feature_means_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.feature_means_by_label(_training_set(spark, data_dir))
 
 
+def default_rate_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate and customers per decile of transaction count and of debit/credit ratio."""
+    return distributions.default_rate_by_activity(_training_set(spark, data_dir))
+
+
 # Uploads ---------------------------------------------------------------------
 
 def csv_transactions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,17 +348,9 @@ def csv_outcomes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Curated tables ----------------------------------------------------------------
 
-BACKFILL_FILES_PER_COMMIT = 32
-
-
 def curated_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds the curated table from every export file in the folder.
-
-    Starting from an empty state is a backfill, so pending files are merged
-    ``BACKFILL_FILES_PER_COMMIT`` at a time; the daily job applies one file
-    per commit.  Both give the same table."""
-    return upserts.apply_export_files(spark, _txns(spark, data_dir), job_folder(spark, "curated_transactions_upsert"),
-                                      files_per_commit=BACKFILL_FILES_PER_COMMIT)
+    """Brings the curated table up to date with every export file in the folder, one file per commit."""
+    return upserts.apply_export_files(spark, _txns(spark, data_dir), job_folder(spark, "curated_transactions_upsert"))
 
 
 def outcomes_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,16 +358,10 @@ def outcomes_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return upserts.apply_outcomes(spark, _outs(spark, data_dir), job_folder(spark, "outcomes_upsert_latest"))
 
 
-BACKFILL_DAYS_PER_COMMIT = 7
-
-
 def incremental_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds the per-customer state from every arrival day in the folder.
-
-    Starting from an empty state is a backfill, so arrival days are committed
-    a week at a time; the daily job commits each day."""
-    return incremental.apply_arrival_days(spark, _txns(spark, data_dir), job_folder(spark, "incremental_customer_features"),
-                                          days_per_commit=BACKFILL_DAYS_PER_COMMIT)
+    """Brings the per-customer state up to date with every arrival day in the folder, one day per commit."""
+    return incremental.apply_arrival_days(spark, _txns(spark, data_dir),
+                                          job_folder(spark, "incremental_customer_features"))
 
 
 def extended_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, run_id: str = None) -> str:
     """A folder for one run of ``job`` below the checkpoint folder.
 
-    A given ``run_id`` names a stable folder, so a stopped run can resume; by
-    default every call gets a new one."""
-    return f"{checkpoint_root(spark)}/ledgerlens/{job}/{run_id or uuid.uuid4().hex}"
+    A ``run_id``, given here or as the session's ``spark.ledgerlens.runId``,
+    names a stable folder, so a stopped run can resume and a daily job can
+    continue its tables; otherwise every call gets a new folder."""
+    run_id = run_id or spark.conf.get("spark.ledgerlens.runId", None) or uuid.uuid4().hex
+    return f"{checkpoint_root(spark)}/ledgerlens/{job}/{run_id}"

@@ -16,9 +16,11 @@ from ledgerlens.sources import csv_lines
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, line_no, line) for every line of the text files under ``path``."""
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    """(file_name, line_no, line) for every line of the text files under ``path``.
+
+    ``file_name`` is the full path, so files of one name in different folders stay apart."""
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
         F.col("value").alias("line"))

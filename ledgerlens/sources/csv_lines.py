@@ -73,7 +73,7 @@ def split_lines(lines: DataFrame, file_prefix: str) -> DataFrame:
 
 def typed_fields(split: DataFrame, names) -> DataFrame:
     """Adds one column per expected field: unquoted text, null for a missing-value token."""
-    return split.select("*", *[null_token(unquote(F.col("_fields")[i])).alias(f"_raw_{n}")
+    return split.select("*", *[null_token(unquote(F.get("_fields", F.lit(i)))).alias(f"_raw_{n}")
                                for i, n in enumerate(names)])
 
 

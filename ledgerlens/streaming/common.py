@@ -54,8 +54,8 @@ def _snapshots(spark: SparkSession, out_dir: str):
     return [i for i in ids if paths.committed(spark, f"{out_dir}_snapshot/upto={i}")]
 
 
-def latest_versions(spark: SparkSession, out_dir: str, keys, columns, schema) -> DataFrame:
-    """The newest row per key: the newest committed snapshot plus the changes logged after it."""
+def _logged_rows(spark: SparkSession, out_dir: str, columns):
+    """The newest committed snapshot plus the batches logged after it, or None."""
     snaps = _snapshots(spark, out_dir)
     log = paths.read_parquet_or_none(spark, out_dir)
     parts = []
@@ -66,16 +66,33 @@ def latest_versions(spark: SparkSession, out_dir: str, keys, columns, schema) ->
         later = log.filter(F.col("batch_id") > F.lit(snaps[0])) if snaps else log
         parts.append(later.select(*columns, F.col("batch_id").cast("long")))
     if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def latest_versions(spark: SparkSession, out_dir: str, keys, columns, schema) -> DataFrame:
+    """The newest row per key."""
+    rows = _logged_rows(spark, out_dir, columns)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     row = F.struct(*[c for c in columns if c not in keys])
     newest = rows.groupBy(*keys).agg(F.max_by(row, F.col("batch_id")).alias("r"))
     return newest.select(*keys, "r.*").select(*columns)
 
 
-def compact(spark: SparkSession, out_dir: str, keys, columns, schema) -> None:
+def summed_partials(spark: SparkSession, out_dir: str, keys, columns, schema) -> DataFrame:
+    """Per key the sums over all batches, for logs whose batches hold partial sums."""
+    rows = _logged_rows(spark, out_dir, columns)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns if c not in keys]).select(*columns)
+
+
+def compact(spark: SparkSession, out_dir: str, keys, columns, schema, merge=latest_versions) -> None:
     """Folds the changelog into a snapshot named after its newest batch.
 
+    ``merge`` tells how the rows of a key combine.
+
     Readers keep using the previous snapshot until the new one has committed,
     and the changelog itself is left in place, so a stop at any point loses
     nothing."""
@@ -86,5 +103,5 @@ def compact(spark: SparkSession, out_dir: str, keys, columns, schema) -> None:
     snaps = _snapshots(spark, out_dir)
     if snaps and snaps[0] >= upto:
         return
-    current = latest_versions(spark, out_dir, keys, columns, schema)
+    current = merge(spark, out_dir, keys, columns, schema)
     current.write.mode("overwrite").parquet(f"{out_dir}_snapshot/upto={upto}")

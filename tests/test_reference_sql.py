@@ -54,6 +54,8 @@ CASES = [
     ("request_feature_consistency", q.request_feature_consistency, scoring_jobs.REQUEST_FEATURE_CONSISTENCY_SQL, ["request_id"]),
     ("customer_feature_history", q.customer_feature_history, incremental.CUSTOMER_FEATURE_HISTORY_SQL, ["customer_id", "as_of_month"]),
     ("curated_training_set", q.curated_training_set, training_sets.CURATED_TRAINING_SET_SQL, ["customer_id"]),
+    ("label_window_check", q.label_window_check, labels.LABEL_WINDOW_CHECK_SQL, ["customer_id"]),
+    ("default_rate_by_activity", q.default_rate_by_activity, training_sets.DEFAULT_RATE_BY_ACTIVITY_SQL, ["measure", "decile"]),
     ("csv_transactions_ingest", q.csv_transactions_ingest, csv_lines.CSV_TRANSACTIONS_INGEST_SQL, ["file_name", "line_no"]),
     ("csv_outcomes_ingest", q.csv_outcomes_ingest, csv_lines.CSV_OUTCOMES_INGEST_SQL, ["file_name", "line_no"]),
 ]

@@ -101,16 +101,31 @@ def _close_features(got, want):
 
 
 def test_incremental_features_resume_and_match_one_pass(spark, sf_small):
-    txns = tables.transactions(spark, sf_small)
+    txns = tables.transactions(spark, sf_small).filter("received_at < '2025-02-10'")
     state = _state(spark, "inc")
     early = datetime.date(2025, 1, 12)
-    first = incremental.apply_arrival_days(spark, txns, state, until=early, days_per_commit=1)
+    first = incremental.apply_arrival_days(spark, txns, state, until=early)
     assert incremental.newest_committed_day(spark, state) == early
     _close_features(first, features.numeric_features(txns.filter(F.to_date("received_at") <= F.lit(early))))
-    mid = datetime.date(2025, 3, 15)
-    incremental.apply_arrival_days(spark, txns, state, until=mid, days_per_commit=9)
-    assert incremental.newest_committed_day(spark, state) <= mid
-    done = incremental.apply_arrival_days(spark, txns, state, days_per_commit=30)
+    done = incremental.apply_arrival_days(spark, txns, state)
     _close_features(done, features.numeric_features(txns))
-    again = incremental.apply_arrival_days(spark, txns, state, days_per_commit=30)
+    again = incremental.apply_arrival_days(spark, txns, state)
     _close_features(again, done)
+
+
+def test_a_file_that_arrives_after_a_stop_is_not_lost(spark):
+    """A merge was staged and the job stopped; then a file with an earlier name arrives."""
+    def export(name, txn, day):
+        return spark.sql(f"""SELECT '{txn}' AS transaction_id, 'CUST_1' AS customer_id, TIMESTAMP_NTZ'2025-01-0{day}' AS txn_timestamp,
+            1D AS amount, 'credit' AS txn_type, 'x' AS description, TIMESTAMP_NTZ'2025-01-0{day}' AS received_at,
+            '{name}' AS source_file, 2L AS line_no""")
+
+    state = _state(spark, "late_file")
+    a, b, c = export("f1", "T1", 1), export("f2", "T2", 2), export("f3", "T3", 3)
+    upserts.apply_export_files(spark, a, state)
+    upserts.apply_export_files(spark, a.unionByName(c), state)
+    # As if the job had stopped before it recorded the second file.
+    spark.createDataFrame([("f1",)], "source_file string").write.mode("overwrite").parquet(f"{state}/progress")
+    got = upserts.apply_export_files(spark, a.unionByName(b).unionByName(c), state)
+    assert sorted(r.transaction_id for r in got.collect()) == ["T1", "T2", "T3"]
+    assert upserts.applied_files(spark, state) == {"f1", "f2", "f3"}

@@ -81,6 +81,23 @@ def test_daily_windows_stream_restarts_and_diverts_late_rows(spark, sf_small):
     assert late.count() == keyed.count() - on_time.count()
 
 
+def test_a_transaction_dated_in_the_future_displaces_no_accepted_row(spark):
+    rows = [("2025-01-01 10:00:00", "2025-01-01 12:00:00"), ("2026-01-01 10:00:00", "2025-01-02 12:00:00"),
+            ("2025-01-01 11:00:00", "2025-01-03 12:00:00"), ("2025-01-01 11:00:00", "2025-01-06 12:00:00")]
+    txns = spark.createDataFrame(rows, "t string, r string").selectExpr(
+        "'T1' AS transaction_id", "'CUST_1' AS customer_id", "cast(t AS timestamp_ntz) AS txn_timestamp", "5D AS amount",
+        "'credit' AS txn_type", "'x' AS description", "cast(r AS timestamp_ntz) AS received_at", "'f' AS source_file",
+        "1L AS line_no")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(spark, txns, folder, "p", 1_600_000_000)
+    state = os.path.join(folder, "state")
+    out = daily_spend.run(spark, common.landing_stream(spark, f"{folder}/p/_d=*/*.parquet", TRANSACTION_SCHEMA, 1), state)
+    assert sorted((str(r.day), r.txn_rows, r.total_credit) for r in out.collect()) == [
+        ("2025-01-01", 2, 10.0), ("2026-01-01", 1, 5.0)]
+    assert spark.read.parquet(os.path.join(state, "late")).count() == 1
+    assert [str(r.day) for r in daily_spend.final_windows(spark, state).collect()] == ["2025-01-01"]
+
+
 def test_scoring_stream_scores_each_request_once(spark, sf_small):
     requests = tables.score_requests(spark, sf_small)
     coefficients = tables.model_coefficients(spark, sf_small)
