@@ -3,9 +3,9 @@
 Elements that say what they are decide first: an article is kept whole, menus,
 adverts, forms and the like go.  Pages without an article are told from their
 template by differencing: each is paired with the page of the nearest URL path on
-its host, their text blocks are aligned by longest common subsequence, and shared
-blocks are deleted.  Inside an article nothing is deleted this way, because
-copies of an article and quoted passages are shared too.
+its host that is not a copy of it, their text blocks are aligned by longest common
+subsequence, and shared blocks are deleted.  Inside an article nothing is deleted
+this way, because copies of an article and quoted passages are shared too.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sp
                "cookies", "consent", "notice", "sidebar", "menu", "navbar", "nav", "navigation", "breadcrumb", "breadcrumbs",
                "footer", "comment", "comments", "respond", "disqus", "share", "social", "related", "newsletter", "subscribe",
                "popup", "modal", "complementary", "contentinfo", "search", "login"}
+#: A page is a copy of another that has at least this share of its characters in equal blocks.
+COPY_SHARE = 0.95
 
 
 def blocks(page: str) -> tuple[list[str], list[str]]:
@@ -112,12 +114,23 @@ def shared(a: list, b: list) -> list[bool]:
 
 
 def _loose_blocks(pages: pa.Array) -> pa.Array:
-    """Hashes of the unclaimed blocks, and whether the page has nothing else."""
+    """Hashes and lengths of the unclaimed blocks, and whether the page has nothing else."""
     rows = []
     for page in pages.to_pylist():
         own, loose = blocks(page or "")
-        rows.append({"open": not own and bool(loose), "lines": _hashes(loose)})
-    return pa.array(rows, pa.struct([("open", pa.bool_()), ("lines", pa.list_(pa.binary()))]))
+        rows.append({"open": not own and bool(loose), "lines": _hashes(loose), "sizes": [len(x) for x in loose]})
+    return pa.array(rows, pa.struct([("open", pa.bool_()), ("lines", pa.list_(pa.binary())), ("sizes", pa.list_(pa.int32()))]))
+
+
+def is_copy(lines: list, sizes: list[int], other: list) -> bool:
+    """Whether ``other`` has nearly all the text of ``lines``, so that differencing would leave nothing of it."""
+    known = set(other)
+    return sum(n for x, n in zip(lines, sizes) if x in known) >= COPY_SHARE * sum(sizes)
+
+
+def _copies(lines: pa.Array, sizes: pa.Array, others: pa.Array) -> pa.Array:
+    return pa.array([other is not None and is_copy(own, n, other)
+                     for own, n, other in zip(lines.to_pylist(), sizes.to_pylist(), others.to_pylist())], pa.bool_())
 
 
 def _hashes(lines: list[str]) -> list[bytes]:
@@ -129,31 +142,56 @@ def _main_text(pages: pa.Array, paths: pa.Array, near: pa.Array) -> pa.Array:
     texts = []
     for page, path, pair in zip(pages.to_pylist(), paths.to_pylist(), near.to_pylist()):
         own, loose = blocks(page or "")
+        if not own and pair:
+            lines, sizes = _hashes(loose), [len(x) for x in loose]
+            pair = [other for other in pair if not is_copy(lines, sizes, other["lines"])]
         if not own and pair:
             closest = max(pair, key=lambda other: len(os.path.commonprefix([path, other["path"]])))
-            own = [x for x, gone in zip(loose, shared(_hashes(loose), closest["lines"])) if not gone]
-        texts.append("\n".join(own or ([] if pair else loose)))
+            own = [x for x, gone in zip(loose, shared(lines, closest["lines"])) if not gone]
+        texts.append("\n".join(own or loose))
     return pa.array(texts, pa.string())
 
 
 def neighbours(pages: DataFrame) -> DataFrame:
-    """page_id, path and ``near``, the blocks of the pages before and after it in URL order on its host, for pages without an article.
-
-    URLs are ordered over all partitions, and each partition is completed by the
-    ends of the next ones, so a host with any number of pages is spread evenly."""
-    outline = F.arrow_udf(_loose_blocks, "open boolean, lines array<binary>").asNondeterministic()
+    """page_id, path and ``near``, the blocks of the closest pages before and after it in URL order on its host, for pages without an article.
+
+    Pages that it is a copy of are passed over.  URLs are ordered over all
+    partitions, and each partition is completed by the ends of the other ones, so
+    a host with any number of pages, or of copies, is spread evenly."""
+    outline = F.arrow_udf(_loose_blocks, "open boolean, lines array<binary>, sizes array<int>").asNondeterministic()
+    copy = F.arrow_udf(_copies, "boolean")
+    url_order = ("host", "path", "page_id")
     ordered = staged(
         pages.select("page_id", F.regexp_extract("url", r"^\w+://([^/?#]*)", 1).alias("host"),
                      F.regexp_extract("url", r"^\w+://[^/?#]*([^?#]*)", 1).alias("path"), outline("html").alias("o"))
-        .select("page_id", "host", "path", "o.*").filter("host <> ''")
-        .repartitionByRange("host", "path", "page_id").withColumn("part", F.spark_partition_id()), "page_outlines")
-    place = F.struct("host", "path", "page_id", "lines")
-    within, across = Window.partitionBy("part").orderBy("host", "path", "page_id"), Window.orderBy("part")
+        .select("page_id", "host", "path", "o.*").filter("host <> '' and size(lines) > 0")
+        .repartitionByRange(*url_order).withColumn("part", F.spark_partition_id()), "page_outlines")
+    place = F.struct(*url_order, "lines")
+    within, across = Window.partitionBy("part").orderBy(*url_order), Window.orderBy("part")
     ends = (ordered.groupBy("part").agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .select("part", F.lag("last").over(across).alias("last"), F.lead("first").over(across).alias("first")))
-    both = F.array(F.coalesce(F.lag(place).over(within), "last"), F.coalesce(F.lead(place).over(within), "first"))
     # One row of ends per partition.
-    return (ordered.join(F.broadcast(ends), "part").withColumn("near", both).filter("open")
+    beside = (ordered.join(F.broadcast(ends), "part")
+              .withColumns({"before": F.coalesce(F.lag(place).over(within), "last"),
+                            "after": F.coalesce(F.lead(place).over(within), "first")}).drop("first", "last"))
+    sides = ("before", "after")
+    # A copy has no neighbour of its own on that side; an array marks one even where the URLs end.
+    lines = lambda side: F.when(F.col(side)["host"] == F.col("host"), F.col(side)["lines"])
+    beside = beside.withColumns({f"{side}_copy": copy("lines", "sizes", lines(side)) for side in sides})
+    beside = staged(beside.select(*url_order, "part", "open", *[
+        F.when(~F.col(f"{side}_copy"), F.array(side)).alias(side) for side in sides]), "page_sides")
+    # It takes that of the page it copies, which may lie in another partition.
+    place = F.struct(*url_order)
+    known = lambda side: F.when(F.col(side).isNotNull(), place)
+    carried = beside.groupBy("part").agg(F.max_by("before", known("before")).alias("before"),
+                                         F.min_by("after", known("after")).alias("after"))
+    back = {"before": (within, across), "after": (Window.partitionBy("part").orderBy(*[F.desc(c) for c in url_order]),
+                                                  Window.orderBy(F.desc("part")))}
+    carried = carried.select("part", *[F.last(side, True).over(back[side][1].rowsBetween(Window.unboundedPreceding, -1))
+                                       .alias(f"far_{side}") for side in sides])
+    near = F.concat(*[F.coalesce(F.last(side, True).over(back[side][0].rowsBetween(Window.unboundedPreceding, 0)), f"far_{side}")
+                      for side in sides])
+    return (beside.join(F.broadcast(carried), "part").withColumn("near", near).filter("open")
             .select("page_id", "path", F.filter("near", lambda n: n["host"] == F.col("host")).alias("near"))
             .select("page_id", "path", F.transform("near", lambda n: F.struct(n["path"].alias("path"), n["lines"].alias("lines"))).alias("near")))
 
@@ -163,7 +201,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block is one space, and
     blocks are joined by line feeds.  A null page is empty.  A page without an
-    article that is alone on its host, or has no URL, keeps all its unclaimed blocks."""
+    article keeps all its unclaimed blocks if it has no URL, or if its host has no
+    other page near it but copies."""
     text = F.arrow_udf(_main_text, "string").asNondeterministic()
     return (pages.select("page_id", "url", "html").join(staged(neighbours(pages), "page_neighbours"), "page_id", "left")
             .select("page_id", "url", text("html", "path", "near").alias("text"))

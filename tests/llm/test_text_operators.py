@@ -98,6 +98,21 @@ def test_pages_without_an_article_lose_what_their_neighbour_shares(spark):
     assert {r.page_id: r.text for r in got} == {i: f"own text {i}\nmore {i}" for i in range(6)}
 
 
+def test_copies_without_an_article_keep_their_text(spark):
+    page = "<div>Site name</div><p>own text {0} that goes on for a while</p><p>more {0}</p><div>All rights reserved</div>"
+    rows = [(i, f"http://copies.example/x?page={i}", page.format("x")) for i in range(20)]
+    rows += [(20 + i, f"http://mixed.example/{'aab'[i % 3]}?v={i}", page.format("aab"[i % 3])) for i in range(30)]
+    for one_partition in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", one_partition)
+        try:
+            table = spark.createDataFrame(rows, "page_id long, url string, html string")
+            got = {r.page_id: r.text for r in page_text.main_text(table).collect()}
+        finally:
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        own = {c: f"own text {c} that goes on for a while\nmore {c}" for c in "abx"}
+        assert got == {i: f"Site name\n{own['x']}\nAll rights reserved" if i < 20 else own["aab"[(i - 20) % 3]] for i in range(50)}
+
+
 def test_shared_blocks_form_a_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(300):
