@@ -22,10 +22,11 @@ from ledgerlens.llm.staging import staged
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|textarea|iframe|head)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|svg|textarea|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
-_ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements that hold other blocks and so have to be tracked until they end.
 CONTAINERS = {"html", "body", "div", "section", "article", "main", "nav", "header", "footer", "aside", "form", "ul", "ol",
@@ -35,7 +36,7 @@ BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td",
           "figcaption", "caption", "address", "summary", "center"}
 #: Elements that never belong to the main text.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select"}
-#: Words in a class, id or role that mark such a part.
+#: Classes, ids and roles that mark such a part, unless it holds the article or main element.
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie",
                "cookies", "consent", "notice", "sidebar", "menu", "navbar", "nav", "navigation", "breadcrumb", "breadcrumbs",
                "footer", "comment", "comments", "respond", "disqus", "share", "social", "related", "newsletter", "subscribe",
@@ -47,13 +48,13 @@ COPY_SHARE = 0.95
 def blocks(page: str) -> tuple[list[str], list[str]]:
     """The text blocks inside articles (or else the main element), and those that no element claims, in page order."""
     article, main, loose = [], [], []
-    stack: list[tuple[str, bool, list[str]]] = []
-    skip, target, text, at = False, loose, [], 0
+    stack: list[tuple[str, bool, bool, list[str]]] = []
+    aside, named, target, text, at = False, False, loose, [], 0
 
     def flush() -> None:
         if text:
             block = " ".join(html.unescape("".join(text)).split())
-            if block and not skip:
+            if block and not (aside or named):
                 target.append(block)
             text.clear()
 
@@ -67,20 +68,22 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
         elif tag in CONTAINERS:
             flush()
             if not m["end"]:
-                stack.append((tag, skip, target))
+                stack.append((tag, aside, named, target))
                 names = set()
                 for _, *value in _ATTRIBUTE.findall(m["rest"]):
-                    names.update(re.split(r"[^a-z]+", "".join(value).lower()))
-                named = tag not in ("html", "body", "main") and not names.isdisjoint(ASIDE_NAMES)
+                    names.update("".join(value).lower().split())
+                named = named or tag not in ("html", "body", "main", "article") and not names.isdisjoint(ASIDE_NAMES)
                 # The header of an article holds its title, that of the page its logo and menus.
-                skip = skip or tag in ASIDE or named or tag == "header" and target is not article
+                aside = aside or tag in ASIDE or tag == "header" and target is not article
+                if tag == "article" and target is not article or tag == "main" and target is loose:
+                    named = False       # what the parts around it are called says nothing about it
                 if tag == "article":
                     target = article
                 elif tag == "main" and target is loose:
                     target = main
             elif any(open_[0] == tag for open_ in stack):
                 while True:
-                    name, skip, target = stack.pop()
+                    name, aside, named, target = stack.pop()
                     if name == tag:
                         break
     text.append(page[at:])

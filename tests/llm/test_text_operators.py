@@ -91,6 +91,16 @@ def test_article_is_kept_whole_and_the_rest_goes(spark):
     assert got == {1: "A & B\none two three\nfour", 2: "", 3: "", 4: "loose text"}
 
 
+def test_class_names_and_open_markup_never_cost_an_article():
+    article = "<article class='post category-search'><p>one</p><div class='comments'>Nice</div></article>"
+    for page in (f"<div class='layout has-sidebar'>{article}</div>", f"<div class='sidebar'>{article}</div>",
+                 f"<head><title>t</title><meta charset=utf-8><body>{article}", f"<head><style>x</style>{article}",
+                 f"<svg class='a>b'/>{article}", f"<svg><path d=''/>icon</svg>{article}"):
+        assert page_text.blocks(page)[0] == ["one"], page
+    assert page_text.blocks("<div id=search><main class=login>text</main></div>") == (["text"], [])
+    assert page_text.blocks("<article>a<div class=related>b<article>c</article></div>d</article>") == (["a", "d"], [])
+
+
 def test_pages_without_an_article_lose_what_their_neighbour_shares(spark):
     page = "<div>Site name</div><p>own text {}</p><p>more {}</p><div>All rights reserved</div>"
     rows = [(i, f"http://h.example/x/{i}", page.format(i, i)) for i in range(6)]
