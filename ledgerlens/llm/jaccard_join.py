@@ -166,7 +166,8 @@ def join_similar(docs: DataFrame) -> DataFrame:
     class_id is the smallest id among all documents that links connect with this
     one, n_links how many documents are similar to it, equal texts included, and
     n_texts how many different other texts are.  Equal texts are compared once.
-    Null texts and texts without words are similar to nothing."""
+    A row that repeats an id and its text is one more equal text; different texts
+    need different ids.  Null texts and texts without words are similar to nothing."""
     keyed = staged(docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("key"),
                                F.arrow_udf(bands, "array<long>")("text").alias("bands")), "similar_bands")
     reps = staged(keyed.filter("size(bands) > 0").groupBy("key")
@@ -182,7 +183,8 @@ def join_similar(docs: DataFrame) -> DataFrame:
                      .select(F.col("node").alias("rep"), F.col("root").alias("label"), "copies"), "similar_groups")
     sizes = members.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
     # Both sides grow with the corpus; sorting them keeps one plan at every size.
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(members.join(sizes, "label").hint("merge"), "rep")
+    texts = (docs.select(F.col("doc_id").alias("rep"), "text").join(members.join(sizes, "label").hint("merge"), "rep")
+             .dropDuplicates(["rep"]))
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     bundles = members.count() // BUNDLE_TEXTS + 1
     bundle = F.when(F.col("blocks") > 1, F.xxhash64("label", "i", "j")).otherwise(
@@ -207,6 +209,13 @@ def join_similar(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without those similar to others, but for the smallest id of every connected group."""
-    extra = join_similar(docs).filter("class_id < doc_id").select("doc_id").distinct()
-    return docs.join(staged(extra, "similar_extra"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those similar to others, but for the smallest id of every connected group.
+
+    Of rows that repeat an id and its text, null or not, one is kept.  Rows without an id are all kept."""
+    extra = staged(join_similar(docs).filter("class_id < doc_id").select("doc_id").distinct(), "similar_extra")
+    repeated = staged(docs.groupBy("doc_id", F.md5(F.col("text").cast("binary"))).count().filter("count > 1")
+                      .select("doc_id").distinct(), "repeated_documents")
+    single = docs.join(extra.unionByName(repeated), "doc_id", "left_anti")
+    once = (docs.join(repeated, "doc_id", "left_semi").join(extra, "doc_id", "left_anti")
+            .dropDuplicates(["doc_id", "text"]))
+    return single.unionByName(once).select(*docs.columns)

@@ -32,6 +32,15 @@ def test_similar_texts_share_a_class(documents):
     assert sorted(r.doc_id for r in jaccard_join.one_of_each(documents(_corpus())).collect()) == [0, 1, 2, 4, 7, 8, 9]
 
 
+def test_repeated_rows_count_as_copies_and_leave_one(documents):
+    docs = documents(_corpus())
+    docs = docs.unionByName(docs.filter("doc_id in (0, 2, 4, 5, 7)"))
+    rows = {(r.doc_id, r.class_id, r.n_links, r.n_texts) for r in jaccard_join.join_similar(docs).collect()}
+    assert rows == {(0, 0, 0, 0), (1, 1, 0, 0), (2, 2, 2, 0), (3, 2, 2, 0), (4, 4, 4, 1), (5, 4, 4, 1), (6, 4, 4, 1),
+                    (7, 7, 1, 0), (8, 8, 0, 0), (9, 9, 0, 0)}
+    assert sorted(r.doc_id for r in jaccard_join.one_of_each(docs).collect()) == [0, 1, 2, 4, 7, 8, 9]
+
+
 def test_a_pair_is_dropped_only_when_it_hardly_can_be_similar():
     assert jaccard_join.least_matches(32, 0.8, 1e-5) < 0.8 * 32
     assert jaccard_join.least_matches(128, 0.8, 1e-5) > jaccard_join.least_matches(32, 0.8, 1e-5)
