@@ -23,12 +23,13 @@ from ledgerlens.llm.words import text_slices
 
 @dataclass(frozen=True)
 class Rule:
-    """Matches of ``pattern`` count when the group ``measured`` has ``least`` characters."""
+    """Matches of ``pattern`` count when the group ``measured`` has ``least`` characters; they begin with the group ``first``."""
 
     kind: str
     pattern: str
     measured: int = 0
     least: int = 0
+    first: int = 0
 
 
 BASE = (
@@ -40,7 +41,8 @@ BASE = (
 KNOWN_FORMS = (
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_login", r"[a-z]{2,10}://[^\s/:@]{1,64}:[^\s/:@]{1,64}@"),
+    # Each run of scheme characters is read once, from its start, so long texts take linear time.
+    Rule("url_login", r"(?<![A-Za-z0-9+.-])[0-9+.-]*+([A-Za-z])[A-Za-z0-9+.-]*+://[^\s/:@]*+:[^\s/:@]++@", first=1),
     Rule("bearer", r"[Bb]earer [A-Za-z0-9._~+/-]{20,}=*"),
 )
 RULES = BASE + KNOWN_FORMS
@@ -146,7 +148,7 @@ def _search(rules: tuple[Rule, ...]):
         compiled = [(i, r, re.compile(r.pattern, re.ASCII)) for i, r in enumerate(rules)]
         spans = []
         for text, some in zip(texts.to_pylist(), kinds.to_pylist()):
-            found = [(m.start(), i, m.end()) for i, r, pattern in compiled
+            found = [(m.start(r.first), i, m.end()) for i, r, pattern in compiled
                      if text and (r.kind in always or some and r.kind in some)
                      for m in pattern.finditer(text) if m.end(r.measured) - m.start(r.measured) >= r.least]
             spans.append([{"kind": rules[i].kind, "start": a, "end": b} for a, i, b in sorted(found)])

@@ -82,6 +82,15 @@ def test_secrets_are_found_where_they_stand(documents):
     assert row.base_sha256 == hashlib.sha256(b"assign:17:41,hex:23:41").hexdigest()
 
 
+def test_logins_in_urls_have_any_length_and_scheme(documents):
+    # These credentials are made up for the test.
+    logins = [f"https://bot:{'x' * 93}@h", f"https://{'u' * 80}:p@h", "redis://:pw@h", "postgresql+psycopg2://u:p@h", "S3://u:p@h"]
+    texts = [f"see ..{x}" for x in logins] + ["http://host:80/a@b", "a1+" * 300000 + "://", "://u:" * 200000]
+    rows = [r.spans for r in secrets.find_secrets(documents(texts)).orderBy("doc_id").collect()]
+    assert [[(s.start, s.end) for s in r if s.kind == "url_login"] for r in rows] == [
+        *[[(6, 6 + x.index("@") + 1)] for x in logins], [], [], []]
+
+
 def test_article_is_kept_whole_and_the_rest_goes(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>A  &amp; B</h1>"
             "<p>one <b>two</b>\n three<br>four<script>x='</p>'</script></p><div class=comments>Nice</div></article>"
