@@ -1,12 +1,16 @@
-"""Log-probabilities of whole texts under a bigram model of the training documents.
-
-Documents are packed into blocks.  Each block sends its different words and word
-pairs, with their counts in its training documents, to shards of the key space
-and gets the counts over all training documents back.  That gives it exactly the
-part of the model that its texts need, whatever the size of the whole.  The part
-is laid out as a trie in a memory-mapped file: the successors of each word are
-kept relative to it in one Elias-Fano coded sequence, with quantised smoothed
-probabilities beside them, and every text is scored by searching its successors.
+"""Log-probabilities of whole texts under a trigram model of the training documents.
+
+Documents are packed into blocks.  Each block sends its different words, word
+pairs and triples, with their counts in its training documents, to shards of the
+key space and gets the counts over all training documents back.  A second exchange
+adds up how many different words follow each word and pair.  That gives a block
+exactly the part of the model that its texts need, whatever the size of the whole.
+
+The part is laid out as a trie in a memory-mapped file.  Each order is a level that
+holds the last words of its n-grams, with quantised probabilities beside them, and
+Elias-Fano coded pointers say where the successors of each n-gram of the order below
+begin.  Orders are interpolated by Witten-Bell: the more different words have
+followed a context for its count, the more the shorter context weighs.
 """
 
 from __future__ import annotations
@@ -24,8 +28,6 @@ from ledgerlens.llm.words import mix, text_slices
 BLOCK_BYTES = 8 << 20
 #: Blocks whose share of the keys one shard takes on average.
 SHARD_BLOCKS = 4
-#: Weight of the word pair against the single word.
-PAIR_WEIGHT = 0.1
 #: Probabilities are kept as multiples of this in log10.
 QUANTUM = 1 / 2048
 END = np.uint64(0x51ED270B7F4A7C15)
@@ -62,8 +64,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield row()
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token hashes of all texts in a row, each text closed by END; each token's pair with the one before; tokens per text."""
+def _tokens(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the tokens of all texts in a row, of their pairs and of their triples; the positions where triples end; tokens per text.
+
+    Each text is closed by END and begins after one.  Its first token ends no triple."""
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for s in text_slices(texts):
         hashes.append(s.hashes(fold_case=True))
@@ -74,7 +78,10 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inner[np.cumsum(counts) - 1] = False
     tokens[inner] = np.concatenate(hashes)
     before = np.concatenate([[END], tokens[:-1]])             # a text begins after an END
-    return tokens, mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens), counts
+    pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+    later = np.flatnonzero(np.concatenate([[False], inner[:-1]]))
+    triples = mix(pairs[later - 1] * np.uint64(0xD6E8FEB86659FD93) + tokens[later])
+    return [tokens, pairs, triples], later, counts
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,86 +92,173 @@ def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np
     return different, place, np.searchsorted(different, np.arange(shards + 1, dtype=np.uint64) << np.uint64(48))
 
 
+def _messages(block: int, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """One row per order and shard that has keys, from each order's keys, shard edges and values."""
+    rows = []
+    for order, (different, edges, values) in enumerate(parts, 1):
+        raw = different.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+        # Byte planes of sorted keys compress better than the keys.
+        rows += [(block, order, s, np.ascontiguousarray(raw[a:b].T).tobytes(), values[a:b].tobytes())
+                 for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+    if rows:
+        names = ("block", "order", "shard", "keys", "counts")
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+
+class Counted:
+    """The different n-grams of a block's texts, by order, and how often its own training texts have them."""
+
+    def __init__(self, block: dict, shards: int):
+        keys, self.later, self.counts = _tokens(block["texts"].values)
+        learnt = np.repeat(~np.asarray(block["held_out"].values.to_numpy(zero_copy_only=False), bool), self.counts)
+        self.different, self.place, self.edges = zip(*[_by_shard(k, shards) for k in keys])
+        self.own = [np.bincount(p[x], minlength=len(d)).astype(np.uint32)
+                    for p, d, x in zip(self.place, self.different, (learnt, learnt, learnt[self.later]))]
+
+    def learn(self, answers: list[dict]) -> None:
+        """Takes the counts over all blocks, and adds each pair's and triple's context and last word."""
+        answered = _answered(answers, 3)
+        self.all = [a >> 1 for a in answered]
+        #: Contexts that other blocks have too.
+        self.shared = [(a & 1).astype(bool) for a in answered[:2]]
+        word, pair, triple = self.place
+        end = word[self.counts[0] - 1]
+        at = [np.zeros(len(d), np.int64) for d in self.different[1:]]
+        at[0][pair] = np.arange(len(pair))                    # one occurrence of each
+        at[1][triple] = self.later
+        self.context = [np.concatenate([[end], word[:-1]])[at[0]], pair[at[1] - 1]]
+        self.last = [word[a] for a in at]
+        self.ending = pair[at[1]]                             # the pair that each triple ends with
+        # Occurrences of an n-gram share the one successor that it is, so the shares of all blocks add up to whole numbers.
+        self.followers = [np.bincount(c, own / np.maximum(n, 1), len(d)) for c, own, n, d in
+                          zip(self.context, self.own[1:], self.all[1:], self.different)]
+
+
+def _answered(answers: list[dict] | None, orders: int) -> list[np.ndarray]:
+    """The values of each order, in the order of its keys."""
+    rows = sorted((a["order"], a["shard"], a["counts"]) for a in answers or [])
+    return [np.frombuffer(b"".join(c for o, _, c in rows if o == order), np.uint32).astype(np.int64) for order in range(1, orders + 1)]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {c: batch[c][i] for c in batch.schema.names}
+
+
 def _ask(shards: int):
     """Per block, order and shard: the different keys and how often the block's training texts have them."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                tokens, pairs, counts = _tokens(batch["texts"][i].values)
-                learnt = np.repeat(~np.asarray(batch["held_out"][i].values.to_numpy(zero_copy_only=False), bool), counts)
-                rows = []
-                for order, keys in ((1, tokens), (2, pairs)):
-                    different, place, edges = _by_shard(keys, shards)
-                    known = np.bincount(place[learnt], minlength=len(different)).astype(np.uint32)
-                    raw = different.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-                    # Byte planes of sorted keys compress better than the keys.
-                    rows += [(batch["block"][i].as_py(), order, s, np.ascontiguousarray(raw[a:b].T).tobytes(), known[a:b].tobytes())
-                             for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
-                names = ("block", "order", "shard", "keys", "counts")
-                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+        for block in _blocks(batches):
+            c = Counted(block, shards)
+            yield from _messages(block["block"].as_py(), list(zip(c.different, c.edges, c.own)))
+    return ask
+
+
+def _ask_followers(shards: int):
+    """Per block, order and shard: the contexts that other blocks have too, and the block's share of their successors."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            c = Counted(block, shards)
+            c.learn(block["answers"].as_py())
+            yield from _messages(block["block"].as_py(), [
+                (different[some], np.concatenate([[0], np.cumsum(some)])[edges], n[some].astype(np.float32))
+                for different, edges, n, some in zip(c.different, c.edges, c.followers, c.shared)])
     return ask
 
 
 ANSWERS = pa.schema([("block", pa.int64()), ("order", pa.int32()), ("shard", pa.int32()), ("counts", pa.binary()),
                      ("all", pa.int64()), ("different", pa.int64())])
+ANSWER_COLUMNS = "block long, order int, shard int, counts binary, all long, different long"
+
+
+def _answer(kind: type):
+    """The sums over all blocks for every key that was asked for, and one row with the shard's sums.
+
+    The lowest bit of each answer says whether several blocks asked."""
+    def answer(asked: pa.Table) -> pa.Table:
+        parts = []
+        for keys in asked["keys"].to_pylist():
+            planes = np.frombuffer(keys, np.uint8).reshape(KEY_BYTES, -1)
+            whole = np.zeros((planes.shape[1], 8), np.uint8)
+            whole[:, :KEY_BYTES] = planes.T
+            parts.append(whole.reshape(-1).view(np.uint64))
+        different, place = np.unique(np.concatenate(parts), return_inverse=True)
+        counts = np.concatenate([np.frombuffer(c, kind) for c in asked["counts"].to_pylist()])
+        total = np.rint(np.bincount(place, counts, len(different))).astype(np.int64)
+        several = np.bincount(place, minlength=len(different)) > 1
+        answers = np.split((np.minimum(total, 2**31 - 1) << 1 | several).astype(np.uint32)[place], np.cumsum([len(p) for p in parts])[:-1])
+        n, order, shard = len(parts), asked["order"][0].as_py(), asked["shard"][0].as_py()
+        return pa.Table.from_arrays([
+            pa.array(asked["block"].to_pylist() + [None], pa.int64()), pa.array([order] * (n + 1), pa.int32()),
+            pa.array([shard] * (n + 1), pa.int32()), pa.array([a.tobytes() for a in answers] + [None], pa.binary()),
+            pa.array([0] * n + [int(total.sum())], pa.int64()), pa.array([0] * n + [int((total > 0).sum())], pa.int64())],
+            schema=ANSWERS)
+    return answer
+
+
+class Packed:
+    """Numbers below ``1 << bits``, one after the other without gaps."""
+
+    def __init__(self, values: np.ndarray, bits: int, file):
+        self.bits = bits
+        planes = np.zeros((len(values), bits), np.uint8)
+        for bit in range(bits):
+            planes[:, bit] = values >> bit & 1
+        # Eight more bytes let every value be read as part of a 64-bit number.
+        self.data = _mapped(np.append(np.packbits(planes, bitorder="little"), np.zeros(8, np.uint8)), file)
 
-
-def _answer(asked: pa.Table) -> pa.Table:
-    """The counts over all blocks for every key that was asked for, and one row with the shard's sums."""
-    parts = []
-    for keys in asked["keys"].to_pylist():
-        planes = np.frombuffer(keys, np.uint8).reshape(KEY_BYTES, -1)
-        whole = np.zeros((planes.shape[1], 8), np.uint8)
-        whole[:, :KEY_BYTES] = planes.T
-        parts.append(whole.reshape(-1).view(np.uint64))
-    different, place = np.unique(np.concatenate(parts), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in asked["counts"].to_pylist()])
-    total = np.bincount(place, counts, len(different)).astype(np.int64)
-    answers = np.split(np.minimum(total, 2**32 - 1).astype(np.uint32)[place], np.cumsum([len(p) for p in parts])[:-1])
-    n, order, shard = len(parts), asked["order"][0].as_py(), asked["shard"][0].as_py()
-    return pa.Table.from_arrays([
-        pa.array(asked["block"].to_pylist() + [None], pa.int64()), pa.array([order] * (n + 1), pa.int32()),
-        pa.array([shard] * (n + 1), pa.int32()), pa.array([a.tobytes() for a in answers] + [None], pa.binary()),
-        pa.array([0] * n + [int(total.sum())], pa.int64()), pa.array([0] * n + [int((total > 0).sum())], pa.int64())],
-        schema=ANSWERS)
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        at = places * self.bits
+        eights = np.ndarray((len(self.data) - 7,), "<i8", self.data.data, strides=(1,))
+        return eights[at >> 3] >> (at & 7) & (1 << self.bits) - 1
 
 
 class EliasFano:
-    """A sorted sequence of different integers: low bits packed, high bits in unary."""
+    """A sequence that never falls, from 0 to ``bound``: low bits packed, high bits in unary."""
 
     def __init__(self, values: np.ndarray, bound: int, file):
-        self.low_bits = max(0, (bound // max(len(values), 1)).bit_length() - 1)
-        high = (values >> self.low_bits).astype(np.int64)
-        unary = np.zeros((bound >> self.low_bits) + len(values) + 1, np.uint8)
-        unary[high + np.arange(len(values))] = 1
-        low = np.zeros((len(values), self.low_bits), np.uint8)
-        for bit in range(self.low_bits):
-            low[:, bit] = values >> bit & 1
-        self.high = _mapped(np.packbits(unary), file)
-        # Eight more bytes let every value be read as part of a 64-bit number.
-        self.low = _mapped(np.append(np.packbits(low, bitorder="little"), np.zeros(8, np.uint8)), file)
-
-    def search(self, wanted: np.ndarray) -> np.ndarray:
-        """The place of each wanted value, which must be in the sequence."""
-        zeros = np.flatnonzero(np.unpackbits(self.high) == 0)
-        upto = zeros - np.arange(len(zeros))         # values up to each bucket of equal high bits
-        high = wanted >> self.low_bits
-        first, last = np.where(high > 0, upto[np.maximum(high - 1, 0)], 0), upto[high]
-        low = wanted & (1 << self.low_bits) - 1
-        open_ = np.flatnonzero(first < last - 1)
+        bits = max(0, (bound // max(len(values), 1)).bit_length() - 1)
+        unary = np.zeros((bound >> bits) + len(values) + 1, np.uint8)
+        unary[(values >> bits) + np.arange(len(values))] = 1
+        self.high, self.low = _mapped(np.packbits(unary), file), Packed(values, bits, file)
+        self.ones = np.flatnonzero(np.unpackbits(self.high))
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        return self.ones[places] - places << self.low.bits | self.low[places]
+
+
+class Level:
+    """The n-grams of one order that training texts have, by context and last word."""
+
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, n_contexts: int, n_words: int, file):
+        self.size = len(words)
+        self.pointers = EliasFano(np.searchsorted(contexts, np.arange(n_contexts + 1)), self.size, file)
+        self.words = Packed(words, n_words.bit_length(), file)
+
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The place of each n-gram, or -1; a context of -1 has no successors."""
+        found = np.full(len(words), -1)
+        asked = np.flatnonzero(contexts >= 0)
+        first, end = self.pointers[contexts[asked]], self.pointers[contexts[asked] + 1]
+        last, wanted = end.copy(), words[asked]
+        open_ = np.flatnonzero(first < last)
         while len(open_):
             middle = (first[open_] + last[open_]) // 2
-            left = self._low(middle) > low[open_]
-            last[open_[left]] = middle[left]
-            first[open_[~left]] = middle[~left]
-            open_ = open_[first[open_] < last[open_] - 1]
-        return first
+            less = self.words[middle] < wanted[open_]
+            first[open_[less]] = middle[less] + 1
+            last[open_[~less]] = middle[~less]
+            open_ = open_[first[open_] < last[open_]]
+        some = np.flatnonzero(first < end)
+        some = some[self.words[first[some]] == wanted[some]]
+        found[asked[some]] = first[some]
+        return found
+
 
-    def _low(self, places: np.ndarray) -> np.ndarray:
-        at = places * self.low_bits
-        eights = np.ndarray((len(self.low) - 7,), "<i8", self.low.data, strides=(1,))
-        return eights[at >> 3] >> (at & 7) & (1 << self.low_bits) - 1
+def _codes(probabilities: np.ndarray, file) -> np.ndarray:
+    # Pairs that end a text have no successors and deal out nothing.
+    return _mapped(np.minimum(np.rint(-np.log10(np.maximum(probabilities, 1e-30)) / QUANTUM), 65535).astype(np.uint16), file)
 
 
 def _mapped(values: np.ndarray, file) -> np.ndarray:
@@ -183,40 +277,49 @@ SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score
 
 def _score(shards: int, n_all: int, n_different: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                yield _score_block({c: batch[c][i] for c in batch.schema.names}, shards, n_all, n_different)
+        for block in _blocks(batches):
+            yield _score_block(block, shards, n_all, n_different)
     return score
 
 
 def _score_block(block: dict, shards: int, n_all: int, n_different: int) -> pa.RecordBatch:
-    tokens, pairs, counts = _tokens(block["texts"].values)
-    answers = sorted((a["order"], a["shard"], a["counts"]) for a in block["answers"].as_py())
-    known = [np.concatenate([np.frombuffer(c, np.uint32) for o, _, c in answers if o == order]).astype(np.int64)
-             for order in (1, 2)]
-    _, word, _ = _by_shard(tokens, shards)
-    _, pair, _ = _by_shard(pairs, shards)
-    end = word[np.cumsum(counts)[0] - 1]
-    before = np.concatenate([[end], word[:-1]])
+    c = Counted(block, shards)
+    c.learn(block["answers"].as_py())
+    for n, some, everywhere in zip(c.followers, c.shared, _answered(block["followers"].as_py(), 2)):
+        n[some] = everywhere >> 1
+    word = c.place[0]
     # Any smoothed word keeps half a count, and one more word stands for all unknown ones.
-    base = (known[0] + 0.5) / (n_all + 0.5 * (n_different + 1))
-    first = np.zeros(len(known[1]), np.int64)
-    first[pair] = np.arange(len(pair))                        # one occurrence of each pair
-    context = known[0][before[first]]
-    smoothed = np.where(context > 0, PAIR_WEIGHT * known[1] / np.maximum(context, 1)
-                        + (1 - PAIR_WEIGHT) * base[word[first]], base[word[first]])
-    n_words = len(known[0])
-    successors = before[first] * n_words + word[first]        # each word's successors, relative to it
-    order = np.argsort(successors)
+    base = (c.all[0] + 0.5) / (n_all + 0.5 * (n_different + 1))
+    # The part of a context's probability that the shorter context deals out.
+    rest = [np.where(n > 0, np.rint(f) / np.maximum(n + np.rint(f), 1), 1.0) for n, f in zip(c.all, c.followers)]
+    lower, logs = base[c.last[0]], np.log10(base)[word]
+    node = np.arange(len(base))                               # the place of each context in its level
+    contexts = np.concatenate([[word[c.counts[0] - 1]], word[:-1]])
+    positions = np.arange(len(word))
     with tempfile.TemporaryFile() as file:
-        level = EliasFano(successors[order], n_words * n_words, file)
-        codes = _mapped(np.minimum(np.rint(-np.log10(smoothed[order]) / QUANTUM), 65535).astype(np.uint16), file)
-        found = level.search(successors)                      # every pair once, then every token
-        logs = codes[found][pair] * -QUANTUM
-    starts = np.cumsum(counts) - counts
+        for i in (0, 1):
+            context, last, n = c.context[i], c.last[i], c.all[i + 1]
+            smoothed = n / np.maximum(c.all[i][context] + np.rint(c.followers[i][context]), 1) + rest[i][context] * lower
+            kept = np.flatnonzero(n)
+            kept = kept[np.lexsort((last[kept], node[context[kept]]))]
+            n_contexts = int(node.max()) + 1
+            level = Level(node[context[kept]], last[kept], n_contexts, len(base), file)
+            backed = np.ones(n_contexts)
+            backed[node[node >= 0]] = rest[i][node >= 0]
+            codes, backed = _codes(smoothed[kept], file), _codes(backed, file)
+            found = level.find(contexts, word[positions])
+            seen, unseen = found >= 0, (found < 0) & (contexts >= 0)
+            logs[positions[seen]] = codes[found[seen]] * -QUANTUM
+            logs[positions[unseen]] -= backed[contexts[unseen]] * QUANTUM
+            if i == 0:
+                node = np.full(len(n), -1)
+                node[kept] = np.arange(len(kept))
+                lower, positions = smoothed[c.ending], c.later
+                contexts = found[positions - 1]
+    starts = np.cumsum(c.counts) - c.counts
     return pa.RecordBatch.from_arrays(
-        [block["doc_ids"].values, block["held_out"].values, pa.array(counts, pa.int64()),
-         pa.array(np.add.reduceat((known[0][word] > 0).astype(np.int64), starts), pa.int64()),
+        [block["doc_ids"].values, block["held_out"].values, pa.array(c.counts, pa.int64()),
+         pa.array(np.add.reduceat((c.all[0][word] > 0).astype(np.int64), starts), pa.int64()),
          pa.array(np.add.reduceat(np.log10(base)[word], starts)), pa.array(np.add.reduceat(logs, starts))],
         names=[f.split()[0] for f in SCORES.split(", ")])
 
@@ -226,20 +329,28 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     The model learns from the documents that are not held out.  Tokens are the
     text's words, A-Z in lower case, and one end.  base_score is the log10
-    probability under single-word counts alone, score that of the model.  A null
+    probability under single-word counts alone, score that of the model, in which
+    up to two words before a token count.  A null
     text is empty; it still has its end."""
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", held_out.alias("held_out"), "text")
     blocks = rows.mapInArrow(_pack, "block long, doc_ids array<long>, held_out array<boolean>, texts array<string>")
     blocks = staged(blocks, "ngram_blocks")
     shards = blocks.count() // SHARD_BLOCKS + 1
-    answers = staged(blocks.mapInArrow(_ask(shards), MESSAGES).groupBy("order", "shard")
-                     .applyInArrow(_answer, "block long, order int, shard int, counts binary, all long, different long"),
-                     "ngram_counts")
+
+    def summed(messages: DataFrame, of: type, name: str) -> DataFrame:
+        return staged(messages.groupBy("order", "shard").applyInArrow(_answer(of), ANSWER_COLUMNS), name)
+
+    def by_block(answers: DataFrame, name: str) -> DataFrame:
+        return (answers.filter("block is not null").groupBy("block")
+                .agg(F.collect_list(F.struct("order", "shard", "counts")).alias(name)))
+
+    answers = summed(blocks.mapInArrow(_ask(shards), MESSAGES), np.uint32, "ngram_counts")
     sums = answers.filter("block is null and order = 1").agg(F.sum("all"), F.sum("different")).first()
     n_all, n_different = sums[0] or 0, sums[1] or 0
-    own = (answers.filter("block is not null").groupBy("block")
-           .agg(F.collect_list(F.struct("order", "shard", "counts")).alias("answers")))
-    return (blocks.join(own, "block").mapInArrow(_score(shards, n_all, n_different), SCORES)
+    known = blocks.join(by_block(answers, "answers"), "block")
+    followers = summed(known.mapInArrow(_ask_followers(shards), MESSAGES), np.float32, "ngram_followers")
+    return (known.join(by_block(followers, "followers"), "block", "left")
+            .mapInArrow(_score(shards, n_all, n_different), SCORES)
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"),
                     "base_score", "score"))
 

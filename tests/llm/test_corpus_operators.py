@@ -97,22 +97,37 @@ def test_shards_are_even_and_numbered_without_gaps(documents):
 
 
 def test_scores_equal_the_model_written_out(documents):
-    texts = _corpus()
-    rows = ngram_model.score_texts(documents(texts), F.col("doc_id") % 3 == 0).collect()
-    tokens = [re.findall(WORD, t or "") + [None] for t in texts]
-    single, pairs = collections.Counter(), collections.Counter()
+    texts = _corpus() + [" ".join(random.Random(i).choices("abcdE", k=60)) for i in range(12)]
+    tokens = [[w.lower() for w in re.findall(WORD, t or "")] + [None] for t in texts]
+    counts, follow = collections.Counter(), collections.defaultdict(set)
     for i, t in enumerate(tokens):
         if i % 3:
-            single.update(t)
-            pairs.update(zip([None] + t, t))
-    n, v, share = sum(single.values()), len(single), ngram_model.PAIR_WEIGHT
-    base = lambda w: (single[w] + 0.5) / (n + 0.5 * (v + 1))
-    model = lambda h, w: share * pairs[h, w] / single[h] + (1 - share) * base(w) if single[h] else base(w)
-    for r in rows:
-        t = tokens[r.doc_id]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(single[w] > 0 for w in t), n)
-        assert math.isclose(r.base_score, sum(math.log10(base(w)) for w in t), rel_tol=1e-9)
-        assert abs(r.score - sum(math.log10(model(h, w)) for h, w in zip([None] + t, t))) <= ngram_model.QUANTUM * len(t)
+            for k, w in enumerate(t):
+                before = ([None] + t)[max(k - 1, 0):k + 1]
+                for n in range(len(before) + 1):
+                    context = tuple(before[len(before) - n:])
+                    counts[context + (w,)] += 1
+                    follow[context].add(w)
+    n, v = sum(c for k, c in counts.items() if len(k) == 1), len(follow[()])
+    base = lambda w: (counts[w,] + 0.5) / (n + 0.5 * (v + 1))
+
+    def model(context, w):
+        if not context:
+            return base(w)
+        seen, different = counts[context], len(follow[context])
+        return (counts[context + (w,)] + different * model(context[1:], w)) / (seen + different) if seen else model(context[1:], w)
+
+    # In one block, and in blocks of a few documents that share the counts.
+    for blocks in (1, 7):
+        docs = documents(texts).repartition(blocks)
+        rows = ngram_model.score_texts(docs, F.col("doc_id") % 3 == 0).collect()
+        assert len(rows) == len(texts)
+        for r in rows:
+            t = tokens[r.doc_id]
+            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(counts[w,] > 0 for w in t), n)
+            assert math.isclose(r.base_score, sum(math.log10(base(w)) for w in t), rel_tol=1e-9)
+            want = sum(math.log10(model(tuple(([None] + t)[max(k - 1, 0):k + 1]), w)) for k, w in enumerate(t))
+            assert abs(r.score - want) <= ngram_model.QUANTUM * len(t)
 
 
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf_small):
