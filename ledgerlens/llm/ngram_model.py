@@ -89,32 +89,39 @@ def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np
     # The lowest bits choose the shard, the highest are the key inside it.
     order_key = (keys & np.uint64(0xFFFF)) % np.uint64(shards) << np.uint64(48) | keys >> np.uint64(16)
     different, place = np.unique(order_key, return_inverse=True)
-    return different, place, np.searchsorted(different, np.arange(shards + 1, dtype=np.uint64) << np.uint64(48))
+    return different, place.astype(np.int32), np.searchsorted(different, np.arange(shards + 1, dtype=np.uint64) << np.uint64(48))
 
 
-def _messages(block: int, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """One row per order and shard that has keys, from each order's keys, shard edges and values."""
-    rows = []
-    for order, (different, edges, values) in enumerate(parts, 1):
-        raw = different.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-        # Byte planes of sorted keys compress better than the keys.
-        rows += [(block, order, s, np.ascontiguousarray(raw[a:b].T).tobytes(), values[a:b].tobytes())
-                 for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+def _messages(block: int, order: int, different: np.ndarray, edges: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per shard that has keys of this order."""
+    raw = different.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+    # Byte planes of sorted keys compress better than the keys.
+    rows = [(block, order, s, np.ascontiguousarray(raw[a:b].T).tobytes(), values[a:b].tobytes())
+            for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
     if rows:
         names = ("block", "order", "shard", "keys", "counts")
         kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
+def _counted(block: dict, shards: int) -> tuple[np.ndarray, np.ndarray, Iterator[tuple]]:
+    """Where triples end, tokens per text, and for one order after the other: the different keys, each key's place, shard edges, own counts."""
+    keys, later, counts = _tokens(block["texts"].values)
+    learnt = np.repeat(~np.asarray(block["held_out"].values.to_numpy(zero_copy_only=False), bool), counts)
+
+    def orders() -> Iterator[tuple]:
+        for known in (learnt, learnt, learnt[later]):
+            different, place, edges = _by_shard(keys.pop(0), shards)
+            yield different, place, edges, np.bincount(place[known], minlength=len(different)).astype(np.uint32)
+    return later, counts, orders()
+
+
 class Counted:
     """The different n-grams of a block's texts, by order, and how often its own training texts have them."""
 
     def __init__(self, block: dict, shards: int):
-        keys, self.later, self.counts = _tokens(block["texts"].values)
-        learnt = np.repeat(~np.asarray(block["held_out"].values.to_numpy(zero_copy_only=False), bool), self.counts)
-        self.different, self.place, self.edges = zip(*[_by_shard(k, shards) for k in keys])
-        self.own = [np.bincount(p[x], minlength=len(d)).astype(np.uint32)
-                    for p, d, x in zip(self.place, self.different, (learnt, learnt, learnt[self.later]))]
+        self.later, self.counts, orders = _counted(block, shards)
+        self.different, self.place, self.edges, self.own = zip(*orders)
 
     def learn(self, answers: list[dict]) -> None:
         """Takes the counts over all blocks, and adds each pair's and triple's context and last word."""
@@ -151,8 +158,8 @@ def _ask(shards: int):
     """Per block, order and shard: the different keys and how often the block's training texts have them."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            c = Counted(block, shards)
-            yield from _messages(block["block"].as_py(), list(zip(c.different, c.edges, c.own)))
+            for order, (different, _, edges, own) in enumerate(_counted(block, shards)[2], 1):
+                yield from _messages(block["block"].as_py(), order, different, edges, own)
     return ask
 
 
@@ -162,9 +169,9 @@ def _ask_followers(shards: int):
         for block in _blocks(batches):
             c = Counted(block, shards)
             c.learn(block["answers"].as_py())
-            yield from _messages(block["block"].as_py(), [
-                (different[some], np.concatenate([[0], np.cumsum(some)])[edges], n[some].astype(np.float32))
-                for different, edges, n, some in zip(c.different, c.edges, c.followers, c.shared)])
+            for order, different, edges, n, some in zip((1, 2), c.different, c.edges, c.followers, c.shared):
+                yield from _messages(block["block"].as_py(), order, different[some],
+                                     np.concatenate([[0], np.cumsum(some)])[edges], n[some].astype(np.float32))
     return ask
 
 
@@ -210,7 +217,7 @@ class Packed:
         self.data = _mapped(np.append(np.packbits(planes, bitorder="little"), np.zeros(8, np.uint8)), file)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        at = places * self.bits
+        at = places.astype(np.int64) * self.bits
         eights = np.ndarray((len(self.data) - 7,), "<i8", self.data.data, strides=(1,))
         return eights[at >> 3] >> (at & 7) & (1 << self.bits) - 1
 
