@@ -106,7 +106,8 @@ def candidates(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFram
 def find_items(docs: DataFrame, items: DataFrame, into: str = "found") -> DataFrame:
     """``docs`` with a struct column ``into``: n_words, hits (word positions), items (ids as sorted strings) and near_items.
 
-    A null text has no words.  A row is judged by its own text, so repeated ids do no harm."""
+    A null text has no words.  A row is judged by its own text, so repeated or null ids
+    do no harm to hits and items; near_items are those of all rows with the same id."""
     windows = staged(item_windows(items), "benchmark_windows")
     texts = windows.select("item", "item_id", "item_words").distinct()
     phrases, near = candidates(docs, windows)
@@ -116,9 +117,10 @@ def find_items(docs: DataFrame, items: DataFrame, into: str = "found") -> DataFr
              .groupBy("doc_id").agg(F.collect_list("spot").alias("spots")))
     close = (near.join(texts, "item").groupBy("doc_id")
              .agg(F.collect_set(F.col("item_id").cast("string")).alias("near")))
-    leads = staged(close.join(spots, "doc_id", "left").select(F.struct("*").alias("__lead")), "benchmark_candidates")
+    spots = spots.withColumnRenamed("doc_id", "spot_doc")
+    leads = staged(close.join(spots, F.col("doc_id").eqNullSafe(F.col("spot_doc")), "left").drop("spot_doc").select(F.struct("*").alias("__lead")), "benchmark_candidates")
     words = F.when(F.col("__lead.spots").isNotNull(), _folded(_words(docs["text"])))
-    joined = docs.join(leads, docs["doc_id"] == F.col("__lead.doc_id"), "left").withColumn("__words", words)
+    joined = docs.join(leads, docs["doc_id"].eqNullSafe(F.col("__lead.doc_id")), "left").withColumn("__words", words)
     exact = F.filter("__lead.spots", lambda s: F.slice(F.col("__words"), F.greatest(s["start"], F.lit(0)) + 1,
                                                        F.size(s["words"])) == s["words"])
     joined = joined.withColumn("__exact", F.coalesce(exact, F.array().cast(

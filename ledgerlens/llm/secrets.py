@@ -159,8 +159,9 @@ def _search(rules: tuple[Rule, ...]):
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """doc_id and ``spans`` (kind, start, end in code points) of every document, by start, then in the rules' order.
 
-    Matches of one rule do not overlap.  A null text has none."""
-    marked = docs.select("doc_id", "text").join(staged(candidates(docs, rules).distinct(), "secret_candidates"), "doc_id", "left")
+    Matches of one rule do not overlap.  A null text has none.  Documents without an id are searched like all others."""
+    found = staged(candidates(docs, rules).distinct(), "secret_candidates").withColumnRenamed("doc_id", "candidate")
+    marked = docs.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
     spans = F.arrow_udf(_search(rules), "array<struct<kind:string,start:long,end:long>>").asNondeterministic()
     return marked.select("doc_id", spans("text", "kinds").alias("spans"))
 

@@ -68,6 +68,9 @@ def test_benchmark_windows_are_found_exactly(spark, documents):
     assert rows == [(0, 0, 0, False), (0, 0, 0, False), (14, 12, 1, True), (9, 0, 0, False), (4, 2, 1, True), (1, 0, 0, False)]
     assert decontamination.clean(documents(texts), items).count() == 4
     assert decontamination.clean(documents(texts), items.limit(0)).count() == 6
+    unnamed = documents(texts).withColumn("doc_id", F.lit(None).cast("long"))
+    assert sorted(r.n_hit for r in decontamination.contamination(unnamed, items).collect()) == [0, 0, 0, 0, 2, 12]
+    assert decontamination.clean(unnamed, items).count() == 4
 
 
 def test_mix_meets_its_targets(documents):

@@ -82,6 +82,12 @@ def test_secrets_are_found_where_they_stand(documents):
     assert row.base_sha256 == hashlib.sha256(b"assign:17:41,hex:23:41").hexdigest()
 
 
+def test_secrets_are_found_without_an_id(documents):
+    # These credentials are made up for the test.
+    docs = documents(["password = 'abcdefghijkl'", "AKIA" + "Z" * 16, "nothing"]).selectExpr("CAST(NULL AS LONG) AS doc_id", "text")
+    assert sorted(r.spans for r in secrets.secret_digest(docs).collect()) == ["", "access:0:20", "assign:0:24"]
+
+
 def test_logins_in_urls_have_any_length_and_scheme(documents):
     # These credentials are made up for the test.
     logins = [f"https://bot:{'x' * 93}@h", f"https://{'u' * 80}:p@h", "redis://:pw@h", "postgresql+psycopg2://u:p@h", "S3://u:p@h"]
