@@ -1,6 +1,5 @@
 """Curated tables and incremental state: replays, batching and restarts agree."""
 
-import datetime
 import math
 import uuid
 
@@ -101,9 +100,13 @@ def _close_features(got, want):
 
 
 def test_incremental_features_resume_and_match_one_pass(spark, sf_small):
-    txns = tables.transactions(spark, sf_small).filter("received_at < '2025-02-10'")
+    # Every row arrives on the first day of its month, so few commits cover the whole table.
+    txns = tables.transactions(spark, sf_small)
+    kind = txns.schema["received_at"].dataType
+    txns = txns.withColumn("received_at", F.date_trunc("month", "received_at").cast(kind))
     state = _state(spark, "inc")
-    early = datetime.date(2025, 1, 12)
+    days = sorted(r[0] for r in txns.select(F.to_date("received_at")).distinct().collect() if r[0])
+    early = days[len(days) // 2]
     first = incremental.apply_arrival_days(spark, txns, state, until=early)
     assert incremental.newest_committed_day(spark, state) == early
     _close_features(first, features.numeric_features(txns.filter(F.to_date("received_at") <= F.lit(early))))
