@@ -2,12 +2,13 @@
 
 Each function takes a SparkSession and the folder that holds the tables, one
 Parquet dataset each: ``documents`` (doc_id, text, lang, source), ``pages``
-(page_id, url, html) and ``benchmark`` (item_id, text).
+(page_id, url, html), ``benchmark`` (item_id, text) and ``labels`` (doc_id,
+quality, toxic).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import (decontamination, jaccard_join, mixing, ngram_model, page_text, quality_rules,
+from ledgerlens.llm import (byte_pairs, decontamination, filter_audit, jaccard_join, mixing, ngram_model, page_text, quality_rules,
                             repeated_passages, secrets, sharding, token_counts)
 from ledgerlens.sources.tables import table_path
 
@@ -64,3 +65,13 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where passwords, keys and other credentials stand in every document."""
     return secrets.secret_digest(read(spark, data_dir, "documents"))
+
+
+def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair token ids and of the text that they decode to."""
+    return byte_pairs.encoding_digest(read(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language in each of their 120 orders, and which labelled documents that costs."""
+    return filter_audit.interactions(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
