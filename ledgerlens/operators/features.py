@@ -18,12 +18,12 @@ def _keyed(txns: DataFrame) -> DataFrame:
     return txns.filter(F.col(KEY).isNotNull())
 
 
-def prepared(txns: DataFrame) -> DataFrame:
+def prepared(txns: DataFrame, keep=()) -> DataFrame:
     """Transactions with a non-null key and the per-row values the aggregates use,
     computed once per row: the amount without NaN and the letters-only
-    description."""
+    description.  Columns named in ``keep`` are carried through."""
     return _keyed(txns).select(
-        KEY, "transaction_id",
+        KEY, "transaction_id", *keep,
         amounts.clean_amount("amount").alias("_amount"),
         text.letters_and_space_only("description").alias("_deleted"))
 
@@ -56,11 +56,14 @@ def numeric_feature_columns():
     ]
 
 
+def extended_flag_conditions() -> dict:
+    """By flag, whether the letters-only description of a ``prepared`` row has one of its keywords."""
+    return {name: text.contains_any(F.col("_deleted"), pats) for name, pats in text.EXTENDED_KEYWORDS.items()}
+
+
 def extended_flag_aggs():
-    """Substring keyword flags over the letters-only description of ``prepared`` rows."""
-    cleaned = F.col("_deleted")
-    return [text.flag_max(text.contains_any(cleaned, pats)).alias(name)
-            for name, pats in text.EXTENDED_KEYWORDS.items()]
+    """Substring keyword flags over ``prepared`` rows."""
+    return [text.flag_max(found).alias(name) for name, found in extended_flag_conditions().items()]
 
 
 def baseline_flag_aggs(spaced: Column):

@@ -90,7 +90,7 @@ def score_both_rules(features: DataFrame, weights: dict, variant_col: str = "var
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FRACTION_TYPES = ("FLOAT", "DOUBLE")
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
 
 
 def _is_number_type(t: Column) -> Column:
@@ -121,7 +121,7 @@ def _flag_field(name: str):
              .when(t == "BOOLEAN", F.when(as_text == "true", 1).when(as_text == "false", 0))
              .when(t.isin(*_INTEGER_TYPES) | (t.isin(*_FRACTION_TYPES) | t.startswith("DECIMAL")) & integral,
                    as_num.try_cast("int"))
-             .when((t == "STRING") & as_text.rlike(INTEGER_TEXT), as_text.try_cast("int")))
+             .when((t == "STRING") & as_text.rlike(INTEGER_TEXT), as_text.try_cast("double").try_cast("int")))
     failure = F.when(value.isNull(), F.lit(f"invalid:{name}"))
     return value, failure
 
@@ -146,10 +146,11 @@ def validate_requests(requests: DataFrame, keep=()) -> DataFrame:
     text once, then decide.  Each step stays small enough for generated code."""
     keep = list(keep)
     fields = ("customer_id",) + MODEL_INPUTS
-    # The parser stops after the first value; a 0 behind the body shows that the body ended there.
-    listed = requests.select("request_id", "variant", *keep,
-                             F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))).alias("_l"))
-    alone = (F.try_variant_get("_l", "$[1]", "string") == "0") & F.try_variant_get("_l", "$[2]", "variant").isNull()
+    # The parser stops after the first value.  The body's own hash behind it shows that the body ended there:
+    # no body can hold its own hash, so none can close the list before it.
+    listed = requests.select("request_id", "variant", *keep, F.sha2("body", 256).alias("_h"),
+                             F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), F.sha2("body", 256), F.lit('"]'))).alias("_l"))
+    alone = (F.try_variant_get("_l", "$[1]", "string") == F.col("_h")) & F.try_variant_get("_l", "$[2]", "variant").isNull()
     parsed = listed.select("request_id", "variant", *keep,
                            F.when(alone, F.try_variant_get("_l", "$[0]", "variant")).alias("_v"))
     pulled = parsed.select(
@@ -211,7 +212,7 @@ def _sql_flag(f):
              f"WHEN t_{f} = 'BOOLEAN' THEN CASE WHEN s_{f} = 'true' THEN 1 ELSE 0 END "
              f"WHEN t_{f} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s_{f} AS INTEGER) "
              f"WHEN t_{f} = 'DOUBLE' AND NOT isinf({d}) AND {d} = floor({d}) THEN TRY_CAST({d} AS INTEGER) "
-             f"WHEN t_{f} = 'VARCHAR' AND regexp_full_match(s_{f}, '{INTEGER_TEXT[1:-1]}') THEN TRY_CAST(s_{f} AS INTEGER) END")
+             f"WHEN t_{f} = 'VARCHAR' AND regexp_full_match(s_{f}, '{INTEGER_TEXT[1:-1]}') THEN TRY_CAST({d} AS INTEGER) END")
     fail = f"CASE WHEN ({value}) IS NULL THEN 'invalid:{f}' END"
     return value, fail
 

@@ -3,26 +3,15 @@
 Order of work: read both inputs (a missing input fails the job before any
 output), write the quality reports of both, build the training set and write
 it as headered CSV sorted by customer_id, then compute the distribution
-summaries from the CSV as written.  Findings never stop the run.
+summaries from the set as written.  Findings never stop the run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from ledgerlens.operators import distributions, quality
 from ledgerlens.plans import training_sets
 from ledgerlens.sources import sinks
 
-TRAINING_SET_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()), T.StructField("num_transactions", T.LongType()),
-    T.StructField("avg_transaction_amount", T.DoubleType()), T.StructField("total_debit", T.DoubleType()),
-    T.StructField("total_credit", T.DoubleType()), T.StructField("balance_change", T.DoubleType()),
-    T.StructField("debit_credit_amount_ratio", T.DoubleType()), T.StructField("std_dev_amount", T.DoubleType()),
-    T.StructField("has_rent", T.IntegerType()), T.StructField("has_payroll", T.IntegerType()),
-    T.StructField("has_netflix", T.IntegerType()), T.StructField("has_tesco", T.IntegerType()),
-    T.StructField("has_bonus", T.IntegerType()), T.StructField("defaulted_within_90d", T.IntegerType())])
-
-
 SUMMARIES = ("hist_txn_count", "hist_avg_amount", "kde_avg_amount", "credit_debit_by_label")
 
 
@@ -32,8 +21,7 @@ def write_extended_training_set(spark: SparkSession, txns: DataFrame, outcomes:
     sinks.write_parquet(reports, f"{out_dir}/quality_report")
 
     training = training_sets.extended_training_set(txns, outcomes)
-    sinks.write_csv(training, f"{out_dir}/training_set", sort_by=["customer_id"])
-    written = sinks.read_csv(spark, f"{out_dir}/training_set", TRAINING_SET_SCHEMA)
+    written = sinks.write_csv_and_parquet(training, f"{out_dir}/training_set", sort_by=["customer_id"])
 
     summaries = (
         distributions.histogram(spark, written, "num_transactions"),
@@ -55,16 +43,6 @@ def run_extended_batch(spark: SparkSession, txns: DataFrame, outcomes: DataFrame
     return spark.createDataFrame(counts, "artifact string, rows bigint")
 
 
-BASELINE_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()), T.StructField("txn_count", T.LongType()),
-    T.StructField("total_debit", T.DoubleType()), T.StructField("total_credit", T.DoubleType()),
-    T.StructField("avg_amount", T.DoubleType()), T.StructField("all_desc", T.StringType()),
-    T.StructField("kw_rent", T.IntegerType()), T.StructField("kw_netflix", T.IntegerType()),
-    T.StructField("kw_tesco", T.IntegerType()), T.StructField("kw_payroll", T.IntegerType()),
-    T.StructField("kw_bonus", T.IntegerType()), T.StructField("defaulted_within_90d", T.IntegerType())])
-
-
 def run_baseline_batch(spark: SparkSession, txns: DataFrame, outcomes: DataFrame, out_dir: str) -> DataFrame:
     """Writes the baseline training set as headered CSV and returns it as written."""
-    sinks.write_csv(training_sets.baseline_training_set(txns, outcomes), f"{out_dir}/training_set")
-    return sinks.read_csv(spark, f"{out_dir}/training_set", BASELINE_SCHEMA)
+    return sinks.write_csv_and_parquet(training_sets.baseline_training_set(txns, outcomes), f"{out_dir}/training_set")

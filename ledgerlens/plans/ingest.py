@@ -8,7 +8,7 @@ the same uploads gives the same tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import batch_run, training_sets
+from ledgerlens.plans import training_sets
 from ledgerlens.sources import csv_files, csv_lines, sinks
 
 
@@ -28,8 +28,8 @@ def run_uploaded_training_set(spark: SparkSession, transaction_files: str, outco
     txns, bad_txns, _ = csv_files.read_transactions(spark, transaction_files)
     outs, bad_outs, _ = csv_files.read_outcomes(spark, outcome_files)
     sinks.write_parquet(bad_txns.unionByName(bad_outs), f"{out_dir}/quarantine")
-    sinks.write_csv(training_sets.extended_training_set(txns, outs), f"{out_dir}/training_set", sort_by=["customer_id"])
-    return sinks.read_csv(spark, f"{out_dir}/training_set", batch_run.TRAINING_SET_SCHEMA)
+    return sinks.write_csv_and_parquet(training_sets.extended_training_set(txns, outs), f"{out_dir}/training_set",
+                                       sort_by=["customer_id"])
 
 
 def run_outcome_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:

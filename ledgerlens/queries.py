@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators import activity, distributions, evaluation, features, labels, quality, scoring, training
-from ledgerlens.plans import batch_run, incremental, ingest, scoring_jobs, training_sets, upserts
+from ledgerlens.plans import batch_run, incremental, ingest, point_in_time, scoring_jobs, training_sets, upserts
 from ledgerlens.session import job_folder
 from ledgerlens.sources import sinks, tables
 
@@ -40,6 +40,12 @@ def baseline_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_run.run_baseline_batch(spark, txns, outs, job_folder(spark, "baseline_training_set"))
 
 
+def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features from the transactions known 90 days before each customer's outcome was recorded; written as CSV."""
+    txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
+    return point_in_time.run_point_in_time_training_set(spark, txns, outs, job_folder(spark, "point_in_time_training_set"))
+
+
 # Features ------------------------------------------------------------------
 
 def customer_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,6 +253,14 @@ def score_monitoring_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring_jobs.score_monitoring(requests, scoring.active_model(coefficients))
 
 
+def served_score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how the scores of keyed requests agree with the outcome recorded next for the customer."""
+    requests, outs, coefficients = tables.read_tables(
+        spark, data_dir, schemas.SCORE_REQUESTS, schemas.OUTCOMES, schemas.MODEL_COEFFICIENTS)
+    return point_in_time.run_served_score_accuracy(spark, requests, outs, coefficients,
+                                                   job_folder(spark, "served_score_accuracy"))
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model input's mean and deviation in requests against customers' features."""
     txns, requests = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.SCORE_REQUESTS)

@@ -36,7 +36,7 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A quoted field without its quotes and with doubled quotes made single."""
-    quoted = field.rlike('^"(?:[^"]|"")*"$')
+    quoted = field.rlike(r'^"[^"]*+(?:""[^"]*+)*+"\z')
     return F.when(quoted, F.regexp_replace(
         F.substring(field, F.lit(2), F.length(field) - F.lit(2)), '""', '"')).otherwise(field)
 

@@ -77,4 +77,5 @@ def test_csv_reader_numbers_lines_in_file_order(spark):
     _write(folder, "a.csv", SAMPLE_TRANSACTIONS)
     lines = csv_files.numbered_lines(spark, folder).orderBy("line_no").collect()
     assert [r.line_no for r in lines] == list(range(1, len(SAMPLE_TRANSACTIONS) + 1))
-    assert [r.line for r in lines] == SAMPLE_TRANSACTIONS
+    # Lines keep their carriage return until they are parsed.
+    assert [r.line.removesuffix("\r") for r in lines] == SAMPLE_TRANSACTIONS

@@ -1,6 +1,8 @@
 """Physical plans: one scan of the transactions, no Python evaluation, no global windows on rows."""
 
 from ledgerlens import queries as q
+from ledgerlens.plans import training_sets
+from ledgerlens.sources import tables
 
 
 def _plan(df):
@@ -8,15 +10,19 @@ def _plan(df):
 
 
 def test_extended_training_set_scans_transactions_once(spark, sf_small):
-    plan = _plan(q.extended_training_set(spark, sf_small))
+    txns, outs = tables.transactions(spark, sf_small), tables.outcomes(spark, sf_small)
+    plan = _plan(training_sets.extended_training_set(txns, outs))
     assert plan.count("bank_txns.parquet") == 1
     assert plan.count("Exchange hashpartitioning") <= 2
 
 
 def test_feature_jobs_stay_in_the_jvm(spark, sf_small):
-    for job in (q.extended_training_set, q.baseline_training_set, q.customer_word_flags, q.transactions_quality_report,
-                q.rolling_30d_customer_features, q.score_monitoring_daily, q.feature_drift_report):
-        plan = _plan(job(spark, sf_small))
+    txns, outs = tables.transactions(spark, sf_small), tables.outcomes(spark, sf_small)
+    sets = [f(txns, outs) for f in (training_sets.extended_training_set, training_sets.baseline_training_set)]
+    jobs = (q.customer_word_flags, q.transactions_quality_report, q.rolling_30d_customer_features, q.score_monitoring_daily,
+            q.feature_drift_report)
+    for df in sets + [job(spark, sf_small) for job in jobs]:
+        plan = _plan(df)
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
