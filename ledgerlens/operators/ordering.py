@@ -72,3 +72,21 @@ def exact_quantiles(values: DataFrame, col: str, probabilities, n_buckets: int =
         lo_v, hi_v = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double")
         parts.append(F.when(F.col(f"_f{i}") == 0, lo_v).otherwise(F.col(f"_g{i}") * lo_v + F.col(f"_f{i}") * hi_v))
     return ranked.agg(*cols).select(F.array(*parts).alias("q"))
+
+
+def store_numbered(df: DataFrame, order_cols, path: str) -> DataFrame:
+    """``df`` stored at ``path`` and read back with ``position``: each row's 0-based place in the order of ``order_cols``.
+
+    Rows are dealt to tasks by ranges of all ``order_cols``, so rows that tie on
+    the first ones are spread too.  Only the row count of each task is ordered as
+    a whole.  Storing fixes the tasks' rows before they are counted."""
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+              .select("*", F.spark_partition_id().alias("_task"), in_task.alias("_row")))
+    placed.write.mode("overwrite").parquet(path)
+    stored = df.sparkSession.read.schema(placed.schema).parquet(path)
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = stored.groupBy("_task").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # One row per task of the sort.
+    return stored.join(F.broadcast(tasks), "_task").select(*df.columns, (F.col("_before") + F.col("_row")).alias("position"))

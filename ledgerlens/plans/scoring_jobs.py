@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators import features, scoring
 from ledgerlens.schemas import MODEL_INPUTS, NUMERIC_INPUTS
-from ledgerlens.sources import sinks
+from ledgerlens.sources import csv_files, sinks
 
 KEYED_PREDICTION_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("customer_id", T.StringType()),
@@ -73,6 +73,32 @@ def run_request_validation(spark: SparkSession, requests: DataFrame, out_dir: st
     return spark.read.schema(CHECKED_SCHEMA).parquet(out_dir).select(*checked.columns)
 
 
+RECORD_PREDICTION_SCHEMA = T.StructType([
+    T.StructField("variant", T.StringType()), T.StructField("customer_id", T.StringType()),
+    T.StructField("probability", T.DoubleType()), T.StructField("prediction", T.IntegerType())])
+
+
+def run_record_file_scoring(spark: SparkSession, keyed_files: str, plain_files: str, coefficients: DataFrame,
+                            out_dir: str) -> DataFrame:
+    """Scores files of feature records, one JSON object per line, under the rules of their variant.
+
+    Both arguments are paths or globs.  Writes the predictions as JSON lines and
+    the rejected lines with file, line and reason; returns the predictions as
+    written.  Keyed probabilities have four decimals, plain ones are unrounded."""
+    weights = scoring.active_model(coefficients)
+    records = csv_files.read_json_lines(spark, keyed_files, "keyed").unionByName(
+        csv_files.read_json_lines(spark, plain_files, "plain"))
+    checked = scoring.validate_requests(scoring.spread_for_parsing(records), keep=("file_name", "line_no"))
+    scored = scoring.score_both_rules(checked, weights, keep=("customer_id", "file_name", "line_no", "reason", "valid"))
+    _write_split_by_validity(scored, f"{out_dir}/checked")
+    stored = spark.read.schema(scored.schema).parquet(f"{out_dir}/checked")
+    rounded = F.when(F.col("variant") == "keyed", scoring.round4_half_even(F.col("probability"))).otherwise(F.col("probability"))
+    sinks.write_parquet(stored.filter("NOT valid").select("file_name", "line_no", "reason"), f"{out_dir}/rejects")
+    sinks.write_jsonl(stored.filter("valid").withColumn("probability", rounded).select(*RECORD_PREDICTION_SCHEMA.fieldNames()),
+                      f"{out_dir}/predictions")
+    return spark.read.schema(RECORD_PREDICTION_SCHEMA).json(f"{out_dir}/predictions")
+
+
 def customer_scores(txns: DataFrame, weights: dict) -> tuple:
     """(predictions, rejects) for every customer's baseline model inputs.
 

@@ -9,8 +9,9 @@ folder under the session's checkpoint directory and return the main result.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens import schemas
-from ledgerlens.operators import activity, distributions, evaluation, features, labels, quality, scoring, training
-from ledgerlens.plans import batch_run, incremental, ingest, point_in_time, scoring_jobs, training_sets, upserts
+from ledgerlens.operators import (activity, distributions, evaluation, features, labels, quality, request_schema, scoring,
+                                  training, words)
+from ledgerlens.plans import batch_run, incremental, ingest, point_in_time, retraining, scoring_jobs, training_sets, upserts
 from ledgerlens.session import job_folder
 from ledgerlens.sources import sinks, tables
 
@@ -261,6 +262,11 @@ def served_score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
                                                    job_folder(spark, "served_score_accuracy"))
 
 
+def request_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field name and value type that clients send, how often and since when."""
+    return request_schema.request_schema_report(tables.score_requests(spark, data_dir))
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model input's mean and deviation in requests against customers' features."""
     txns, requests = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.SCORE_REQUESTS)
@@ -306,6 +312,19 @@ def train_default_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/model_coefficients").select("term", "weight")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains on the older outcomes, compares with the active model on the newest, and activates the better one."""
+    txns, outs, coefficients = tables.read_tables(
+        spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES, schemas.MODEL_COEFFICIENTS)
+    return retraining.retrain_and_promote(spark, txns, outs, coefficients, job_folder(spark, "retrain_and_promote"))
+
+
+def word_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per description word: customers with it, their default rate and the money spent."""
+    txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
+    return words.word_default_rates(txns, outs)
+
+
 # Training-set summaries ----------------------------------------------------
 
 def _training_set(spark, data_dir):

@@ -51,10 +51,10 @@ def read_outcomes(spark: SparkSession, path: str):
 
 
 def read_json_lines(spark: SparkSession, path: str, variant: str) -> DataFrame:
-    """Scoring requests from JSON Lines files: one body per line, numbered as request ids."""
+    """Scoring requests from JSON Lines files: one body per line, with the file and line that it came from."""
     lines = numbered_lines(spark, path)
     return lines.select(
         F.xxhash64("file_name", "line_no").alias("request_id"),
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
         F.lit(variant).alias("variant"),
-        F.col("line").alias("body"))
+        F.col("line").alias("body"), "file_name", "line_no")
