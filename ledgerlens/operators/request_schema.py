@@ -16,17 +16,19 @@ def json_type(value) -> "F.Column":
 def request_schema_report(requests: DataFrame) -> DataFrame:
     """Per variant, top-level field and type: requests, their share of the variant's bodies, first and last arrival.
 
-    Bodies that are not one JSON object are left out.  Every body is parsed and
-    unnested once and reduced before the shuffle, however many names clients
-    make up.  The row of its first field, or an empty row, stands for the body
-    in the variant's total."""
-    bodies = scoring.parsed_bodies(scoring.spread_for_parsing(requests), keep=("received_at",)).filter(F.col("_v").isNotNull())
-    fields = bodies.lateralJoin(requests.sparkSession.tvf.variant_explode_outer(F.col("_v").outer()))
-    seen = fields.groupBy("variant", F.col("key").alias("field"), json_type("value").alias("type")).agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("_bodies"),
-        F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
-    totals = seen.groupBy("variant").agg(F.sum("_bodies").alias("_total"))
-    return seen.filter(F.col("field").isNotNull()).join(totals, "variant").select(
+    Bodies that are not one JSON object are left out.  Every body is parsed once
+    and unnested next to a mark that stands for the body itself, so that bodies
+    without fields count in the variant's total too.  The rows are reduced before
+    the shuffle, however many names clients make up."""
+    bodies = scoring.parsed_bodies(scoring.spread_for_parsing(requests), keep=("received_at",))
+    mark = F.when(F.col("_v").isNotNull(), F.parse_json(F.lit('{"body": 0}')))
+    both = F.array(F.struct(F.lit(True).alias("is_body"), mark.alias("v")), F.struct(F.lit(False).alias("is_body"), F.col("_v").alias("v")))
+    unnested = bodies.select("variant", "received_at", F.explode(both).alias("b")).select("variant", "received_at", "b.*")
+    fields = unnested.lateralJoin(requests.sparkSession.tvf.variant_explode(F.col("v").outer()))
+    seen = fields.groupBy("variant", "is_body", F.col("key").alias("field"), json_type("value").alias("type")).agg(
+        F.count(F.lit(1)).alias("requests"), F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
+    totals = seen.filter("is_body").select("variant", F.col("requests").alias("_total"))
+    return seen.filter("NOT is_body").join(totals, "variant").select(
         "variant", "field", "type", "requests", (F.col("requests") / F.col("_total")).alias("share"),
         "first_received", "last_received")
 

@@ -135,19 +135,14 @@ def spread_for_parsing(requests: DataFrame) -> DataFrame:
 def parsed_bodies(requests: DataFrame, keep=()) -> DataFrame:
     """request_id, variant, the columns in ``keep`` and ``_v``: the body as VARIANT, null unless it is one JSON object.
 
-    Of a name that repeats within an object, the last value counts."""
-    spark, repeats = requests.sparkSession, "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(repeats)
-    # The parser takes the setting over when the expression is built.
-    spark.conf.set(repeats, "true")
-    try:
-        # The parser stops after the first value.  The body's own hash behind it shows that the body ended there:
-        # no body can hold its own hash, so none can close the list before it.
-        listed = requests.select(
-            "request_id", "variant", *keep, F.sha2("body", 256).alias("_h"),
-            F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), F.sha2("body", 256), F.lit('"]'))).alias("_l"))
-    finally:
-        spark.conf.set(repeats, before)
+    Of a name that repeats within an object, the last value counts.  Spark has a
+    session setting for that and reads it when the query runs, so it stays set."""
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value.  The body's own hash behind it shows that the body ended there:
+    # no body can hold its own hash, so none can close the list before it.
+    listed = requests.select(
+        "request_id", "variant", *keep, F.sha2("body", 256).alias("_h"),
+        F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), F.sha2("body", 256), F.lit('"]'))).alias("_l"))
     alone = (F.try_variant_get("_l", "$[1]", "string") == F.col("_h")) & F.try_variant_get("_l", "$[2]", "variant").isNull()
     values = listed.select("request_id", "variant", *keep, F.when(alone, F.try_variant_get("_l", "$[0]", "variant")).alias("_v"))
     return values.withColumn("_v", F.when(F.schema_of_variant("_v").startswith("OBJECT"), F.col("_v")))

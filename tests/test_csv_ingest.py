@@ -66,3 +66,22 @@ def test_fields_split_at_commas_outside_quotes(spark):
     lines = {",a": ["", "a"], 'a "q,r" b,c': ['a "q,r" b', "c"], f"{long},e": [long, "e"], ",": ["", ""], '"a""b",': ['"a""b"', ""]}
     rows = spark.createDataFrame([(k,) for k in lines], "l string").select("l", csv_lines.split_fields(F.col("l")).alias("f"))
     assert {r.l: r.f for r in rows.collect()} == lines
+
+
+def test_a_long_quoted_field_loses_its_quotes(spark):
+    text = 'say ""hi"", ' * 90_000
+    typed, _, _ = csv_lines.transactions_from_lines(_lines(spark, [HEADER, f'T1,C1,2025-01-02T03:04:05,1,credit,"{text}"\r']))
+    assert typed.first().description == text.replace('""', '"')
+
+
+def test_values_with_line_breaks_survive_a_csv_round_trip(spark):
+    import uuid
+    from ledgerlens.session import checkpoint_root
+    from ledgerlens.sources import sinks
+
+    rows = [("C\n1", "a\r\nb"), ("C2", ' "q", '), ("C3", None), ("C4", "")]
+    df = spark.createDataFrame(rows, "customer_id string, t string")
+    path = f"{checkpoint_root(spark)}/tests/csv/{uuid.uuid4().hex}"
+    stored = sinks.write_csv_and_parquet(df, path, sort_by=["customer_id"])
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(rows)
+    assert sorted(tuple(r) for r in sinks.read_csv(spark, path, df.schema).collect()) == sorted(rows)
