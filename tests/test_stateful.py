@@ -3,6 +3,7 @@
 import math
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features
@@ -36,40 +37,42 @@ def _expected_curated(txns):
 
 def test_curated_upsert_matches_latest_row_per_id(spark, odd_dir):
     txns = tables.transactions(spark, odd_dir)
-    got = upserts.apply_export_files(spark, txns, _state(spark, "curated"), files_per_commit=32, block_size=1000)
+    got = upserts.apply_export_files(spark, txns, _state(spark, "curated"), fold_after=50, block_size=1000)
     assert _rows(got, 0) == _expected_curated(txns)
 
 
-def test_curated_upsert_is_the_same_per_file_batched_replayed_and_resumed(spark, sf_small):
-    txns = tables.transactions(spark, sf_small)
+def _first_files(txns, n):
     names = [r[0] for r in txns.select("source_file").distinct().orderBy("source_file").collect()]
-    one_batch = _rows(upserts.apply_export_files(spark, txns, _state(spark, "c1"), files_per_commit=len(names)), 0)
+    return txns.filter(F.col("source_file").isin(*names[:n]))
 
-    state = _state(spark, "c2")
-    first_files = txns.filter(F.col("source_file").isin(*names[:12]))
-    per_file = upserts.apply_export_files(spark, first_files, state, files_per_commit=1)
-    assert _rows(per_file, 0) == _expected_curated(first_files)
-    resumed = upserts.apply_export_files(spark, txns, state, files_per_commit=40)
-    assert _rows(resumed, 0) == one_batch
-    replayed = upserts.apply_export_files(spark, txns, state, files_per_commit=40)
-    assert _rows(replayed, 0) == one_batch
-    assert one_batch == _expected_curated(txns)
 
+def test_curated_upsert_is_the_same_resumed_folded_and_replayed(spark, sf_small):
+    txns = _first_files(tables.transactions(spark, sf_small), 40)
+    state = _state(spark, "resumed")
+    first = _first_files(txns, 12)
+    assert _rows(upserts.apply_export_files(spark, first, state, fold_after=5), 0) == _expected_curated(first)
+    for _ in range(2):
+        assert _rows(upserts.apply_export_files(spark, txns, state, fold_after=9), 0) == _expected_curated(txns)
+    # Files that stand in the base and are applied again change nothing.
+    assert _rows(upserts.curated_transactions(spark, state, {r[0] for r in txns.select("source_file").distinct().collect()}), 0) == _expected_curated(txns)
 
-def test_curated_upsert_replays_a_staged_merge_after_a_stop(spark, sf_small):
-    txns = tables.transactions(spark, sf_small)
-    state = _state(spark, "c3")
-    expected = _rows(upserts.apply_export_files(spark, txns, _state(spark, "c4"), files_per_commit=50), 0)
-    upserts.apply_export_files(spark, txns, state, files_per_commit=50)
-    # Forget the progress of the last commit, as if the job stopped before recording it.
-    progress = spark.read.parquet(f"{state}/progress")
-    names = sorted(r[0] for r in progress.collect())
-    spark.createDataFrame([(n,) for n in names[:50]], "source_file string").write.mode("overwrite").parquet(
-        f"{state}/progress_kept")
-    kept = spark.read.parquet(f"{state}/progress_kept").collect()
-    spark.createDataFrame(kept, "source_file string").write.mode("overwrite").parquet(f"{state}/progress")
-    again = upserts.apply_export_files(spark, txns, state, files_per_commit=50)
-    assert _rows(again, 0) == expected
+
+@pytest.mark.parametrize("stop_in", ["_replace_blocks", "_file_list"])
+def test_a_stop_while_the_log_is_folded_loses_nothing(spark, sf_small, monkeypatch, stop_in):
+    txns = _first_files(tables.transactions(spark, sf_small), 10)
+    state, real, calls = _state(spark, "stopped"), getattr(upserts, stop_in), []
+
+    def stops(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return real(*args)
+
+    monkeypatch.setattr(upserts, stop_in, stops)
+    with pytest.raises(KeyboardInterrupt):
+        upserts.apply_export_files(spark, txns, state, fold_after=4, block_size=1000)
+    monkeypatch.undo()
+    assert _rows(upserts.apply_export_files(spark, txns, state, fold_after=4, block_size=1000), 0) == _expected_curated(txns)
 
 
 def test_outcomes_upsert_is_the_same_in_any_batches(spark, odd_dir):
@@ -116,19 +119,16 @@ def test_incremental_features_resume_and_match_one_pass(spark, sf_small):
     _close_features(again, done)
 
 
-def test_a_file_that_arrives_after_a_stop_is_not_lost(spark):
-    """A merge was staged and the job stopped; then a file with an earlier name arrives."""
+def test_a_file_with_an_earlier_name_may_arrive_later(spark):
     def export(name, txn, day):
         return spark.sql(f"""SELECT '{txn}' AS transaction_id, 'CUST_1' AS customer_id, TIMESTAMP_NTZ'2025-01-0{day}' AS txn_timestamp,
             1D AS amount, 'credit' AS txn_type, 'x' AS description, TIMESTAMP_NTZ'2025-01-0{day}' AS received_at,
             '{name}' AS source_file, 2L AS line_no""")
 
     state = _state(spark, "late_file")
-    a, b, c = export("f1", "T1", 1), export("f2", "T2", 2), export("f3", "T3", 3)
-    upserts.apply_export_files(spark, a, state)
+    a, b, c = export("f 1%/é.csv", "T1", 1), export("f 2=~", "T2", 2), export("f3", "T3", 3)
     upserts.apply_export_files(spark, a.unionByName(c), state)
-    # As if the job had stopped before it recorded the second file.
-    spark.createDataFrame([("f1",)], "source_file string").write.mode("overwrite").parquet(f"{state}/progress")
+    assert upserts.applied_files(spark, state, ["f 1%/é.csv", "f 2=~", "f3"]) == {"f 1%/é.csv", "f3"}
     got = upserts.apply_export_files(spark, a.unionByName(b).unionByName(c), state)
     assert sorted(r.transaction_id for r in got.collect()) == ["T1", "T2", "T3"]
-    assert upserts.applied_files(spark, state) == {"f1", "f2", "f3"}
+    assert upserts.applied_files(spark, state, ["f 1%/é.csv", "f 2=~", "f3"]) == {"f 1%/é.csv", "f 2=~", "f3"}
