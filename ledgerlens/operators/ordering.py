@@ -7,6 +7,7 @@ at most ``n_buckets`` rows whose running sums give each bucket's offset; inside
 a bucket a window partitioned by the bucket adds the local running sum.
 """
 
+import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -44,34 +45,58 @@ def with_prefix_totals(df: DataFrame, order_cols, sum_cols, n_buckets: int = DEF
                                         for c in sum_cols])
 
 
-def exact_quantiles(values: DataFrame, col: str, probabilities, n_buckets: int = 32) -> DataFrame:
-    """One row with an array of exact quantiles of ``col`` (nulls skipped).
+def order_statistics(values: DataFrame, col: str, ranks, lo: float, hi: float, weight: str = None, buckets: int = 1000) -> dict:
+    """The values at the given 0-based ``ranks`` of the sorted ``col`` (no nulls or NaN), which spans ``lo`` to ``hi``.
+
+    Counts the values in equal-width buckets, then again inside each bucket that
+    holds a wanted rank, until its values are all equal.  Each pass aggregates
+    before the shuffle and returns at most ``buckets`` + 2 rows per wanted rank,
+    so no task's share and no result grows with the table.  ``weight`` names a
+    column that says how often a value occurs."""
+    found, v = {}, F.col(col)
+    spans = {(lo, hi): (0, sorted(set(ranks)))}        # of each range: values before it, and the ranks in it
+    while spans:
+        inside, bucket = None, None
+        for i, (a, b) in enumerate(spans):
+            # Both ends are buckets of their own, so that a range always gets narrower.
+            place = F.least(F.greatest(F.floor((v - F.lit(a)) / F.lit(b / buckets - a / buckets)), F.lit(0)), F.lit(buckets - 1)) + 1
+            place = F.when(v == a, 0).when(v == b, buckets + 1).otherwise(F.coalesce(place, F.lit(1)))
+            here = v.between(a, b)
+            inside = F.when(here, i) if inside is None else inside.when(here, i)
+            bucket = F.when(here, place) if bucket is None else bucket.when(here, place)
+        rows = values.select(v, F.lit(1).alias("_w") if weight is None else F.col(weight).alias("_w"), inside.alias("i"), bucket.alias("b"))
+        counted = rows.filter("i IS NOT NULL").groupBy("i", "b").agg(
+            F.sum("_w").alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).orderBy("i", "b").collect()
+        narrower = {}
+        for i, (before, wanted) in enumerate(spans.values()):
+            for r in (r for r in counted if r.i == i):
+                here = [k for k in wanted if before <= k < before + r.n]
+                if r.lo == r.hi:
+                    found.update(dict.fromkeys(here, r.lo))
+                elif here:
+                    narrower[r.lo, r.hi] = (before, here)
+                before += r.n
+        spans = narrower
+    return found
+
+
+def exact_quantiles(values: DataFrame, col: str, probabilities, weight: str = None) -> list:
+    """Exact quantiles of ``col`` (no nulls or NaN), or nulls without values.
 
     The p-quantile of n sorted values v0..v(n-1) sits at position p(n-1) and
-    interpolates linearly between its two neighbours.  The values are first
-    reduced to (value, count) pairs by a grouping with partial aggregation;
-    running counts over the distinct values come from ``with_prefix_totals``;
-    each order statistic is then the value whose count range covers its rank.
-    No step holds all distinct values in one task; ``n_buckets`` sets how many
-    tasks share the running counts over the distinct values."""
-    hist = (values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
-            .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    n = hist.agg(F.sum("c").alias("n")).scalar()
-    ranked = with_prefix_totals(hist, ["v"], ["c"], n_buckets=n_buckets)
-
-    def at_rank(k):
-        covers = (F.col("c_before") <= k) & (k < F.col("c_before") + F.col("c"))
-        return F.max(F.when(covers, F.col("v")))
-
-    cols, parts = [], []
-    for i, p in enumerate(probabilities):
-        pos = F.lit(float(p)) * (n - 1).cast("double")
-        lo, hi = F.floor(pos), F.ceil(pos)
-        cols += [at_rank(lo).alias(f"_lo{i}"), at_rank(hi).alias(f"_hi{i}"),
-                 F.first(pos - lo).alias(f"_f{i}"), F.first(hi - pos).alias(f"_g{i}")]
-        lo_v, hi_v = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double")
-        parts.append(F.when(F.col(f"_f{i}") == 0, lo_v).otherwise(F.col(f"_g{i}") * lo_v + F.col(f"_f{i}") * hi_v))
-    return ranked.agg(*cols).select(F.array(*parts).alias("q"))
+    interpolates linearly between its two neighbours."""
+    total = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    st = values.agg(total.alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    if not st.n:
+        return [None] * len(probabilities)
+    positions = [p * (st.n - 1) for p in probabilities]
+    at = order_statistics(values, col, [k for x in positions for k in (math.floor(x), math.ceil(x))], st.lo, st.hi, weight)
+
+    def between(x):
+        low, high = at[math.floor(x)], at[math.ceil(x)]
+        return low if low == high else (math.ceil(x) - x) * low + (x - math.floor(x)) * high
+
+    return [float(between(x)) for x in positions]
 
 
 def store_numbered(df: DataFrame, order_cols, path: str) -> DataFrame:

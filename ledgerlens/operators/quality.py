@@ -5,6 +5,8 @@ grouping (duplicates, distinct ids) group with partial aggregation, so no check
 collects a table, a key or a range of ids into one task or to the driver.
 """
 
+import math
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import Window
 
 from ledgerlens.functions import amounts, ids
 from ledgerlens.operators.ordering import exact_quantiles
+from ledgerlens.session import job_folder
 
 AMOUNT = "amount"
 
@@ -125,32 +128,15 @@ def id_gaps(df: DataFrame, column: str, prefix: str, bucket: int = GAP_BUCKET) -
     return gaps.select("gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("gap_size"))
 
 
-def _amount_quartiles(txns: DataFrame) -> Column:
-    """Scalar subquery: exact quartiles of the amounts (NaN and null skipped), as an array."""
-    values = txns.select(amounts.clean_amount(AMOUNT).alias("_a"))
-    return exact_quantiles(values, "_a", [0.25, 0.5, 0.75]).scalar()
-
-
 def amount_describe(txns: DataFrame) -> DataFrame:
-    """count, mean, sample deviation, extremes and exact quartiles of amounts.
-
-    Quartiles come from a distributed histogram of the amounts with running
-    counts, so no task holds every distinct amount."""
-    a = amounts.clean_amount(AMOUNT)
-    agg = txns.agg(
-        F.count(a).alias("count"),
-        F.sum(a).alias("_sum"),
-        F.stddev_samp(a).alias("std"),
-        F.min(a).alias("min"),
-        _amount_quartiles(txns).alias("_q"),
-        F.max(a).alias("max"),
-    )
-    return agg.select(
-        "count",
-        amounts.mean_amount(F.col("_sum"), F.col("count")).alias("mean"),
-        "std", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-        "max")
+    """count, mean, sample deviation, extremes and exact quartiles of amounts (NaN and null skipped)."""
+    a = F.col(AMOUNT)
+    values = txns.select(amounts.clean_amount(AMOUNT).alias(AMOUNT)).filter(a.isNotNull())
+    q1, median, q3 = (F.lit(q).cast("double") for q in exact_quantiles(values, AMOUNT, [0.25, 0.5, 0.75]))
+    agg = values.agg(F.count(a).alias("count"), F.sum(a).alias("_sum"), F.stddev_samp(a).alias("std"),
+                     F.min(a).alias("min"), F.max(a).alias("max"))
+    return agg.select("count", amounts.mean_amount(F.col("_sum"), F.col("count")).alias("mean"), "std", "min",
+                      q1.alias("q1"), median.alias("median"), q3.alias("q3"), "max")
 
 
 def _bounds(txns: DataFrame) -> Column:
@@ -182,15 +168,6 @@ def debit_outliers(txns: DataFrame) -> DataFrame:
     return txns.filter((a < 0) & (a < _side_bound(txns, "debit")))
 
 
-def outlier_counts(txns: DataFrame) -> DataFrame:
-    """One row with the numbers of credit and debit outliers, from one scan."""
-    a = amounts.clean_amount(AMOUNT)
-    bounds = _bounds(txns)
-    return txns.agg(
-        F.count_if((a > 0) & (a > bounds["credit"])).alias("credit_outliers"),
-        F.count_if((a < 0) & (a < bounds["debit"])).alias("debit_outliers"))
-
-
 def outlier_preview(txns: DataFrame, per_side: int = 5) -> DataFrame:
     """The first outliers of each side in file order, numbered from 1."""
     cols = ["transaction_id", "customer_id", "txn_timestamp", "amount", "source_file", "line_no"]
@@ -218,68 +195,83 @@ def malformed_ids(checks) -> DataFrame:
 WARN_CHECKS = ("nulls", "duplicate_rows", "duplicate_keys", "id_missing", "credit_outliers", "debit_outliers")
 
 
-def _finding(table: str, check: str, column, value: Column) -> Column:
-    return F.struct(
-        F.lit(table).alias("table_name"), F.lit(check).alias("check"),
-        F.lit(column).cast("string").alias("column_name"), value.cast("double").alias("value"))
+def value_counts(df: DataFrame, id_columns, with_amounts: bool) -> DataFrame:
+    """How often each whole row, id, amount and null occurs, from one scan, as (kind, value, amount, n).
+
+    Every row of ``df`` becomes a few narrow entries, which one grouping counts:
+    'row' with a 128-bit hash of all columns, 'id:COLUMN' with the id, 'amount'
+    with the number, and 'null' with the name of each column that is null.  Each
+    count is taken before the shuffle as well, so a value that is everywhere is
+    one row per input split."""
+    names = df.columns
+    digest = F.concat_ws(":", F.hex(F.xxhash64(*names)), F.hex(F.xxhash64(F.lit(1), *reversed(names))))
+    none = F.lit(None).cast("double")
+
+    def entry(kind, value, amount=none):
+        return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"), amount.alias("amount"))
+
+    entries = [entry("row", digest), *[entry(f"id:{c}", F.col(c)) for c in id_columns]]
+    entries += [F.when(_null_aware(df, c).isNull(), entry("null", F.lit(c))) for c in names]
+    if with_amounts:
+        a = amounts.clean_amount(AMOUNT)
+        entries.append(F.when(a.isNotNull(), entry("amount", F.lit(None), a)))
+    return (df.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).select("e.*")
+            .groupBy("kind", "value", "amount").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _amount_findings(counts: DataFrame) -> dict:
+    """Statistics and outliers of counted amounts; deviations are taken from the mean, known by then."""
+    v, n = F.col("amount"), F.col("n")
+    sides = {"amount": F.lit(True), "credit": v > 0, "debit": v < 0}
+    first = counts.agg(F.min(v).alias("min"), F.max(v).alias("max"), *[
+        x for s, on in sides.items() for x in (F.sum(F.when(on, n)).alias(f"{s}_n"), F.sum(F.when(on, n * v)).alias(f"{s}_sum"))]).first()
+    size = {s: first[f"{s}_n"] or 0 for s in sides}
+    mean = {s: first[f"{s}_sum"] / size[s] if size[s] else None for s in sides}
+    squares = counts.agg(*[F.sum(F.when(on, n * (v - F.lit(mean[s])) * (v - F.lit(mean[s])))).alias(s) for s, on in sides.items()]).first()
+    std = {s: math.sqrt(squares[s] / (size[s] - 1)) if size[s] > 1 else None for s in sides}
+    outliers = {}
+    for side, sign in (("credit", 1), ("debit", -1)):
+        beyond = (v - F.lit(mean[side]) - F.lit(3 * sign * std[side])) * sign > 0 if std[side] is not None else F.lit(False)
+        outliers[side] = F.coalesce(F.sum(F.when(sides[side] & beyond, n)), F.lit(0)).alias(side)
+    found = counts.agg(*outliers.values()).first()
+    q1, median, q3 = exact_quantiles(counts, "amount", [0.25, 0.5, 0.75], weight="n")
+    return {"amount_count": size["amount"], "amount_mean": mean["amount"], "amount_std": std["amount"], "amount_min": first["min"],
+            "amount_q1": q1, "amount_median": median, "amount_q3": q3, "amount_max": first["max"],
+            "credit_outliers": found.credit, "debit_outliers": found.debit}
+
+
+REPORT_SCHEMA = "table_name string, check string, column_name string, value double, status string"
 
 
 def quality_report(df: DataFrame, table_name: str, key: str, id_checks, with_amounts: bool) -> DataFrame:
     """All findings of one table as (table_name, check, column_name, value, status) rows.
 
-    Column counts, amount statistics and outlier counts come from one
-    aggregation; duplicates and id ranges each add one grouped aggregation."""
-    a = amounts.clean_amount(AMOUNT)
-    base = [F.count(F.lit(1)).alias("_rows"),
-            *[F.count(_null_aware(df, c)).alias(f"_nn_{i}") for i, c in enumerate(df.columns)]]
-    if with_amounts:
-        bounds = _bounds(df)
-        base += [
-            F.count(a).alias("_a_n"), F.sum(a).alias("_a_sum"), F.stddev_samp(a).alias("_a_std"),
-            F.min(a).alias("_a_min"), _amount_quartiles(df).alias("_a_q"), F.max(a).alias("_a_max"),
-            F.count_if((a > 0) & (a > bounds["credit"])).alias("_out_c"),
-            F.count_if((a < 0) & (a < bounds["debit"])).alias("_out_d"),
-        ]
-    counts = df.agg(*base)
-    rows = [_finding(table_name, "rows", None, F.col("_rows")),
-            _finding(table_name, "columns", None, F.lit(len(df.columns)))]
-    for i, c in enumerate(df.columns):
-        rows.append(_finding(table_name, "non_null", c, F.col(f"_nn_{i}")))
-        rows.append(_finding(table_name, "nulls", c, F.col("_rows") - F.col(f"_nn_{i}")))
+    The table is read once: its ``value_counts`` are stored, and every finding
+    is a small aggregation of them."""
+    spark = df.sparkSession
+    path = job_folder(spark, "value_counts", uuid.uuid4().hex)
+    counts = value_counts(df, sorted({key, *[c for c, _ in id_checks]}), with_amounts)
+    counts.write.partitionBy("kind").parquet(path)
+    stored = spark.read.schema(counts.schema).parquet(path)
+    # One row per kind, and one per column with nulls.
+    kinds = {r.kind: r for r in stored.groupBy("kind").agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("surplus")).collect()}
+    nulls = {r.value: r.n for r in stored.filter("kind = 'null'").collect()}
+    rows = kinds["row"].n if kinds else 0
+    found = [("rows", None, rows), ("columns", None, len(df.columns))]
+    for c in df.columns:
+        found.append(("non_null", c, rows - nulls.get(c, 0)))
+        if c in nulls:
+            found.append(("nulls", c, nulls[c]))
+    found += [("duplicate_rows", None, kinds["row"].surplus if kinds else 0),
+              ("duplicate_keys", key, kinds[f"id:{key}"].surplus if kinds else 0)]
+    for column, prefix in id_checks:
+        st = id_stats(stored.filter(F.col("kind") == f"id:{column}"), "value", prefix).first()
+        found += [("id_min", column, st.min_id), ("id_max", column, st.max_id), ("id_missing", column, st.missing_ids)]
     if with_amounts:
-        rows += [
-            _finding(table_name, "amount_count", AMOUNT, F.col("_a_n")),
-            _finding(table_name, "amount_mean", AMOUNT, amounts.mean_amount(F.col("_a_sum"), F.col("_a_n"))),
-            _finding(table_name, "amount_std", AMOUNT, F.col("_a_std")),
-            _finding(table_name, "amount_min", AMOUNT, F.col("_a_min")),
-            _finding(table_name, "amount_q1", AMOUNT, F.col("_a_q")[0]),
-            _finding(table_name, "amount_median", AMOUNT, F.col("_a_q")[1]),
-            _finding(table_name, "amount_q3", AMOUNT, F.col("_a_q")[2]),
-            _finding(table_name, "amount_max", AMOUNT, F.col("_a_max")),
-            _finding(table_name, "credit_outliers", AMOUNT, F.col("_out_c")),
-            _finding(table_name, "debit_outliers", AMOUNT, F.col("_out_d")),
-        ]
-    findings = counts.select(_stack(rows).alias("r")).select("r.*")
-    # 'nulls' rows are listed only for columns that have some.
-    findings = findings.filter((F.col("check") != "nulls") | (F.col("value") > 0))
-
-    dup_rows = surplus_rows(df).select(_finding(table_name, "duplicate_rows", None, F.col("surplus_rows")).alias("r"))
-    # One grouping by the key serves both its duplicate count and, when the
-    # key is also an id column, its id range (parsed from the distinct keys).
-    key_groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    dup_keys = key_groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("surplus_rows")).select(
-        _finding(table_name, "duplicate_keys", key, F.col("surplus_rows")).alias("r"))
-    extra = [dup_rows.select("r.*"), dup_keys.select("r.*")]
-    for col, prefix in id_checks:
-        st = id_stats(key_groups if col == key else df, col, prefix)
-        extra.append(st.select(_stack([
-            _finding(table_name, "id_min", col, F.col("min_id")),
-            _finding(table_name, "id_max", col, F.col("max_id")),
-            _finding(table_name, "id_missing", col, F.col("missing_ids")),
-        ]).alias("r")).select("r.*"))
-    report = reduce(DataFrame.unionByName, [findings, *extra])
-    status = F.when(F.col("check").isin(*WARN_CHECKS) & (F.col("value") > 0), "warning").otherwise("info")
-    return report.withColumn("status", status)
+        found += [(check, AMOUNT, value) for check, value in _amount_findings(stored.filter("kind = 'amount'")).items()]
+    return spark.createDataFrame(
+        [(table_name, check, column, None if value is None else float(value),
+          "warning" if check in WARN_CHECKS and (value or 0) > 0 else "info") for check, column, value in found], REPORT_SCHEMA)
 
 
 def transactions_quality_report(txns: DataFrame, table_name: str = "bank_txns") -> DataFrame:

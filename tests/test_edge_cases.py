@@ -4,6 +4,7 @@ import datetime
 import itertools
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -237,13 +238,35 @@ def test_exact_quantiles_match_percentile(spark):
     from ledgerlens.operators.ordering import exact_quantiles
 
     rnd = random.Random(5)
-    for n in (1, 2, 7, 500):
-        vals = [round(rnd.uniform(-100, 100), 2) if rnd.random() > 0.3 else float(rnd.randint(0, 3))
-                for _ in range(n)]
-        df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "a double")
-        want = df.agg(F.percentile("a", [0.25, 0.5, 0.75])).first()[0]
-        got = exact_quantiles(df, "a", [0.25, 0.5, 0.75], n_buckets=4).first()[0]
-        assert all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(got, want)), n
+    big = [1e300, -1e300, 5e-324, float("inf"), float("-inf")]
+    for n in (0, 1, 2, 7, 500):
+        vals = [round(rnd.uniform(-100, 100), 2) if rnd.random() > 0.3 else float(rnd.randint(0, 3)) for _ in range(n)]
+        vals += big if n == 500 else []
+        df = spark.createDataFrame([(v, 1) for v in vals] + [(v, 2) for v in vals[:n // 2]], "a double, n int")
+        for weight, rows in (("n", df.withColumn("a", F.explode(F.array_repeat("a", F.col("n"))))), (None, df)):
+            want = rows.agg(F.percentile("a", [0.25, 0.5, 0.75])).first()[0] or [None] * 3
+            got = exact_quantiles(df, "a", [0.25, 0.5, 0.75], weight)
+            assert all(x == y or math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(got, want)), n
+
+
+def test_density_curve_equals_the_direct_sum(spark):
+    rnd = random.Random(6)
+    vals = [rnd.gauss(0, 1) for _ in range(300)] + [rnd.gauss(40, 0.1) for _ in range(50)] + [1000.0]
+    h = statistics.stdev(vals) * len(vals) ** -0.2
+    for r in distributions.gaussian_kde(spark, spark.createDataFrame([(v,) for v in vals], "v double"), "v").collect():
+        direct = sum(math.exp(-((r.x - v) / h) ** 2 / 2) for v in vals) / (len(vals) * h * math.sqrt(2 * math.pi))
+        assert abs(r.density - direct) < 1e-14
+
+
+def test_the_quality_report_reads_the_table_once_and_handles_an_empty_one(spark, sf_small):
+    from ledgerlens.sources import tables
+
+    txns = tables.transactions(spark, sf_small)
+    plan = quality.value_counts(txns, ["customer_id"], True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("bank_txns.parquet") == 1
+    report = {(r["check"], r.column_name): r.value for r in quality.transactions_quality_report(txns.limit(0)).collect()}
+    assert report["rows", None] == report["duplicate_keys", "transaction_id"] == report["credit_outliers", "amount"] == 0
+    assert report["amount_mean", "amount"] is None and report["id_min", "customer_id"] is None
 
 
 def test_text_after_a_request_body_is_rejected(spark):
