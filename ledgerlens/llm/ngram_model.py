@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ledgerlens.llm.staging import staged
 from ledgerlens.llm.words import mix, text_slices
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Blocks whose share of the keys one shard takes on average.
 SHARD_BLOCKS = 4
 #: Probabilities are kept as multiples of this in log10.
@@ -144,8 +144,9 @@ class Counted:
 
 def _answered(answers: list[dict] | None, orders: int) -> list[np.ndarray]:
     """The values of each order, in the order of its keys."""
-    rows = sorted((a["order"], a["shard"], a["counts"]) for a in answers or [])
-    return [np.frombuffer(b"".join(c for o, _, c in rows if o == order), np.uint32).astype(np.int64) for order in range(1, orders + 1)]
+    rows = sorted((a["order"], a["shard"], a["bytes_each"], a["counts"]) for a in answers or [])
+    return [np.concatenate([np.zeros(0, np.int64)] + [
+        np.frombuffer(c, f"<u{each}").astype(np.int64) for o, _, each, c in rows if o == order]) for order in range(1, orders + 1)]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -175,9 +176,9 @@ def _ask_followers(shards: int):
     return ask
 
 
-ANSWERS = pa.schema([("block", pa.int64()), ("order", pa.int32()), ("shard", pa.int32()), ("counts", pa.binary()),
-                     ("all", pa.int64()), ("different", pa.int64())])
-ANSWER_COLUMNS = "block long, order int, shard int, counts binary, all long, different long"
+ANSWERS = pa.schema([("block", pa.int64()), ("order", pa.int32()), ("shard", pa.int32()), ("bytes_each", pa.int32()),
+                     ("counts", pa.binary()), ("all", pa.int64()), ("different", pa.int64())])
+ANSWER_COLUMNS = "block long, order int, shard int, bytes_each int, counts binary, all long, different long"
 
 
 def _answer(kind: type):
@@ -195,11 +196,13 @@ def _answer(kind: type):
         counts = np.concatenate([np.frombuffer(c, kind) for c in asked["counts"].to_pylist()])
         total = np.rint(np.bincount(place, counts, len(different))).astype(np.int64)
         several = np.bincount(place, minlength=len(different)) > 1
-        answers = np.split((np.minimum(total, 2**31 - 1) << 1 | several).astype(np.uint32)[place], np.cumsum([len(p) for p in parts])[:-1])
+        # Counts are 64 bits wide in shards that need it.
+        each = 4 if total.max(initial=0) < 2**31 else 8
+        answers = np.split((total << 1 | several).astype(f"<u{each}")[place], np.cumsum([len(p) for p in parts])[:-1])
         n, order, shard = len(parts), asked["order"][0].as_py(), asked["shard"][0].as_py()
         return pa.Table.from_arrays([
             pa.array(asked["block"].to_pylist() + [None], pa.int64()), pa.array([order] * (n + 1), pa.int32()),
-            pa.array([shard] * (n + 1), pa.int32()), pa.array([a.tobytes() for a in answers] + [None], pa.binary()),
+            pa.array([shard] * (n + 1), pa.int32()), pa.array([each] * (n + 1), pa.int32()), pa.array([a.tobytes() for a in answers] + [None], pa.binary()),
             pa.array([0] * n + [int(total.sum())], pa.int64()), pa.array([0] * n + [int((total > 0).sum())], pa.int64())],
             schema=ANSWERS)
     return answer
@@ -222,6 +225,12 @@ class Packed:
         return eights[at >> 3] >> (at & 7) & (1 << self.bits) - 1
 
 
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+#: The ones of every byte, and where its first to eighth one stands.
+ONES = _BITS.sum(axis=1)
+PLACE_OF_ONE = np.argsort(1 - _BITS.astype(np.int8), axis=1, kind="stable")
+
+
 class EliasFano:
     """A sequence that never falls, from 0 to ``bound``: low bits packed, high bits in unary."""
 
@@ -229,11 +238,16 @@ class EliasFano:
         bits = max(0, (bound // max(len(values), 1)).bit_length() - 1)
         unary = np.zeros((bound >> bits) + len(values) + 1, np.uint8)
         unary[(values >> bits) + np.arange(len(values))] = 1
-        self.high, self.low = _mapped(np.packbits(unary), file), Packed(values, bits, file)
-        self.ones = np.flatnonzero(np.unpackbits(self.high))
+        high = np.packbits(unary)
+        # How many ones there are up to the end of each byte, to find a value's one without unpacking all.
+        self.upto = _mapped(np.cumsum(ONES[high], dtype=np.int64), file)
+        self.high, self.low = _mapped(high, file), Packed(values, bits, file)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return self.ones[places] - places << self.low.bits | self.low[places]
+        byte = np.searchsorted(self.upto, places, side="right")
+        before = np.where(byte > 0, self.upto[np.maximum(byte, 1) - 1], 0)
+        one = byte * 8 + PLACE_OF_ONE[self.high[byte], places - before]
+        return one - places << self.low.bits | self.low[places]
 
 
 class Level:
@@ -349,7 +363,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def by_block(answers: DataFrame, name: str) -> DataFrame:
         return (answers.filter("block is not null").groupBy("block")
-                .agg(F.collect_list(F.struct("order", "shard", "counts")).alias(name)))
+                .agg(F.collect_list(F.struct("order", "shard", "bytes_each", "counts")).alias(name)))
 
     answers = summed(blocks.mapInArrow(_ask(shards), MESSAGES), np.uint32, "ngram_counts")
     sums = answers.filter("block is null and order = 1").agg(F.sum("all"), F.sum("different")).first()
