@@ -66,10 +66,20 @@ def extended_flag_aggs():
     return [text.flag_max(found).alias(name) for name, found in extended_flag_conditions().items()]
 
 
+def baseline_flag_conditions(spaced: Column) -> dict:
+    """By flag, whether a spaced description has its keyword as a whole word."""
+    return {name: text.has_word(spaced, word) for name, word in text.BASELINE_KEYWORDS.items()}
+
+
 def baseline_flag_aggs(spaced: Column):
     """Whole-word keyword flags over the spaced description."""
-    return [text.flag_max(text.has_word(spaced, word)).alias(name)
-            for name, word in text.BASELINE_KEYWORDS.items()]
+    return [text.flag_max(found).alias(name) for name, found in baseline_flag_conditions(spaced).items()]
+
+
+def prepared_baseline(txns: DataFrame, keep=()) -> DataFrame:
+    """Transactions with a non-null key, the amount without NaN and the spaced description."""
+    return _keyed(txns).select(KEY, "transaction_id", *keep, amounts.clean_amount("amount").alias("_amount"),
+                               text.clean_text_space("description").alias("_spaced"))
 
 
 def numeric_features(txns: DataFrame) -> DataFrame:
@@ -114,10 +124,7 @@ def baseline_features(txns: DataFrame, with_text: bool = True) -> DataFrame:
     as the customer's descriptions.  The keyword flags are taken row by row, so
     they never depend on the joined text; ``with_text=False`` skips the text
     where only the model inputs are needed."""
-    keyed = _keyed(txns).select(
-        KEY, "transaction_id", "source_file", "line_no",
-        amounts.clean_amount("amount").alias("_amount"),
-        text.clean_text_space("description").alias("_spaced"))
+    keyed = prepared_baseline(txns, keep=("source_file", "line_no"))
     debit, credit = amounts.signed_totals(F.col("_amount"))
     flag_names = list(text.BASELINE_KEYWORDS)
     partial = [

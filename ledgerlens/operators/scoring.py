@@ -260,12 +260,12 @@ FROM w
 VALIDATE_SCORE_REQUESTS_SQL = _sql_validation()
 
 
-def _sql_weight(term):
+def sql_weight(term):
     return f"(SELECT weight FROM model_coefficients WHERE status = 'active' AND term = '{term}')"
 
 
-SQL_LINEAR_SCORE = _sql_weight("intercept") + "".join(
-    f" + {_sql_weight(n)} * CAST({n} AS DOUBLE)" for n in MODEL_INPUTS)
+SQL_LINEAR_SCORE = sql_weight("intercept") + "".join(
+    f" + {sql_weight(n)} * CAST({n} AS DOUBLE)" for n in MODEL_INPUTS)
 
 SCORE_REQUESTS_KEYED_SQL = f"""
 WITH v AS ({VALIDATE_SCORE_REQUESTS_SQL}), z AS (SELECT request_id, customer_id, {SQL_LINEAR_SCORE} AS z FROM v

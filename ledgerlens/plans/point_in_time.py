@@ -3,12 +3,14 @@
 A training set without hindsight gives each customer the features of the
 transactions that had arrived 90 days before the outcome was recorded.  The
 accuracy of served scores compares each request with the outcome recorded next.
+Scores from history use what was known of a customer when the request came in.
 """
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ledgerlens.functions import amounts, text
 from ledgerlens.operators import asof, features, labels, scoring
-from ledgerlens.schemas import EXTENDED_FLAGS, LABEL, NUMERIC_FEATURES
+from ledgerlens.schemas import EXTENDED_FLAGS, FLAG_INPUTS, LABEL, MODEL_INPUTS, NUMERIC_FEATURES
 from ledgerlens.sources import sinks
 
 OUTCOME_WINDOW_DAYS = 90
@@ -71,7 +73,39 @@ def run_served_score_accuracy(spark: SparkSession, requests: DataFrame, outcomes
     return served_score_accuracy(spark.read.schema(keyed.schema).parquet(f"{out_dir}/checked"), outcomes, weights)
 
 
-# DuckDB statements of both results, over views named after the tables.
+def inputs_at_request(requests: DataFrame, txns: DataFrame) -> DataFrame:
+    """Each request with the nine model inputs over the customer's transactions received before it.
+
+    Without earlier transactions the inputs are 0 and the mean amount is null."""
+    rows = features.prepared_baseline(txns, keep=("received_at",))
+    amount = F.col("_amount")
+    sums = {"txn_count": F.col("transaction_id").isNotNull().cast("int"), "_n_amounts": amount.isNotNull().cast("int"), "_sum": amount,
+            "total_debit": F.when(amount < 0, amount), "total_credit": F.when(amount > 0, amount),
+            **{name: found.cast("int") for name, found in features.baseline_flag_conditions(F.col("_spaced")).items()}}
+    known = asof.totals_before(requests, rows, "received_at", "received_at", sums)
+    inputs = {"txn_count": F.col("txn_count").cast("bigint"), "avg_amount": amounts.mean_amount(F.col("_sum"), F.col("_n_amounts")),
+              **{f: (F.col(f) > 0).cast("int") for f in FLAG_INPUTS}}
+    return known.select(*requests.columns, *[inputs.get(n, F.col(n).cast("double")).alias(n) for n in MODEL_INPUTS])
+
+
+def run_scoring_from_history(spark: SparkSession, requests: DataFrame, txns: DataFrame, coefficients: DataFrame,
+                             out_dir: str) -> DataFrame:
+    """Scores valid keyed requests from the customer's own transactions at that moment; writes JSON lines.
+
+    Of the body only the customer id is used.  Returns the predictions as written."""
+    weights = scoring.active_model(coefficients)
+    keyed = scoring.validate_requests(scoring.spread_for_parsing(requests.filter("variant = 'keyed'")), keep=("received_at",))
+    sinks.write_parquet(keyed.select("request_id", "customer_id", "received_at", "valid"), f"{out_dir}/checked")
+    valid = spark.read.parquet(f"{out_dir}/checked").filter("valid").drop("valid")
+    z = scoring.linear_score(weights)
+    scored = inputs_at_request(valid, txns).drop("received_at").withColumn("_z", z).select(
+        "request_id", "customer_id", *MODEL_INPUTS, scoring.round4_half_even(scoring.probability(F.col("_z"))).alias("probability"),
+        (F.col("_z") > 0).cast("int").alias("prediction"))
+    sinks.write_jsonl(scored, f"{out_dir}/predictions")
+    return spark.read.schema(scored.schema).json(f"{out_dir}/predictions")
+
+
+# DuckDB statements of the results, over views named after the tables.
 POINT_IN_TIME_TRAINING_SET_SQL = f"""
 WITH o AS (SELECT customer_id, recorded_at - INTERVAL {OUTCOME_WINDOW_DAYS} DAY AS cutoff, defaulted_within_90d FROM loan_outcomes
            WHERE customer_id IS NOT NULL
@@ -95,3 +129,18 @@ SELECT CAST(received_at AS DATE) AS day, count(*) AS scored, count(label) AS mat
        avg(CAST(CAST(z > 0 AS INTEGER) = label AS DOUBLE)) AS accuracy
 FROM m GROUP BY 1
 """
+
+SCORE_REQUESTS_FROM_HISTORY_SQL = f"""
+WITH v AS ({scoring.VALIDATE_SCORE_REQUESTS_SQL}),
+     q AS (SELECT v.request_id, v.customer_id, r.received_at FROM v JOIN score_requests r USING (request_id) WHERE valid AND v.variant = 'keyed'),
+     t AS (SELECT customer_id, transaction_id, received_at, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a,
+                  ' ' || {text.SQL_TEXT_SPACED} || ' ' AS s FROM bank_txns),
+     i AS (SELECT request_id, q.customer_id, count(transaction_id) AS txn_count, coalesce(sum(a) FILTER (WHERE a < 0), 0.0) AS total_debit,
+                  coalesce(sum(a) FILTER (WHERE a > 0), 0.0) AS total_credit, avg(a) AS avg_amount,
+                  {", ".join(f"coalesce(max(CAST(contains(s, ' {w} ') AS INTEGER)), 0) AS {n}" for n, w in text.BASELINE_KEYWORDS.items())}
+           FROM q LEFT JOIN t ON t.customer_id = q.customer_id AND t.received_at < q.received_at GROUP BY 1, 2),
+     z AS (SELECT *, {scoring.SQL_LINEAR_SCORE} AS z FROM i)
+SELECT request_id, customer_id, {", ".join(MODEL_INPUTS)}, round_even((1.0 / (1.0 + exp(-z))) * 10000.0, 0) / 10000.0 AS probability,
+       CAST(z > 0 AS INTEGER) AS prediction
+FROM z
+"""

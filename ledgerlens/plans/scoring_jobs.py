@@ -166,6 +166,21 @@ def feature_drift(txns: DataFrame, requests: DataFrame) -> DataFrame:
                                           (F.col("req_mean") - F.col("ref_mean")) / F.col("ref_std")))
 
 
+def score_reasons(txns: DataFrame, weights: dict) -> DataFrame:
+    """For every scored customer the nine inputs by what they add to the score, compared with the average customer.
+
+    contribution is weight x (value - mean over all scored customers); rank 1
+    raises the score most, and ties rank in the order of the inputs.  Each
+    customer's nine values are ranked inside their own row."""
+    inputs = features.model_inputs(txns).filter(F.col("avg_amount").isNotNull())
+    means = inputs.agg(*[F.avg(F.col(n).cast("double")).alias(n) for n in MODEL_INPUTS]).first()
+    by_size = F.array_sort(F.array(*[
+        F.struct((F.lit(float(-weights[n])) * (F.col(n).cast("double") - F.lit(means[n]))).alias("less"), F.lit(i).alias("i"),
+                 F.lit(n).alias("term"), F.col(n).cast("double").alias("value")) for i, n in enumerate(MODEL_INPUTS)]))
+    return inputs.select("customer_id", F.posexplode(by_size).alias("place", "r")).select(
+        "customer_id", "r.term", "r.value", (-F.col("r.less")).alias("contribution"), (F.col("place") + 1).alias("rank"))
+
+
 # DuckDB statements of the customer scoring, monitoring and drift results.
 SQL_CUSTOMER_INPUTS = f"""
 SELECT n.customer_id, num_transactions AS txn_count, total_debit, total_credit, avg_transaction_amount AS avg_amount,
@@ -181,6 +196,16 @@ SELECT customer_id, round_even((1.0 / (1.0 + exp(-z))) * 10000.0, 0) / 10000.0 A
 FROM z
 """
 
+DEFAULT_SCORE_REASONS_SQL = f"""
+WITH i AS ({SQL_CUSTOMER_INPUTS}),
+     c AS ({" UNION ALL ".join(
+         f"SELECT customer_id, '{n}' AS term, CAST({n} AS DOUBLE) AS value, {scoring.sql_weight(n)} * ({n} - (SELECT avg({n}) FROM i)) "
+         f"AS contribution, {k} AS k FROM i" for k, n in enumerate(MODEL_INPUTS))})
+SELECT customer_id, term, value, contribution,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY contribution DESC, k) AS INTEGER) AS rank
+FROM c
+"""
+
 SCORE_MONITORING_DAILY_SQL = f"""
 WITH v AS (SELECT *, {scoring.SQL_LINEAR_SCORE} AS z FROM (
            SELECT v.*, r.received_at FROM ({scoring.VALIDATE_SCORE_REQUESTS_SQL}) v

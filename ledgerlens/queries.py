@@ -9,9 +9,10 @@ folder under the session's checkpoint directory and return the main result.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens import schemas
-from ledgerlens.operators import (activity, distributions, evaluation, features, labels, quality, request_schema, scoring,
-                                  training, words)
-from ledgerlens.plans import batch_run, incremental, ingest, point_in_time, retraining, scoring_jobs, training_sets, upserts
+from ledgerlens.operators import (activity, distributions, evaluation, features, labels, quality, regular_payments as payments,
+                                  request_schema, scoring, training, words)
+from ledgerlens.plans import (batch_run, cleansing, incremental, ingest, point_in_time, retraining, scoring_jobs, training_sets,
+                              upserts)
 from ledgerlens.session import job_folder
 from ledgerlens.sources import sinks, tables
 
@@ -262,6 +263,20 @@ def served_score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
                                                    job_folder(spark, "served_score_accuracy"))
 
 
+def score_requests_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed requests scored from the customer's transactions at that moment; predictions written."""
+    requests, txns, coefficients = tables.read_tables(
+        spark, data_dir, schemas.SCORE_REQUESTS, schemas.TRANSACTIONS, schemas.MODEL_COEFFICIENTS)
+    return point_in_time.run_scoring_from_history(spark, requests, txns, coefficients,
+                                                  job_folder(spark, "score_requests_from_history"))
+
+
+def default_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What raises and lowers every customer's default score, compared with the average customer."""
+    txns, coefficients = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.MODEL_COEFFICIENTS)
+    return scoring_jobs.score_reasons(txns, scoring.active_model(coefficients))
+
+
 def request_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field name and value type that clients send, how often and since when."""
     return request_schema.request_schema_report(tables.score_requests(spark, data_dir))
@@ -319,6 +334,11 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return retraining.retrain_and_promote(spark, txns, outs, coefficients, job_folder(spark, "retrain_and_promote"))
 
 
+def regular_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer receives or pays month after month, and how much."""
+    return payments.regular_payments(_txns(spark, data_dir))
+
+
 def word_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per description word: customers with it, their default rate and the money spent."""
     txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
@@ -386,6 +406,11 @@ def curated_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     return upserts.apply_export_files(spark, _txns(spark, data_dir), job_folder(spark, "curated_transactions_upsert"))
 
 
+def cleansed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions with repaired ids and types, one per id; rows that belong nowhere are quarantined."""
+    return cleansing.run_cleansing(spark, _txns(spark, data_dir), job_folder(spark, "cleansed_transactions"))
+
+
 def outcomes_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current outcome per customer: latest recorded non-null label; null labels quarantined."""
     return upserts.apply_outcomes(spark, _outs(spark, data_dir), job_folder(spark, "outcomes_upsert_latest"))
