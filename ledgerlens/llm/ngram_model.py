@@ -31,7 +31,8 @@ SHARD_BLOCKS = 4
 #: Probabilities are kept as multiples of this in log10.
 QUANTUM = 1 / 2048
 END = np.uint64(0x51ED270B7F4A7C15)
-KEY_BYTES = 6
+#: Bits of a key inside its shard, by order.  Of the pairs and triples about one in 500,000 shares its counts with another.
+KEY_BITS = {1: 48, 2: 40, 3: 40}
 
 BLOCKS = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
                     ("texts", pa.list_(pa.string()))])
@@ -92,11 +93,19 @@ def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np
     return different, place.astype(np.int32), np.searchsorted(different, np.arange(shards + 1, dtype=np.uint64) << np.uint64(48))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """First the lowest byte of every value, then the next ones: bytes that are nearly always 0 come together and compress to nothing."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def _values(planes: bytes, kind) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+
+
 def _messages(block: int, order: int, different: np.ndarray, edges: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per shard that has keys of this order."""
-    raw = different.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-    # Byte planes of sorted keys compress better than the keys.
-    rows = [(block, order, s, np.ascontiguousarray(raw[a:b].T).tobytes(), values[a:b].tobytes())
+    """One row per shard that has keys of this order; sorted keys are sent as the steps between them."""
+    keys = (different & np.uint64((1 << 48) - 1)) >> np.uint64(48 - KEY_BITS[order])
+    rows = [(block, order, s, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(values[a:b]))
             for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
     if rows:
         names = ("block", "order", "shard", "keys", "counts")
@@ -146,7 +155,7 @@ def _answered(answers: list[dict] | None, orders: int) -> list[np.ndarray]:
     """The values of each order, in the order of its keys."""
     rows = sorted((a["order"], a["shard"], a["bytes_each"], a["counts"]) for a in answers or [])
     return [np.concatenate([np.zeros(0, np.int64)] + [
-        np.frombuffer(c, f"<u{each}").astype(np.int64) for o, _, each, c in rows if o == order]) for order in range(1, orders + 1)]
+        _values(c, f"<u{each}").astype(np.int64) for o, _, each, c in rows if o == order]) for order in range(1, orders + 1)]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -186,14 +195,9 @@ def _answer(kind: type):
 
     The lowest bit of each answer says whether several blocks asked."""
     def answer(asked: pa.Table) -> pa.Table:
-        parts = []
-        for keys in asked["keys"].to_pylist():
-            planes = np.frombuffer(keys, np.uint8).reshape(KEY_BYTES, -1)
-            whole = np.zeros((planes.shape[1], 8), np.uint8)
-            whole[:, :KEY_BYTES] = planes.T
-            parts.append(whole.reshape(-1).view(np.uint64))
+        parts = [np.cumsum(_values(keys, np.uint64), dtype=np.uint64) for keys in asked["keys"].to_pylist()]
         different, place = np.unique(np.concatenate(parts), return_inverse=True)
-        counts = np.concatenate([np.frombuffer(c, kind) for c in asked["counts"].to_pylist()])
+        counts = np.concatenate([_values(c, kind) for c in asked["counts"].to_pylist()])
         total = np.rint(np.bincount(place, counts, len(different))).astype(np.int64)
         several = np.bincount(place, minlength=len(different)) > 1
         # Counts are 64 bits wide in shards that need it.
@@ -202,7 +206,7 @@ def _answer(kind: type):
         n, order, shard = len(parts), asked["order"][0].as_py(), asked["shard"][0].as_py()
         return pa.Table.from_arrays([
             pa.array(asked["block"].to_pylist() + [None], pa.int64()), pa.array([order] * (n + 1), pa.int32()),
-            pa.array([shard] * (n + 1), pa.int32()), pa.array([each] * (n + 1), pa.int32()), pa.array([a.tobytes() for a in answers] + [None], pa.binary()),
+            pa.array([shard] * (n + 1), pa.int32()), pa.array([each] * (n + 1), pa.int32()), pa.array([_planes(a) for a in answers] + [None], pa.binary()),
             pa.array([0] * n + [int(total.sum())], pa.int64()), pa.array([0] * n + [int((total > 0).sum())], pa.int64())],
             schema=ANSWERS)
     return answer
