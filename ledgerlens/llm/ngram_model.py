@@ -2,15 +2,16 @@
 
 Documents are packed into blocks.  Each block sends its different words, word
 pairs and triples, with their counts in its training documents, to shards of the
-key space and gets the counts over all training documents back.  A second exchange
-adds up how many different words follow each word and pair.  That gives a block
+key space and gets the counts over all training documents back.  That gives a block
 exactly the part of the model that its texts need, whatever the size of the whole.
 
 The part is laid out as a trie in a memory-mapped file.  Each order is a level that
 holds the last words of its n-grams, with quantised probabilities beside them, and
 Elias-Fano coded pointers say where the successors of each n-gram of the order below
 begin.  Orders are interpolated by Witten-Bell: the more different words have
-followed a context for its count, the more the shorter context weighs.
+followed a context for its count, the more the shorter context weighs.  A context
+seen n times is taken to have n ** g different successors, with a growth g per order
+that makes these add up to the number of different n-grams there are.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.llm.staging import staged
@@ -31,11 +33,13 @@ SHARD_BLOCKS = 4
 #: Probabilities are kept as multiples of this in log10.
 QUANTUM = 1 / 2048
 END = np.uint64(0x51ED270B7F4A7C15)
+#: Growths for which the successors are added up.
+GROWTHS = np.linspace(0, 1, 21)
 #: Bits of a key inside its shard, by order.  Of the pairs and triples about one in 500,000 shares its counts with another.
 KEY_BITS = {1: 48, 2: 40, 3: 40}
 
 BLOCKS = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
-                    ("texts", pa.list_(pa.string()))])
+                    ("texts", pa.binary())])
 MESSAGES = "block long, order int, shard int, keys binary, counts binary"
 
 
@@ -45,9 +49,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def row() -> pa.RecordBatch:
         t = pa.Table.from_batches(held)
-        column = lambda c: pa.array([t[c].to_pylist()], BLOCKS.field({"doc_id": "doc_ids", "text": "texts"}.get(c, c)).type)
-        return pa.RecordBatch.from_arrays([pa.array([t["row_id"][0].as_py()], pa.int64()), column("doc_id"),
-                                           column("held_out"), column("text")], schema=BLOCKS)
+        texts = pa.BufferOutputStream()
+        with pa.ipc.new_stream(texts, t.select(["text"]).schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(t.select(["text"]))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([t["row_id"][0].as_py()], pa.int64()), pa.array([t["doc_id"].to_pylist()], BLOCKS.field("doc_ids").type),
+             pa.array([t["held_out"].to_pylist()], BLOCKS.field("held_out").type), pa.array([texts.getvalue().to_pybytes()])], schema=BLOCKS)
 
     for batch in batches:
         sizes = np.cumsum(pa.compute.binary_length(batch["text"].fill_null("")).to_numpy(zero_copy_only=False) + 16)
@@ -94,12 +101,13 @@ def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """First the lowest byte of every value, then the next ones: bytes that are nearly always 0 come together and compress to nothing."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    """Compressed: first the lowest byte of every value, then the next ones, as bytes of one place resemble each other."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T), 1)
 
 
 def _values(planes: bytes, kind) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+    places = np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).reshape(-1).view(kind)
 
 
 def _messages(block: int, order: int, different: np.ndarray, edges: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -115,7 +123,7 @@ def _messages(block: int, order: int, different: np.ndarray, edges: np.ndarray,
 
 def _counted(block: dict, shards: int) -> tuple[np.ndarray, np.ndarray, Iterator[tuple]]:
     """Where triples end, tokens per text, and for one order after the other: the different keys, each key's place, shard edges, own counts."""
-    keys, later, counts = _tokens(block["texts"].values)
+    keys, later, counts = _tokens(pa.ipc.open_stream(block["texts"].as_buffer()).read_all()["text"].combine_chunks())
     learnt = np.repeat(~np.asarray(block["held_out"].values.to_numpy(zero_copy_only=False), bool), counts)
 
     def orders() -> Iterator[tuple]:
@@ -134,10 +142,7 @@ class Counted:
 
     def learn(self, answers: list[dict]) -> None:
         """Takes the counts over all blocks, and adds each pair's and triple's context and last word."""
-        answered = _answered(answers, 3)
-        self.all = [a >> 1 for a in answered]
-        #: Contexts that other blocks have too.
-        self.shared = [(a & 1).astype(bool) for a in answered[:2]]
+        self.all = _answered(answers, 3)
         word, pair, triple = self.place
         end = word[self.counts[0] - 1]
         at = [np.zeros(len(d), np.int64) for d in self.different[1:]]
@@ -146,9 +151,6 @@ class Counted:
         self.context = [np.concatenate([[end], word[:-1]])[at[0]], pair[at[1] - 1]]
         self.last = [word[a] for a in at]
         self.ending = pair[at[1]]                             # the pair that each triple ends with
-        # Occurrences of an n-gram share the one successor that it is, so the shares of all blocks add up to whole numbers.
-        self.followers = [np.bincount(c, own / np.maximum(n, 1), len(d)) for c, own, n, d in
-                          zip(self.context, self.own[1:], self.all[1:], self.different)]
 
 
 def _answered(answers: list[dict] | None, orders: int) -> list[np.ndarray]:
@@ -173,43 +175,27 @@ def _ask(shards: int):
     return ask
 
 
-def _ask_followers(shards: int):
-    """Per block, order and shard: the contexts that other blocks have too, and the block's share of their successors."""
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            c = Counted(block, shards)
-            c.learn(block["answers"].as_py())
-            for order, different, edges, n, some in zip((1, 2), c.different, c.edges, c.followers, c.shared):
-                yield from _messages(block["block"].as_py(), order, different[some],
-                                     np.concatenate([[0], np.cumsum(some)])[edges], n[some].astype(np.float32))
-    return ask
-
-
 ANSWERS = pa.schema([("block", pa.int64()), ("order", pa.int32()), ("shard", pa.int32()), ("bytes_each", pa.int32()),
-                     ("counts", pa.binary()), ("all", pa.int64()), ("different", pa.int64())])
-ANSWER_COLUMNS = "block long, order int, shard int, bytes_each int, counts binary, all long, different long"
-
-
-def _answer(kind: type):
-    """The sums over all blocks for every key that was asked for, and one row with the shard's sums.
-
-    The lowest bit of each answer says whether several blocks asked."""
-    def answer(asked: pa.Table) -> pa.Table:
-        parts = [np.cumsum(_values(keys, np.uint64), dtype=np.uint64) for keys in asked["keys"].to_pylist()]
-        different, place = np.unique(np.concatenate(parts), return_inverse=True)
-        counts = np.concatenate([_values(c, kind) for c in asked["counts"].to_pylist()])
-        total = np.rint(np.bincount(place, counts, len(different))).astype(np.int64)
-        several = np.bincount(place, minlength=len(different)) > 1
-        # Counts are 64 bits wide in shards that need it.
-        each = 4 if total.max(initial=0) < 2**31 else 8
-        answers = np.split((total << 1 | several).astype(f"<u{each}")[place], np.cumsum([len(p) for p in parts])[:-1])
-        n, order, shard = len(parts), asked["order"][0].as_py(), asked["shard"][0].as_py()
-        return pa.Table.from_arrays([
-            pa.array(asked["block"].to_pylist() + [None], pa.int64()), pa.array([order] * (n + 1), pa.int32()),
-            pa.array([shard] * (n + 1), pa.int32()), pa.array([each] * (n + 1), pa.int32()), pa.array([_planes(a) for a in answers] + [None], pa.binary()),
-            pa.array([0] * n + [int(total.sum())], pa.int64()), pa.array([0] * n + [int((total > 0).sum())], pa.int64())],
-            schema=ANSWERS)
-    return answer
+                     ("counts", pa.binary()), ("all", pa.int64()), ("different", pa.int64()),
+                     ("successors", pa.list_(pa.float64()))])
+ANSWER_COLUMNS = "block long, order int, shard int, bytes_each int, counts binary, all long, different long, successors array<double>"
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The sums over all blocks for every key that was asked for, and one row with the shard's sums."""
+    parts = [np.cumsum(_values(keys, np.uint64), dtype=np.uint64) for keys in asked["keys"].to_pylist()]
+    different, place = np.unique(np.concatenate(parts), return_inverse=True)
+    counts = np.concatenate([_values(c, np.uint32) for c in asked["counts"].to_pylist()])
+    total = np.rint(np.bincount(place, counts, len(different))).astype(np.int64)
+    # Counts are 64 bits wide in shards that need it.
+    each = 4 if total.max(initial=0) < 2**32 else 8
+    answers = np.split(total.astype(f"<u{each}")[place], np.cumsum([len(p) for p in parts])[:-1])
+    n, order, shard = len(parts), asked["order"][0].as_py(), asked["shard"][0].as_py()
+    return pa.Table.from_arrays([
+        pa.array(asked["block"].to_pylist() + [None], pa.int64()), pa.array([order] * (n + 1), pa.int32()),
+        pa.array([shard] * (n + 1), pa.int32()), pa.array([each] * (n + 1), pa.int32()), pa.array([_planes(a) for a in answers] + [None], pa.binary()),
+        pa.array([0] * n + [int(total.sum())], pa.int64()), pa.array([0] * n + [int((total > 0).sum())], pa.int64()),
+        pa.array([None] * n + [[float((total[total > 0] ** g).sum()) for g in GROWTHS]], pa.list_(pa.float64()))], schema=ANSWERS)
 
 
 class Packed:
@@ -300,37 +286,36 @@ def _mapped(values: np.ndarray, file) -> np.ndarray:
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def _score(shards: int, n_all: int, n_different: int):
+def _score(shards: int, n_all: int, n_different: int, growths: list[float]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            yield _score_block(block, shards, n_all, n_different)
+            yield _score_block(block, shards, n_all, n_different, growths)
     return score
 
 
-def _score_block(block: dict, shards: int, n_all: int, n_different: int) -> pa.RecordBatch:
+def _score_block(block: dict, shards: int, n_all: int, n_different: int, growths: list[float]) -> pa.RecordBatch:
     c = Counted(block, shards)
     c.learn(block["answers"].as_py())
-    for n, some, everywhere in zip(c.followers, c.shared, _answered(block["followers"].as_py(), 2)):
-        n[some] = everywhere >> 1
     word = c.place[0]
     # Any smoothed word keeps half a count, and one more word stands for all unknown ones.
     base = (c.all[0] + 0.5) / (n_all + 0.5 * (n_different + 1))
-    # The part of a context's probability that the shorter context deals out.
-    rest = [np.where(n > 0, np.rint(f) / np.maximum(n + np.rint(f), 1), 1.0) for n, f in zip(c.all, c.followers)]
     lower, logs = base[c.last[0]], np.log10(base)[word]
     node = np.arange(len(base))                               # the place of each context in its level
     contexts = np.concatenate([[word[c.counts[0] - 1]], word[:-1]])
     positions = np.arange(len(word))
     with tempfile.TemporaryFile() as file:
-        for i in (0, 1):
+        for i, growth in enumerate(growths):
             context, last, n = c.context[i], c.last[i], c.all[i + 1]
-            smoothed = n / np.maximum(c.all[i][context] + np.rint(c.followers[i][context]), 1) + rest[i][context] * lower
+            # The part of a context's probability that the shorter context deals out.
+            followers = np.maximum(c.all[i], 1) ** growth
+            rest = np.where(c.all[i] > 0, followers / (c.all[i] + followers), 1.0)
+            smoothed = n / (c.all[i] + followers)[context] + rest[context] * lower
             kept = np.flatnonzero(n)
             kept = kept[np.lexsort((last[kept], node[context[kept]]))]
             n_contexts = int(node.max()) + 1
             level = Level(node[context[kept]], last[kept], n_contexts, len(base), file)
             backed = np.ones(n_contexts)
-            backed[node[node >= 0]] = rest[i][node >= 0]
+            backed[node[node >= 0]] = rest[node >= 0]
             codes, backed = _codes(smoothed[kept], file), _codes(backed, file)
             found = level.find(contexts, word[positions])
             seen, unseen = found >= 0, (found < 0) & (contexts >= 0)
@@ -355,27 +340,24 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     The model learns from the documents that are not held out.  Tokens are the
     text's words, A-Z in lower case, and one end.  base_score is the log10
     probability under single-word counts alone, score that of the model, in which
-    up to two words before a token count.  A null
-    text is empty; it still has its end."""
+    up to two words before a token count.  A null text is empty; it still has its
+    end.  Repeated rows are scored, and learnt from, each."""
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", held_out.alias("held_out"), "text")
-    blocks = rows.mapInArrow(_pack, "block long, doc_ids array<long>, held_out array<boolean>, texts array<string>")
+    blocks = rows.mapInArrow(_pack, "block long, doc_ids array<long>, held_out array<boolean>, texts binary")
     blocks = staged(blocks, "ngram_blocks")
     shards = blocks.count() // SHARD_BLOCKS + 1
 
-    def summed(messages: DataFrame, of: type, name: str) -> DataFrame:
-        return staged(messages.groupBy("order", "shard").applyInArrow(_answer(of), ANSWER_COLUMNS), name)
-
-    def by_block(answers: DataFrame, name: str) -> DataFrame:
-        return (answers.filter("block is not null").groupBy("block")
-                .agg(F.collect_list(F.struct("order", "shard", "bytes_each", "counts")).alias(name)))
-
-    answers = summed(blocks.mapInArrow(_ask(shards), MESSAGES), np.uint32, "ngram_counts")
-    sums = answers.filter("block is null and order = 1").agg(F.sum("all"), F.sum("different")).first()
-    n_all, n_different = sums[0] or 0, sums[1] or 0
-    known = blocks.join(by_block(answers, "answers"), "block")
-    followers = summed(known.mapInArrow(_ask_followers(shards), MESSAGES), np.float32, "ngram_followers")
-    return (known.join(by_block(followers, "followers"), "block", "left")
-            .mapInArrow(_score(shards, n_all, n_different), SCORES)
+    answers = staged(blocks.mapInArrow(_ask(shards), MESSAGES).groupBy("order", "shard").applyInArrow(_answer, ANSWER_COLUMNS),
+                     "ngram_counts")
+    sums = {r.order: r for r in answers.filter("block is null").groupBy("order").agg(
+        F.sum("all").alias("all"), F.sum("different").alias("different"),
+        *[F.sum(F.get("successors", F.lit(i))).alias(f"g{i}") for i in range(len(GROWTHS))]).collect()}
+    n_all, n_different = (sums[1]["all"], sums[1].different) if sums else (0, 0)
+    growths = [float(np.interp(sums[k + 1].different, [sums[k][f"g{i}"] for i in range(len(GROWTHS))], GROWTHS)) if k + 1 in sums else 0.0
+               for k in (1, 2)]
+    by_block = (answers.filter("block is not null").groupBy("block")
+                .agg(F.collect_list(F.struct("order", "shard", "bytes_each", "counts")).alias("answers")))
+    return (blocks.join(by_block, "block").mapInArrow(_score(shards, n_all, n_different, growths), SCORES)
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"),
                     "base_score", "score"))
 

@@ -5,6 +5,7 @@ import math
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -114,11 +115,18 @@ def test_scores_equal_the_model_written_out(documents):
     n, v = sum(c for k, c in counts.items() if len(k) == 1), len(follow[()])
     base = lambda w: (counts[w,] + 0.5) / (n + 0.5 * (v + 1))
 
+    seen = [[c for k, c in counts.items() if len(k) == size] for size in (1, 2, 3)]
+    growth = {}
+    for size in (1, 2):
+        sums = [sum(c ** g for c in seen[size - 1]) for g in ngram_model.GROWTHS]
+        growth[size] = np.interp(len(seen[size]), sums, ngram_model.GROWTHS)
+
     def model(context, w):
         if not context:
             return base(w)
-        seen, different = counts[context], len(follow[context])
-        return (counts[context + (w,)] + different * model(context[1:], w)) / (seen + different) if seen else model(context[1:], w)
+        n = counts[context]
+        different = n ** growth[len(context)]
+        return (counts[context + (w,)] + different * model(context[1:], w)) / (n + different) if n else model(context[1:], w)
 
     # In one block, and in blocks of a few documents that share the counts.
     for blocks in (1, 7):
