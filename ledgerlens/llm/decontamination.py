@@ -43,9 +43,8 @@ def _folded(words: Column) -> Column:
 def item_windows(items: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
     """Per item text: item (a key), item_id, its words, and ``at`` and ``words`` of every window.
 
-    An item shorter than ``k`` words is one window.  Items without an id or without words have none."""
-    whole = (items.filter("item_id is not null")
-             .select("item_id", F.filter(_folded(_words(F.col("text"))), lambda w: w != "").alias("item_words"))
+    An item shorter than ``k`` words is one window.  Items without words have none."""
+    whole = (items.select("item_id", F.filter(_folded(_words(F.col("text"))), lambda w: w != "").alias("item_words"))
              .filter("size(item_words) > 0").distinct().withColumn("item", F.xxhash64("item_id", "item_words")))
     starts = F.sequence(F.lit(0), F.greatest(F.size("item_words") - k, F.lit(0)))
     return (whole.withColumn("at", F.explode(starts))
@@ -106,7 +105,7 @@ def candidates(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFram
 def find_items(docs: DataFrame, items: DataFrame, into: str = "found") -> DataFrame:
     """``docs`` with a struct column ``into``: n_words, hits (word positions), items (ids as sorted strings) and near_items.
 
-    A null text has no words.  A row is judged by its own text, so repeated or null ids
+    A null text has no words.  Passages of an item without an id are hits, but it is in no list of items.  A row is judged by its own text, so repeated or null ids
     do no harm to hits and items; near_items are those of all rows with the same id."""
     windows = staged(item_windows(items), "benchmark_windows")
     texts = windows.select("item", "item_id", "item_words").distinct()
@@ -127,7 +126,7 @@ def find_items(docs: DataFrame, items: DataFrame, into: str = "found") -> DataFr
         "array<struct<item_id:bigint,start:int,words:array<string>>>")))
     hits = F.array_distinct(F.flatten(F.transform("__exact", lambda s: F.sequence(
         s["start"], s["start"] + F.size(s["words"]) - 1))))
-    ids = F.array_sort(F.array_distinct(F.transform("__exact", lambda s: s["item_id"].cast("string"))))
+    ids = F.array_sort(F.array_compact(F.array_distinct(F.transform("__exact", lambda s: s["item_id"].cast("string")))))
     near_ids = F.array_except(F.coalesce("__lead.near", F.array().cast("array<string>")), ids)
     return (joined.withColumn(into, F.struct(_word_count(F.coalesce(docs["text"], F.lit(""))).alias("n_words"), hits.alias("hits"), ids.alias("items"),
                                              F.array_sort(near_ids).alias("near_items")))

@@ -1,6 +1,7 @@
 """Operators that compare or divide whole corpora, against brute force on small rows."""
 
 import collections
+import hashlib
 import math
 import random
 import re
@@ -74,6 +75,39 @@ def test_benchmark_windows_are_found_exactly(spark, documents):
     assert decontamination.clean(unnamed, items).count() == 4
 
 
+def test_benchmark_hits_match_brute_force(spark, documents):
+    rng = random.Random(8)
+    text = lambda n: " ".join(rng.choices(["on", "the", "The", "tree", "grows", "é"], [9, 9, 3, 2, 1, 1], k=n))
+    items = [(i if i % 4 else None, text(rng.choice([0, 3, 9, 10, 14]))) for i in range(24)] + [(1, None), (None, None)]
+    items += items[:3]
+    texts = [text(rng.choice([0, 5, 40, 300])) for _ in range(40)]
+    texts += [f"{text(5)} {t} {text(5)}" for _, t in items if t]
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    rows = {r.doc_id: r for r in decontamination.contamination(documents(texts), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert len(rows) == len(texts) and sum(r.contaminated for r in rows.values()) > 20
+    for i, t in enumerate(texts):
+        doc, hit, found = words(t), set(), set()
+        for item_id, item in items:
+            item = words(item)
+            for window in {tuple(item[a:a + 10]) for a in range(max(len(item) - 9, 1))} if item else ():
+                for at in range(len(doc) - len(window) + 1):
+                    if tuple(doc[at:at + len(window)]) == window:
+                        hit.update(range(at, at + len(window)))
+                        found |= {str(item_id)} - {"None"}
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        assert (rows[i].n_words, rows[i].n_hit, rows[i].n_items, rows[i].items_sha256) == (len(doc), len(hit), len(found), digest)
+
+
+def test_intermediate_tables_do_not_collide_in_resumable_runs(spark, documents):
+    spark.conf.set("spark.ledgerlens.runId", "daily")
+    try:
+        texts = [" ".join(_prose(i % 3, 30)) for i in range(6)]
+        for _ in range(2):
+            assert jaccard_join.join_similar(documents(texts)).count() == sharding.sharded(documents(texts)).count() == 6
+    finally:
+        spark.conf.unset("spark.ledgerlens.runId")
+
+
 def test_mix_meets_its_targets(documents):
     texts = [(" ".join(_prose(i, 20 + i % 13)), s) for i in range(400) for s in ("a", "b", "c", None)][:1500] + [(None, "empty")]
     rows = mixing.mix(documents(texts)).collect()
