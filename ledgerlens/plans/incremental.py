@@ -62,7 +62,8 @@ def features_from_state(state: DataFrame, keep=()) -> DataFrame:
         .alias("std_dev_amount"))
 
 
-def _version(state_dir: str, day) -> str:
+def day_folder(state_dir: str, day) -> str:
+    """Where the version of an arrival day is stored."""
     return f"{state_dir}/state/day={day.isoformat()}"
 
 
@@ -74,7 +75,7 @@ def newest_committed_day(spark: SparkSession, state_dir: str):
     found = {datetime.date.fromisoformat(m.group(1))
              for m in (re.search(r"/day=(\d{4}-\d{2}-\d{2})/", f) for f in listing.inputFiles()) if m}
     for d in sorted(found, reverse=True):
-        if paths.committed(spark, _version(state_dir, d)):
+        if paths.committed(spark, day_folder(state_dir, d)):
             return d
     return None
 
@@ -102,12 +103,12 @@ def apply_arrival_days(spark: SparkSession, txns: DataFrame, state_dir: str, unt
         for day in pending:
             state = partials.filter(F.col("arrival_day") == F.lit(day)).drop("arrival_day")
             if last is not None:
-                state = merge_states(spark.read.parquet(_version(state_dir, last)), state)
-            sinks.write_parquet(state, _version(state_dir, day))
+                state = merge_states(spark.read.parquet(day_folder(state_dir, last)), state)
+            sinks.write_parquet(state, day_folder(state_dir, day))
             last = day
     if last is None:
         return features_from_state(partial_state(txns.limit(0)))
-    return features_from_state(spark.read.parquet(_version(state_dir, last)))
+    return features_from_state(spark.read.parquet(day_folder(state_dir, last)))
 
 
 def feature_history(txns: DataFrame) -> DataFrame:

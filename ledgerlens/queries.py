@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerlens import schemas
 from ledgerlens.operators import (activity, distributions, evaluation, features, labels, quality, regular_payments as payments,
                                   request_schema, scoring, training, words)
-from ledgerlens.plans import (batch_run, cleansing, incremental, ingest, point_in_time, retraining, scoring_jobs, training_sets,
-                              upserts)
+from ledgerlens.plans import (batch_run, cleansing, incremental, ingest, point_in_time, retraining, risk_alerts, scoring_jobs,
+                              training_sets, upserts, vocabulary_model)
 from ledgerlens.session import job_folder
 from ledgerlens.sources import sinks, tables
 
@@ -334,6 +334,18 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return retraining.retrain_and_promote(spark, txns, outs, coefficients, job_folder(spark, "retrain_and_promote"))
 
 
+def vocabulary_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled customer's default probability by the five keywords and by all words of their descriptions."""
+    txns, outs = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.OUTCOMES)
+    return vocabulary_model.compare_vocabulary(spark, txns, outs, job_folder(spark, "vocabulary_default_model"))
+
+
+def default_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which new transactions turned a customer into a likely defaulter, one commit per arrival day."""
+    txns, coefficients = tables.read_tables(spark, data_dir, schemas.TRANSACTIONS, schemas.MODEL_COEFFICIENTS)
+    return risk_alerts.raise_alerts(spark, txns, coefficients, job_folder(spark, "default_risk_alerts"))
+
+
 def regular_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer receives or pays month after month, and how much."""
     return payments.regular_payments(_txns(spark, data_dir))
