@@ -10,6 +10,7 @@ this way, because copies of an article and quoted passages are shared too.
 
 from __future__ import annotations
 
+import collections
 import html
 import os
 import re
@@ -20,12 +21,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlens.llm.staging import staged
 
+# A tag that never ends takes the rest of the page, as in browsers; so no part of a page is scanned once per tag.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
-    r"|<(?P<raw>script|style|noscript|template|svg|textarea|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
+    r"|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|svg|textarea|iframe|title)\b[^>]*(?:>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?:(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>|(?P<loose>[^>]*)(?:>|\Z))"
+    r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 _ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements that hold other blocks and so have to be tracked until they end.
@@ -41,6 +43,7 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sp
                "cookies", "consent", "notice", "sidebar", "menu", "navbar", "nav", "navigation", "breadcrumb", "breadcrumbs",
                "footer", "comment", "comments", "respond", "disqus", "share", "social", "related", "newsletter", "subscribe",
                "popup", "modal", "complementary", "contentinfo", "search", "login"}
+PATH = r"^\w+://[^/?#]*([^?#]*)"
 #: A page is a copy of another that has at least this share of its characters in equal blocks.
 COPY_SHARE = 0.95
 
@@ -50,6 +53,7 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
     article, main, loose = [], [], []
     stack: list[tuple[str, bool, bool, list[str]]] = []
     aside, named, target, text, at = False, False, loose, [], 0
+    open_tags = collections.Counter()
 
     def flush() -> None:
         if text:
@@ -69,8 +73,9 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
             flush()
             if not m["end"]:
                 stack.append((tag, aside, named, target))
+                open_tags[tag] += 1
                 names = set()
-                for _, *value in _ATTRIBUTE.findall(m["rest"]):
+                for _, *value in _ATTRIBUTE.findall(m["rest"] or m["loose"] or ""):
                     names.update("".join(value).lower().split())
                 named = named or tag not in ("html", "body", "main", "article") and not names.isdisjoint(ASIDE_NAMES)
                 # The header of an article holds its title, that of the page its logo and menus.
@@ -81,9 +86,10 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
                     target = article
                 elif tag == "main" and target is loose:
                     target = main
-            elif any(open_[0] == tag for open_ in stack):
+            elif open_tags[tag]:
                 while True:
                     name, aside, named, target = stack.pop()
+                    open_tags[name] -= 1
                     if name == tag:
                         break
     text.append(page[at:])
@@ -166,7 +172,7 @@ def neighbours(pages: DataFrame) -> DataFrame:
     url_order = ("host", "path", "page_id")
     ordered = staged(
         pages.select("page_id", F.regexp_extract("url", r"^\w+://([^/?#]*)", 1).alias("host"),
-                     F.regexp_extract("url", r"^\w+://[^/?#]*([^?#]*)", 1).alias("path"), outline("html").alias("o"))
+                     F.regexp_extract("url", PATH, 1).alias("path"), outline("html").alias("o"))
         .select("page_id", "host", "path", "o.*").filter("host <> '' and size(lines) > 0")
         .repartitionByRange(*url_order).withColumn("part", F.spark_partition_id()), "page_outlines")
     place = F.struct(*url_order, "lines")
@@ -207,6 +213,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     article keeps all its unclaimed blocks if it has no URL, or if its host has no
     other page near it but copies."""
     text = F.arrow_udf(_main_text, "string").asNondeterministic()
-    return (pages.select("page_id", "url", "html").join(staged(neighbours(pages), "page_neighbours"), "page_id", "left")
+    # Rows that repeat a page have the same neighbours.
+    near = staged(neighbours(pages).groupBy("page_id", "path").agg(F.max("near").alias("near")), "page_neighbours")
+    path = F.regexp_extract("url", PATH, 1)
+    return (pages.select("page_id", "url", "html", path.alias("path")).join(near, ["page_id", "path"], "left")
             .select("page_id", "url", text("html", "path", "near").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

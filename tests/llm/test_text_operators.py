@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 from ledgerlens.llm import page_text, quality_rules, secrets, token_counts
 
@@ -147,3 +148,18 @@ def test_shared_blocks_form_a_longest_common_subsequence():
             for j, y in enumerate(b):
                 table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
         assert sum(page_text.shared(a, b)) == table[-1][-1]
+
+
+def test_a_page_of_open_tags_takes_a_moment():
+    for page in ("<a " * 350000, "<script " * 120000, "<a '>' " * 140000 + '"', "<div>" * 100000 + "</section>" * 50000, "<" * 1000000):
+        began = time.process_time()
+        page_text.blocks(page)
+        assert time.process_time() - began < 5, page[:20]
+
+
+def test_repeated_pages_stay_single(spark):
+    page = "<div>Site name</div><p>own text {0}</p>"
+    rows = [(i // 2, f"http://twice.example/{i // 2}", page.format(i // 2)) for i in range(8)]
+    rows += [(9, "http://twice.example/9", None), (9, None, page.format(9)), (None, None, None)]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.text for r in got)) == sorted([f"own text {i // 2}" for i in range(8)] + ["", "", "Site name\nown text 9"])
