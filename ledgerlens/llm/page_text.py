@@ -1,11 +1,12 @@
 """Main text of web pages.
 
-Elements that say what they are decide first: an article is kept whole, menus,
-adverts, forms and the like go.  Pages without an article are told from their
-template by differencing: each is paired with the page of the nearest URL path on
-its host that is not a copy of it, their text blocks are aligned by longest common
-subsequence, and shared blocks are deleted.  Inside an article nothing is deleted
-this way, because copies of an article and quoted passages are shared too.
+Elements that say what they are decide first: menus, adverts, forms and the like
+go.  What else belongs to the template is told by differencing: each page is
+paired with the pages of the nearest URL paths on its host that are not copies of
+it, their text blocks are aligned by longest common subsequence, and shared blocks
+are deleted.  Of an article, only parts with a class or id of their own that both
+neighbours have from beginning to end are deleted, such as a notice or a box of
+links.  So paragraphs that an article quotes from another one stay.
 """
 
 from __future__ import annotations
@@ -44,14 +45,28 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sp
                "footer", "comment", "comments", "respond", "disqus", "share", "social", "related", "newsletter", "subscribe",
                "popup", "modal", "complementary", "contentinfo", "search", "login"}
 PATH = r"^\w+://[^/?#]*([^?#]*)"
+#: Classes of articles that are readers' comments.
+COMMENTS = {"comment", "comments", "comment-body"}
+#: First parts of compound names that say what an element has or lacks, not what it is.
+ADJECTIVES = {"has", "with", "no", "not", "without", "is"}
 #: A page is a copy of another that has at least this share of its characters in equal blocks.
 COPY_SHARE = 0.95
 
 
-def blocks(page: str) -> tuple[list[str], list[str]]:
-    """The text blocks inside articles (or else the main element), and those that no element claims, in page order."""
-    article, main, loose = [], [], []
-    stack: list[tuple[str, bool, bool, list[str]]] = []
+def is_aside(name: str) -> bool:
+    """Whether a class or id inside an article, such as ``comment-list``, names a part that is not its text."""
+    words = re.split("[-_]+", name)
+    return words[0] not in ADJECTIVES and not ASIDE_NAMES.isdisjoint(words)
+
+
+def blocks(page: str) -> tuple[list[str], list[str], list[int]]:
+    """The text blocks inside articles (or else the main element), and those that no element claims, in page order.
+
+    Then, for each of the former, the number of the article's part with a class or
+    id that holds it, or 0."""
+    article, main, loose, spare = [], [], [], []
+    parts, part, n_parts = [], 0, 0
+    stack: list[tuple[str, bool, bool, list[str], int]] = []
     aside, named, target, text, at = False, False, loose, [], 0
     open_tags = collections.Counter()
 
@@ -60,6 +75,8 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
             block = " ".join(html.unescape("".join(text)).split())
             if block and not (aside or named):
                 target.append(block)
+                if target is article:
+                    parts.append(part)
             text.clear()
 
     for m in _MARKUP.finditer(page):
@@ -72,29 +89,36 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
         elif tag in CONTAINERS:
             flush()
             if not m["end"]:
-                stack.append((tag, aside, named, target))
+                stack.append((tag, aside, named, target, part))
                 open_tags[tag] += 1
                 names = set()
                 for _, *value in _ATTRIBUTE.findall(m["rest"] or m["loose"] or ""):
                     names.update("".join(value).lower().split())
-                named = named or tag not in ("html", "body", "main", "article") and not names.isdisjoint(ASIDE_NAMES)
+                inside = target is article or target is spare
                 # The header of an article holds its title, that of the page its logo and menus.
-                aside = aside or tag in ASIDE or tag == "header" and target is not article
-                if tag == "article" and target is not article or tag == "main" and target is loose:
+                aside = aside or tag in ASIDE or tag == "header" and not inside
+                if inside and names and not part:
+                    part = n_parts = n_parts + 1
+                if tag == "article" and not names.isdisjoint(COMMENTS):
+                    named = True
+                elif not inside and (tag == "article" or tag == "main" and target is loose):
                     named = False       # what the parts around it are called says nothing about it
-                if tag == "article":
-                    target = article
-                elif tag == "main" and target is loose:
-                    target = main
+                    target = article if tag == "article" else main
+                elif tag not in ("html", "body", "main", "article"):
+                    named = named or not names.isdisjoint(ASIDE_NAMES)
+                    if inside and any(map(is_aside, names)):
+                        target = spare
             elif open_tags[tag]:
                 while True:
-                    name, aside, named, target = stack.pop()
+                    name, aside, named, target, part = stack.pop()
                     open_tags[name] -= 1
                     if name == tag:
                         break
     text.append(page[at:])
     flush()
-    return article or main, loose
+    if not article and spare:       # an article is never all asides
+        article, parts = spare, [0] * len(spare)
+    return article or main, loose, parts if article else [0] * len(main)
 
 
 def _prefix_lengths(a: list, b: list) -> np.ndarray:
@@ -122,13 +146,15 @@ def shared(a: list, b: list) -> list[bool]:
     return shared(a[:middle], b[:cut]) + shared(a[middle:], b[cut:])
 
 
-def _loose_blocks(pages: pa.Array) -> pa.Array:
-    """Hashes and lengths of the unclaimed blocks, and whether the page has nothing else."""
+def _outlines(pages: pa.Array) -> pa.Array:
+    """Hashes and lengths of the unclaimed blocks and of an article's, and whether differencing has to decide on them."""
     rows = []
     for page in pages.to_pylist():
-        own, loose = blocks(page or "")
-        rows.append({"open": not own and bool(loose), "lines": _hashes(loose), "sizes": [len(x) for x in loose]})
-    return pa.array(rows, pa.struct([("open", pa.bool_()), ("lines", pa.list_(pa.binary())), ("sizes", pa.list_(pa.int32()))]))
+        own, loose, parts = blocks(page or "")
+        rows.append({"loose": {"open": not own and bool(loose), "lines": _hashes(loose), "sizes": [len(x) for x in loose]},
+                     "own": {"open": any(parts), "lines": _hashes(own), "sizes": [len(x) for x in own]}})
+    side = pa.struct([("open", pa.bool_()), ("lines", pa.list_(pa.binary())), ("sizes", pa.list_(pa.int32()))])
+    return pa.array(rows, pa.struct([("loose", side), ("own", side)]))
 
 
 def is_copy(lines: list, sizes: list[int], other: list) -> bool:
@@ -147,34 +173,51 @@ def _hashes(lines: list[str]) -> list[bytes]:
     return [blake2b(x.encode("utf-8", "surrogatepass"), digest_size=8).digest() for x in lines]
 
 
-def _main_text(pages: pa.Array, paths: pa.Array, near: pa.Array) -> pa.Array:
+def _without_copies(texts: list[str], near: list) -> tuple[list[bytes], list]:
+    """Hashes of ``texts``, and those of ``near`` that are not copies of them."""
+    lines, sizes = _hashes(texts), [len(x) for x in texts]
+    return lines, [other for other in near if not is_copy(lines, sizes, other["lines"])]
+
+
+def _main_text(pages: pa.Array, paths: pa.Array, near_loose: pa.Array, near_own: pa.Array) -> pa.Array:
     texts = []
-    for page, path, pair in zip(pages.to_pylist(), paths.to_pylist(), near.to_pylist()):
-        own, loose = blocks(page or "")
-        if not own and pair:
-            lines, sizes = _hashes(loose), [len(x) for x in loose]
-            pair = [other for other in pair if not is_copy(lines, sizes, other["lines"])]
-        if not own and pair:
-            closest = max(pair, key=lambda other: len(os.path.commonprefix([path, other["path"]])))
-            own = [x for x, gone in zip(loose, shared(lines, closest["lines"])) if not gone]
+    for page, path, beside, around in zip(pages.to_pylist(), paths.to_pylist(), near_loose.to_pylist(), near_own.to_pylist()):
+        own, loose, parts = blocks(page or "")
+        if not own and beside:
+            lines, beside = _without_copies(loose, beside)
+            if beside:
+                closest = max(beside, key=lambda other: len(os.path.commonprefix([path, other["path"]])))
+                own = [x for x, gone in zip(loose, shared(lines, closest["lines"])) if not gone]
+        elif any(parts) and around:
+            lines, around = _without_copies(own, around)
+            if len(around) == 2:
+                in_both = [all(x) for x in zip(*[shared(lines, other["lines"]) for other in around])]
+                kept = {part for part, gone in zip(parts, in_both) if not (part and gone)}
+                own = [x for x, part in zip(own, parts) if part in kept] or own
         texts.append("\n".join(own or loose))
     return pa.array(texts, pa.string())
 
 
-def neighbours(pages: DataFrame) -> DataFrame:
-    """page_id, path and ``near``, the blocks of the closest pages before and after it in URL order on its host, for pages without an article.
+def outlines(pages: DataFrame) -> DataFrame:
+    """page_id, host and path of the pages with a URL, and the outlines of their unclaimed blocks and of their articles."""
+    outline = F.arrow_udf(_outlines, ", ".join(f"{side} struct<open: boolean, lines: array<binary>, sizes: array<int>>"
+                                              for side in ("loose", "own"))).asNondeterministic()
+    return (pages.select("page_id", F.regexp_extract("url", r"^\w+://([^/?#]*)", 1).alias("host"),
+                         F.regexp_extract("url", PATH, 1).alias("path"), outline("html").alias("o"))
+            .filter("host <> ''").select("page_id", "host", "path", "o.*"))
+
+
+def neighbours(outlined: DataFrame) -> DataFrame:
+    """page_id, path and ``near``, the lines of the closest pages before and after it in URL order on its host, for ``open`` pages.
 
     Pages that it is a copy of are passed over.  URLs are ordered over all
     partitions, and each partition is completed by the ends of the other ones, so
-    a host with any number of pages, or of copies, is spread evenly."""
-    outline = F.arrow_udf(_loose_blocks, "open boolean, lines array<binary>, sizes array<int>").asNondeterministic()
+    a host with any number of pages, or of copies, is spread evenly.  Rows that
+    repeat a page get one row."""
     copy = F.arrow_udf(_copies, "boolean")
     url_order = ("host", "path", "page_id")
-    ordered = staged(
-        pages.select("page_id", F.regexp_extract("url", r"^\w+://([^/?#]*)", 1).alias("host"),
-                     F.regexp_extract("url", PATH, 1).alias("path"), outline("html").alias("o"))
-        .select("page_id", "host", "path", "o.*").filter("host <> '' and size(lines) > 0")
-        .repartitionByRange(*url_order).withColumn("part", F.spark_partition_id()), "page_outlines")
+    ordered = staged(outlined.filter("size(lines) > 0").repartitionByRange(*url_order).withColumn("part", F.spark_partition_id()),
+                     "page_outlines_by_url")
     place = F.struct(*url_order, "lines")
     within, across = Window.partitionBy("part").orderBy(*url_order), Window.orderBy("part")
     ends = (ordered.groupBy("part").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -202,7 +245,8 @@ def neighbours(pages: DataFrame) -> DataFrame:
                       for side in sides])
     return (beside.join(F.broadcast(carried), "part").withColumn("near", near).filter("open")
             .select("page_id", "path", F.filter("near", lambda n: n["host"] == F.col("host")).alias("near"))
-            .select("page_id", "path", F.transform("near", lambda n: F.struct(n["path"].alias("path"), n["lines"].alias("lines"))).alias("near")))
+            .select("page_id", "path", F.transform("near", lambda n: F.struct(n["path"].alias("path"), n["lines"].alias("lines"))).alias("near"))
+            .groupBy("page_id", "path").agg(F.max("near").alias("near")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -213,9 +257,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     article keeps all its unclaimed blocks if it has no URL, or if its host has no
     other page near it but copies."""
     text = F.arrow_udf(_main_text, "string").asNondeterministic()
-    # Rows that repeat a page have the same neighbours.
-    near = staged(neighbours(pages).groupBy("page_id", "path").agg(F.max("near").alias("near")), "page_neighbours")
-    path = F.regexp_extract("url", PATH, 1)
-    return (pages.select("page_id", "url", "html", path.alias("path")).join(near, ["page_id", "path"], "left")
-            .select("page_id", "url", text("html", "path", "near").alias("text"))
+    outlined = staged(outlines(pages), "page_outlines")
+    found = pages.select("page_id", "url", "html", F.regexp_extract("url", PATH, 1).alias("path"))
+    for side in ("loose", "own"):
+        near = neighbours(outlined.select("page_id", "host", "path", f"{side}.*")).withColumnRenamed("near", side)
+        found = found.join(staged(near, f"page_neighbours_{side}"), ["page_id", "path"], "left")
+    return (found.select("page_id", "url", text("html", "path", "loose", "own").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -113,8 +113,8 @@ def test_class_names_and_open_markup_never_cost_an_article():
                  f"<head><title>t</title><meta charset=utf-8><body>{article}", f"<head><style>x</style>{article}",
                  f"<svg class='a>b'/>{article}", f"<svg><path d=''/>icon</svg>{article}"):
         assert page_text.blocks(page)[0] == ["one"], page
-    assert page_text.blocks("<div id=search><main class=login>text</main></div>") == (["text"], [])
-    assert page_text.blocks("<article>a<div class=related>b<article>c</article></div>d</article>") == (["a", "d"], [])
+    assert page_text.blocks("<div id=search><main class=login>text</main></div>") == (["text"], [], [0])
+    assert page_text.blocks("<article>a<div class=related>b<article>c</article></div>d</article>") == (["a", "d"], [], [0, 0])
 
 
 def test_pages_without_an_article_lose_what_their_neighbour_shares(spark):
@@ -163,3 +163,24 @@ def test_repeated_pages_stay_single(spark):
     rows += [(9, "http://twice.example/9", None), (9, None, page.format(9)), (None, None, None)]
     got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert sorted((r.text for r in got)) == sorted([f"own text {i // 2}" for i in range(8)] + ["", "", "Site name\nown text 9"])
+
+
+def test_compound_names_tell_asides_inside_an_article():
+    for name in ("comment-list", "cookie-notice", "site-sidebar", "ad-slot", "related-posts"):
+        page = f"<article class='post category-search'><p>one</p><div class='{name}'>aside</div><div class='has-sidebar'>two</div></article>"
+        assert page_text.blocks(page)[0] == ["one", "two"], name
+    assert page_text.blocks("<article><div class='menu-card'>all there is</div></article>")[0] == ["all there is"]
+    comments = "<div id=c><article class='comment'>Nice</article></div>"
+    assert page_text.blocks(f"<article>text</article>{comments}")[0] == ["text"]
+
+
+def test_parts_that_articles_share_go_and_quotations_stay(spark):
+    page = ("<article><h1>Title {0}</h1><p>As everyone knows by now, this is quoted everywhere.</p><p>own text {0} that goes on for a while</p>"
+            "<div class='box7'><p>Read our terms</p><p>Call us</p></div><div class='body'><p>Call us</p><p>more {0}</p></div></article>")
+    rows = [(i, f"http://parts.example/{i // 2}", page.format(i // 2)) for i in range(12)]
+    rows += [(20 + i, f"http://pair.example/{i}", page.format(i)) for i in range(2)]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = "Title {0}\nAs everyone knows by now, this is quoted everywhere.\nown text {0} that goes on for a while\n{1}Call us\nmore {0}"
+    # The first and last pages of a host, and their copies, lack a neighbour on one side and keep everything.
+    assert got == {i: text.format(i // 2, "" if 2 <= i < 10 else "Read our terms\nCall us\n") for i in range(12)} | {
+        20 + i: text.format(i, "Read our terms\nCall us\n") for i in range(2)}
