@@ -21,6 +21,8 @@ GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WINDOW_WORDS = 10
 #: Words of each window whose postings are stored and intersected.
 RARE_WORDS = 3
+#: Groups over which the documents with one benchmark item are spread in joins with it.
+SPREAD = 32
 #: Words by which the shifted postings of a proximity match may differ.
 NEAR_WORDS = 20
 
@@ -51,21 +53,20 @@ def item_windows(items: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
             .withColumn("words", F.slice("item_words", F.col("at") + 1, F.lit(k))))
 
 
-def positional_index(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """doc_id, pos and term of every occurrence of a benchmark word in the corpus.
+def term_counts(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """How often every benchmark word occurs in the corpus.
 
     Lower case beyond A-Z merges a few more words here; the final comparison tells them apart."""
     terms = staged(windows.select(F.explode(F.transform("words", F.lower)).alias("term")).distinct(), "benchmark_terms")
-    return docs.select("doc_id", F.posexplode(_words(F.lower("text"))).alias("pos", "term")).join(terms, "term")
+    return docs.select(F.explode(_words(F.lower("text"))).alias("term")).join(terms, "term").groupBy("term").count()
 
 
-def rare_terms(index: DataFrame, windows: DataFrame) -> DataFrame:
+def rare_terms(counts: DataFrame, windows: DataFrame) -> DataFrame:
     """The rarest words of each window: item, at, place in the item and term.
 
     A window with a word that the corpus lacks cannot occur and has no rows."""
     terms = (windows.select("item", "at", F.posexplode("words").alias("place", "term"))
              .withColumns({"term": F.lower("term"), "place": F.col("place") + F.col("at")}))
-    counts = index.groupBy("term").count()
     window = Window.partitionBy("item", "at")
     return (terms.join(counts, "term", "left")
             .withColumn("known", F.count("count").over(window) == F.count(F.lit(1)).over(window)).filter("known")
@@ -73,25 +74,37 @@ def rare_terms(index: DataFrame, windows: DataFrame) -> DataFrame:
             .filter(F.col("rank") <= RARE_WORDS).select("item", "at", "place", "term"))
 
 
+def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """doc, pos and term of every occurrence of ``terms`` in the corpus."""
+    return docs.select("doc", F.posexplode(_words(F.lower("text"))).alias("pos", "term")).join(terms, "term")
+
+
+def _with_item(found: DataFrame, items: DataFrame) -> DataFrame:
+    """Joins rows of documents with those of benchmark items, so that an item that many documents have is many small groups."""
+    spread = items.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return found.withColumn("group", F.pmod("doc", F.lit(SPREAD)).cast("int")).join(spread, ["item", "group"]).drop("group")
+
+
 def candidates(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Phrase candidates (doc_id, item, start, ats), where ``start`` is that of the whole item, and proximity matches (doc_id, item)."""
-    index = staged(positional_index(docs, windows), "benchmark_postings")
-    rare = staged(rare_terms(index, windows), "benchmark_rare_terms")
+    """Phrase candidates (doc, item, start, ats), where ``start`` is that of the whole item, and proximity matches (doc, item)."""
+    counts = staged(term_counts(docs, windows), "benchmark_term_counts")
+    rare = staged(rare_terms(counts, windows), "benchmark_rare_terms")
+    index = staged(positional_index(docs, rare.select("term").distinct()), "benchmark_postings")
     needs = (rare.groupBy("item", "at").agg(F.collect_set("place").alias("places"))
              .groupBy("item").agg(F.collect_list(F.struct("at", "places")).alias("windows"),
                                   F.min(F.size("places")).alias("least")))
     # Windows of an item share their rare words, so each occurrence is shifted once per item.
     shifted = (index.join(rare.select("item", "place", "term").distinct(), "term")
-               .groupBy("doc_id", "item")
-               .agg(F.collect_list(F.struct((F.col("pos") - F.col("place")).alias("start"), "place")).alias("hits"))
-               .join(needs.select("item", "least"), "item")
+               .groupBy("doc", "item")
+               .agg(F.collect_list(F.struct((F.col("pos") - F.col("place")).alias("start"), "place")).alias("hits")))
+    shifted = (_with_item(shifted, needs.select("item", "least"))
                .filter(F.size(F.array_distinct("hits.place")) >= F.col("least")))
-    shifted = staged(shifted.select("doc_id", "item", F.inline("hits")), "benchmark_alignments")
+    shifted = staged(shifted.select("doc", "item", F.inline("hits")), "benchmark_alignments")
     complete = F.transform(F.filter("windows", lambda w: F.size(F.array_except(w["places"], F.col("seen"))) == 0), lambda w: w["at"])
 
     def intersected(*by: str) -> DataFrame:
-        return (shifted.groupBy("doc_id", "item", *by).agg(F.collect_set("place").alias("seen"))
-                .join(needs, "item").filter(F.size("seen") >= F.col("least"))
+        return (_with_item(shifted.groupBy("doc", "item", *by).agg(F.collect_set("place").alias("seen")), needs)
+                .filter(F.size("seen") >= F.col("least"))
                 .withColumn("ats", complete).filter("size(ats) > 0").drop("windows", "least", "seen"))
 
     phrases = intersected("start")
@@ -99,27 +112,27 @@ def candidates(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFram
     block = F.explode(F.array(F.floor(F.col("start") / (2 * NEAR_WORDS)) * 2,
                               F.floor((F.col("start") + NEAR_WORDS) / (2 * NEAR_WORDS)) * 2 + 1))
     shifted = shifted.withColumn("block", block)
-    return phrases, intersected("block").select("doc_id", "item").distinct()
+    return phrases, intersected("block").select("doc", "item").distinct()
 
 
 def find_items(docs: DataFrame, items: DataFrame, into: str = "found") -> DataFrame:
     """``docs`` with a struct column ``into``: n_words, hits (word positions), items (ids as sorted strings) and near_items.
 
-    A null text has no words.  Passages of an item without an id are hits, but it is in no list of items.  A row is judged by its own text, so repeated or null ids
-    do no harm to hits and items; near_items are those of all rows with the same id."""
+    A null text has no words.  Passages of an item without an id are hits, but it is in no list of items.  Every row
+    is judged by its own text, so repeated or null ids do no harm."""
     windows = staged(item_windows(items), "benchmark_windows")
     texts = windows.select("item", "item_id", "item_words").distinct()
-    phrases, near = candidates(docs, windows)
-    spots = (phrases.join(texts, "item").select("doc_id", "item_id", "item_words", "start", F.explode("ats").alias("at"))
-             .select("doc_id", F.struct("item_id", (F.col("start") + F.col("at")).alias("start"), F.slice(
+    # Equal rows share a key; should others ever do, the final comparison tells them apart.
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    phrases, near = candidates(docs.select(key.alias("doc"), "text"), windows)
+    spots = (_with_item(phrases, texts).select("doc", "item_id", "item_words", "start", F.explode("ats").alias("at"))
+             .select("doc", F.struct("item_id", (F.col("start") + F.col("at")).alias("start"), F.slice(
                  "item_words", F.col("at") + 1, F.lit(WINDOW_WORDS)).alias("words")).alias("spot"))
-             .groupBy("doc_id").agg(F.collect_list("spot").alias("spots")))
-    close = (near.join(texts, "item").groupBy("doc_id")
-             .agg(F.collect_set(F.col("item_id").cast("string")).alias("near")))
-    spots = spots.withColumnRenamed("doc_id", "spot_doc")
-    leads = staged(close.join(spots, F.col("doc_id").eqNullSafe(F.col("spot_doc")), "left").drop("spot_doc").select(F.struct("*").alias("__lead")), "benchmark_candidates")
+             .groupBy("doc").agg(F.collect_set("spot").alias("spots")))
+    close = _with_item(near, texts).groupBy("doc").agg(F.collect_set(F.col("item_id").cast("string")).alias("near"))
+    leads = staged(close.join(spots, "doc", "left").select(F.struct("*").alias("__lead")), "benchmark_candidates")
     words = F.when(F.col("__lead.spots").isNotNull(), _folded(_words(docs["text"])))
-    joined = docs.join(leads, docs["doc_id"].eqNullSafe(F.col("__lead.doc_id")), "left").withColumn("__words", words)
+    joined = docs.join(leads, key == F.col("__lead.doc"), "left").withColumn("__words", words)
     exact = F.filter("__lead.spots", lambda s: F.slice(F.col("__words"), F.greatest(s["start"], F.lit(0)) + 1,
                                                        F.size(s["words"])) == s["words"])
     joined = joined.withColumn("__exact", F.coalesce(exact, F.array().cast(
