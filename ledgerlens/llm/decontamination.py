@@ -89,7 +89,9 @@ def candidates(docs: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFram
     """Phrase candidates (doc, item, start, ats), where ``start`` is that of the whole item, and proximity matches (doc, item)."""
     counts = staged(term_counts(docs, windows), "benchmark_term_counts")
     rare = staged(rare_terms(counts, windows), "benchmark_rare_terms")
-    index = staged(positional_index(docs, rare.select("term").distinct()), "benchmark_postings")
+    # A table of their own, so that Spark knows how few they are.
+    terms = staged(rare.select("term").distinct(), "benchmark_rare_words")
+    index = staged(positional_index(docs, terms), "benchmark_postings")
     needs = (rare.groupBy("item", "at").agg(F.collect_set("place").alias("places"))
              .groupBy("item").agg(F.collect_list(F.struct("at", "places")).alias("windows"),
                                   F.min(F.size("places")).alias("least")))
