@@ -10,7 +10,7 @@ from ledgerlens.operators import features
 from ledgerlens.operators.labels import OUTCOMES_UPSERT_LATEST_SQL
 from ledgerlens.plans import incremental, upserts
 from ledgerlens.session import checkpoint_root
-from ledgerlens.sources import tables
+from ledgerlens.sources import paths, tables
 from tests.compare import assert_same
 
 
@@ -132,3 +132,12 @@ def test_a_file_with_an_earlier_name_may_arrive_later(spark):
     got = upserts.apply_export_files(spark, a.unionByName(b).unionByName(c), state)
     assert sorted(r.transaction_id for r in got.collect()) == ["T1", "T2", "T3"]
     assert upserts.applied_files(spark, state, ["f 1%/é.csv", "f 2=~", "f3"]) == {"f 1%/é.csv", "f 2=~", "f3"}
+
+
+def test_a_large_export_file_is_applied_in_parts_and_merged_rows_are_written_once(spark, sf_small, monkeypatch):
+    txns, state = _first_files(tables.transactions(spark, sf_small), 4), _state(spark, "parts")
+    monkeypatch.setattr(upserts, "ROWS_PER_PART", 3)
+    assert _rows(upserts.apply_export_files(spark, txns, state, fold_after=4), 0) == _expected_curated(txns)
+    laid_out = spark.read.parquet(f"{state}/incoming/*")
+    assert laid_out.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 3
+    assert paths.read_parquet_or_none(spark, f"{state}/staging/*/rows") is None
