@@ -5,10 +5,13 @@ count, total, sum of squared differences from the mean, debit and credit
 totals.  Squared differences are merged through the means of both parts, so
 the deviation stays accurate however many days are merged.
 
-Each batch writes a new state version named after its arrival day; a version
-counts only once its write committed.  A restart resumes after the newest
-committed day, and a day that already has a committed version is never
-applied again, so no batch is skipped or repeated.
+Each batch writes the new state of the customers whose transactions arrived on
+its day to a folder named after the day, which counts only once its write
+committed.  A day thus costs as much as its transactions, however many customers
+there are.  The current state is the latest row of each customer; every so many
+days it is copied to a snapshot, and a later run reads only the snapshot and the
+days after it.  A restart resumes after the newest committed day, and a
+committed day is never applied again, so no batch is skipped or repeated.
 """
 
 import datetime
@@ -21,6 +24,10 @@ from ledgerlens.functions import amounts
 from ledgerlens.sources import paths, sinks
 
 KEY = "customer_id"
+SUMS = ("n_ids", "n_amounts", "total", "spread", "debit", "credit")
+STATE = f"{KEY} string, " + ", ".join(f"{c} {'bigint' if c in SUMS[:2] else 'double'}" for c in SUMS)
+#: Days that may follow a snapshot before a new one is written.
+SNAPSHOT_AFTER = 30
 
 
 def partial_state(txns: DataFrame, by=()) -> DataFrame:
@@ -50,6 +57,25 @@ def merge_states(state: DataFrame, part: DataFrame) -> DataFrame:
         F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
 
 
+def running_states(parts: DataFrame, by: str) -> DataFrame:
+    """The state of each customer at the end of each of their ``by`` periods, from one partial state per period.
+
+    A window per customer adds up at most one row per period, so a very active
+    customer is no large group.  Squared differences are taken from the mean of
+    the customer's first period until the running mean is known."""
+    periods = Window.partitionBy(KEY).orderBy(by)
+    so_far = periods.rowsBetween(Window.unboundedPreceding, 0)
+    n, mean = F.col("n_amounts"), amounts.mean_amount(F.col("total"), F.col("n_amounts"))
+    first_mean = F.first(mean, ignorenulls=True).over(so_far)
+    shifted = parts.withColumn("_off", F.coalesce(mean - first_mean, F.lit(0.0)))
+    running = shifted.select(
+        KEY, by, *[F.sum(c).over(so_far).alias(c) for c in ("n_ids", "n_amounts", "total", "debit", "credit")],
+        F.sum(F.col("spread") + n * F.col("_off") * F.col("_off")).over(so_far).alias("_squares"),
+        F.sum(n * F.col("_off")).over(so_far).alias("_offsets"))
+    spread = F.col("_squares") - F.when(n > 0, F.col("_offsets") * F.col("_offsets") / n).otherwise(F.lit(0.0))
+    return running.select(KEY, by, *SUMS[:3], spread.alias("spread"), *SUMS[4:])
+
+
 def features_from_state(state: DataFrame, keep=()) -> DataFrame:
     """The seven numeric features from the stored state (``keep`` columns follow the key)."""
     n, debit, credit = F.col("n_amounts"), F.col("debit"), F.col("credit")
@@ -80,13 +106,29 @@ def newest_committed_day(spark: SparkSession, state_dir: str):
     return None
 
 
-def apply_arrival_days(spark: SparkSession, txns: DataFrame, state_dir: str, until=None) -> DataFrame:
+def latest_states(spark: SparkSession, state_dir: str, last) -> DataFrame:
+    """The state of every customer as of the committed day ``last``, with the day of its latest change."""
+    schema = f"{STATE}, day date"
+    # Later days belong to a write that was stopped.
+    rows = spark.read.schema(schema).parquet(f"{state_dir}/state").filter(F.col("day") <= F.lit(last))
+    copied = newest_committed_day(spark, f"{state_dir}/snapshots")
+    if copied is not None and copied <= last:
+        snapshot = spark.read.schema(STATE).parquet(day_folder(f"{state_dir}/snapshots", copied))
+        if copied == last:
+            return snapshot.withColumn("day", F.lit(copied))
+        rows = rows.filter(F.col("day") > F.lit(copied)).unionByName(snapshot.withColumn("day", F.lit(copied)))
+    latest = rows.groupBy(KEY).agg(F.max_by(F.struct(*SUMS, "day"), "day").alias("r"))
+    return latest.select(KEY, "r.*")
+
+
+def apply_arrival_days(spark: SparkSession, txns: DataFrame, state_dir: str, until=None,
+                       snapshot_after: int = SNAPSHOT_AFTER) -> DataFrame:
     """Applies each arrival day's transactions in ascending order, one commit per day,
     resuming after the newest committed day.  ``until`` stops after that day.
 
-    The partial states of all pending days come from one grouped pass over the
-    transactions, stored by day; each commit merges one day into the previous
-    state.  Returns the features of the newest committed state."""
+    The new states of all pending days come from one grouped pass over the
+    transactions, stored by day; each commit adds one day's changed customers.
+    Returns the features of the newest committed state."""
     arrival = F.to_date("received_at")
     # One date per arrival day: a short list however large the table.
     days = [r[0] for r in txns.select(arrival.alias("d")).distinct().orderBy("d").collect()]
@@ -96,19 +138,21 @@ def apply_arrival_days(spark: SparkSession, txns: DataFrame, state_dir: str, unt
         start = F.lit(pending[0]).cast("timestamp_ntz")
         stop = F.date_add(F.lit(pending[-1]), 1).cast("timestamp_ntz")
         window = txns.filter((F.col("received_at") >= start) & (F.col("received_at") < stop))
-        by_day = f"{state_dir}/partials/{uuid.uuid4().hex}"
-        sinks.write_parquet(partial_state(window.withColumn("arrival_day", arrival), by=("arrival_day",)), by_day,
-                            partition_by=["arrival_day"])
-        partials = spark.read.parquet(by_day)
-        for day in pending:
-            state = partials.filter(F.col("arrival_day") == F.lit(day)).drop("arrival_day")
-            if last is not None:
-                state = merge_states(spark.read.parquet(day_folder(state_dir, last)), state)
-            sinks.write_parquet(state, day_folder(state_dir, day))
-            last = day
+        parts = partial_state(window.withColumn("day", arrival), by=("day",))
+        if last is not None:
+            parts = parts.unionByName(latest_states(spark, state_dir, last))
+        changed = running_states(parts, "day").filter(F.col("day") >= F.lit(pending[0]))
+        by_day = f"{state_dir}/changes/{uuid.uuid4().hex}"
+        sinks.write_parquet(changed, by_day, partition_by=["day"])
+        stored = spark.read.schema(f"{STATE}, day date").parquet(by_day)
+        for last in pending:
+            sinks.write_parquet(stored.filter(F.col("day") == F.lit(last)).drop("day"), day_folder(state_dir, last))
+        copied = newest_committed_day(spark, f"{state_dir}/snapshots")
+        if copied is None or (last - copied).days >= snapshot_after:
+            sinks.write_parquet(latest_states(spark, state_dir, last).drop("day"), day_folder(f"{state_dir}/snapshots", last))
     if last is None:
         return features_from_state(partial_state(txns.limit(0)))
-    return features_from_state(spark.read.parquet(day_folder(state_dir, last)))
+    return features_from_state(latest_states(spark, state_dir, last))
 
 
 def feature_history(txns: DataFrame) -> DataFrame:
@@ -116,24 +160,10 @@ def feature_history(txns: DataFrame) -> DataFrame:
 
     A row (customer, as_of_month) holds the features over every transaction
     of the customer received by the end of that month, and stays current
-    until the customer's next row: a history for point-in-time training sets.
-    Monthly partial states (one grouping with partial aggregation) are turned
-    into running ones by a window per customer over at most one row per month.
-    Squared differences are taken from the mean of the customer's first month
-    until the running mean is known."""
+    until the customer's next row: a history for point-in-time training sets."""
     month = F.trunc(F.to_date("received_at"), "month")
     monthly = partial_state(txns.withColumn("as_of_month", month), by=("as_of_month",))
-    months = Window.partitionBy(KEY).orderBy("as_of_month")
-    so_far = months.rowsBetween(Window.unboundedPreceding, 0)
-    n, mean = F.col("n_amounts"), amounts.mean_amount(F.col("total"), F.col("n_amounts"))
-    first_mean = F.first(mean, ignorenulls=True).over(so_far)
-    shifted = monthly.withColumn("_off", F.coalesce(mean - first_mean, F.lit(0.0)))
-    running = shifted.select(
-        KEY, "as_of_month", *[F.sum(c).over(so_far).alias(c) for c in ("n_ids", "n_amounts", "total", "debit", "credit")],
-        F.sum(F.col("spread") + n * F.col("_off") * F.col("_off")).over(so_far).alias("_squares"),
-        F.sum(n * F.col("_off")).over(so_far).alias("_offsets"))
-    spread = F.col("_squares") - F.when(n > 0, F.col("_offsets") * F.col("_offsets") / n).otherwise(F.lit(0.0))
-    return features_from_state(running.withColumn("spread", spread), keep=("as_of_month",))
+    return features_from_state(running_states(monthly, "as_of_month"), keep=("as_of_month",))
 
 
 # DuckDB statement of the feature history, over a view ``bank_txns``.

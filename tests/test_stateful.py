@@ -141,3 +141,14 @@ def test_a_large_export_file_is_applied_in_parts_and_merged_rows_are_written_onc
     laid_out = spark.read.parquet(f"{state}/incoming/*")
     assert laid_out.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 3
     assert paths.read_parquet_or_none(spark, f"{state}/staging/*/rows") is None
+
+
+def test_a_day_stores_only_the_customers_that_it_changes(spark):
+    txns = spark.sql("""SELECT concat('T', id) AS transaction_id, concat('CUST_', id % 5) AS customer_id, CAST(id AS DOUBLE) AS amount, 'x' AS description,
+        CAST(if(id < 5, '2025-01-01', '2025-01-02') AS TIMESTAMP_NTZ) AS received_at FROM range(7)""")
+    state = _state(spark, "changed")
+    first = txns.filter("transaction_id < 'T5'")
+    incremental.apply_arrival_days(spark, first, state)
+    _close_features(incremental.apply_arrival_days(spark, txns, state), features.numeric_features(txns))
+    stored = spark.read.parquet(f"{state}/state").groupBy("day").count().orderBy("day").collect()
+    assert [r["count"] for r in stored] == [5, 2]
