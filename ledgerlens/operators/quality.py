@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import Window
 
 from ledgerlens.functions import amounts, ids
+from ledgerlens.operators.dealing import dealt
 from ledgerlens.operators.ordering import exact_quantiles
 from ledgerlens.session import job_folder
 
@@ -60,7 +61,7 @@ def surplus_rows(df: DataFrame, cols=None) -> Column:
 
     Nulls equal nulls and NaN equals NaN, as in Spark's grouping."""
     cols = list(cols or df.columns)
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = dealt(df.select(*cols), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return grouped.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("surplus_rows"))
 
 
