@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlens.functions import amounts, text
+from ledgerlens.operators.dealing import PARTS, dealt
 
 LEAST_MONTHS = 3
 
@@ -17,13 +18,14 @@ def regular_payments(txns: DataFrame, least_months: int = LEAST_MONTHS) -> DataF
         "source_file", "line_no", "customer_id", text.clean_text_space("description").alias("payee"), amount.alias("amount"),
         F.when(amount > 0, "credit").when(amount < 0, "debit").alias("direction"),
         F.trunc(F.to_date("txn_timestamp"), "month").alias("month"))
-    once = rows.filter(F.col("direction").isNotNull() & (F.col("payee") != "")).dropDuplicates(["source_file", "line_no"])
+    kept = rows.filter(F.col("direction").isNotNull() & (F.col("payee") != ""))
+    once = dealt(kept, "source_file", "line_no").dropDuplicates(["source_file", "line_no"])
     key = ["customer_id", "payee", "direction"]
     months = once.groupBy(*key, "month").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
     # Months of one run keep the same distance to their place among the months of the key.
     number = F.year("month") * 12 + F.month("month")
     run = number - F.row_number().over(Window.partitionBy(*key).orderBy("month"))
-    return (months.withColumn("run", run).groupBy(*key, "run").agg(
+    return (months.repartition(PARTS, *key).withColumn("run", run).groupBy(*key, "run").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.sum("n").alias("payments"),
         F.sum("total").alias("total_amount"), F.count(F.lit(1)).alias("_months"))
         .filter(F.col("_months") >= least_months).drop("run", "_months"))

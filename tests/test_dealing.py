@@ -1,6 +1,6 @@
 """Large tables are dealt to many tasks before whole rows, payments or words are grouped."""
 
-from ledgerlens.operators import quality
+from ledgerlens.operators import quality, regular_payments
 from ledgerlens.operators.dealing import PARTS, dealt
 
 
@@ -21,3 +21,8 @@ def test_rows_of_one_key_go_to_several_tasks_and_none_is_lost(spark):
 def test_surplus_copies_are_counted_across_tasks(spark):
     got = quality.surplus_rows(_txns(spark))
     assert got.first()[0] == 9 and _dealt(got)
+
+
+def test_payments_are_found_across_tasks(spark):
+    got = regular_payments.regular_payments(_txns(spark))
+    assert [(r.payee, r.payments, r.total_amount) for r in got.collect()] == [("rent", 3, -15.0)] and _dealt(got)
