@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.functions import amounts, text
 from ledgerlens.operators import labels
+from ledgerlens.operators.dealing import dealt
 from ledgerlens.schemas import LABEL
 
 
 def customer_words(txns: DataFrame) -> DataFrame:
     """One row per customer and description word with the sum of the negative amounts of its transactions.
 
-    A word counts once per transaction.  Rows are added up before the shuffle,
-    so an everyday word of a large customer leaves each input split as one row."""
+    A word counts once per transaction.  Transactions are dealt to tasks by
+    customer before they become words, so a task adds up the words of a few
+    customers; those of a large customer are added up in several tasks first."""
     amount = amounts.clean_amount("amount")
-    words = txns.filter(F.col("customer_id").isNotNull()).select(
-        "customer_id", F.when(amount < 0, amount).alias("_debit"),
-        F.explode(F.array_distinct(F.split(text.clean_text_space("description"), " "))).alias("word"))
+    spent = txns.filter(F.col("customer_id").isNotNull()).select(
+        "customer_id", F.when(amount < 0, amount).alias("_debit"), text.clean_text_space("description").alias("_text"))
+    words = dealt(spent, "customer_id").select(
+        "customer_id", "_debit", F.explode(F.array_distinct(F.split("_text", " "))).alias("word"))
     return words.filter(F.col("word") != "").groupBy("customer_id", "word").agg(F.sum("_debit").alias("debit"))
 
 

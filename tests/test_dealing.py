@@ -1,6 +1,6 @@
 """Large tables are dealt to many tasks before whole rows, payments or words are grouped."""
 
-from ledgerlens.operators import quality, regular_payments
+from ledgerlens.operators import quality, regular_payments, words
 from ledgerlens.operators.dealing import PARTS, dealt
 
 
@@ -26,3 +26,8 @@ def test_surplus_copies_are_counted_across_tasks(spark):
 def test_payments_are_found_across_tasks(spark):
     got = regular_payments.regular_payments(_txns(spark))
     assert [(r.payee, r.payments, r.total_amount) for r in got.collect()] == [("rent", 3, -15.0)] and _dealt(got)
+
+
+def test_words_are_added_up_across_tasks(spark):
+    got = words.customer_words(_txns(spark))
+    assert [tuple(r) for r in got.collect()] == [("CUST_1", "rent", -60.0)] and _dealt(got)
